@@ -141,13 +141,15 @@ def standings_snapshots(matches: DataFrame, competitions: DataFrame) -> DataFram
 
 
 def latest_scope_rows(snapshots: DataFrame) -> DataFrame:
-    """Rows of each competition's latest season, with m (last matchday) and prev matchday."""
-    latest_season = snapshots.groupBy("competition_id").agg(F.max("season_start").alias("season_start"))
-    days = snapshots.select(*SCOPE, "matchday").distinct().join(latest_season, SCOPE, "left_semi")
-    last = days.groupBy(*SCOPE).agg(F.max("matchday").alias("m"))
-    prev = days.join(last, SCOPE).where(F.col("matchday") < F.col("m")).groupBy(*SCOPE).agg(F.max("matchday").alias("prev"))
-    bounds = last.join(prev, SCOPE, "left")
-    return snapshots.join(bounds, SCOPE)
+    """Rows of each competition's latest season, with m (last matchday) and prev matchday.
+
+    Window aggregates partitioned by competition: one shuffle, and the partitions hold
+    snapshot rows (teams x matchdays), which the league format bounds.
+    """
+    comp = Window.partitionBy("competition_id")
+    rows = snapshots.withColumn("_s", F.max("season_start").over(comp)).where(F.col("season_start") == F.col("_s"))
+    rows = rows.withColumn("m", F.max("matchday").over(comp))
+    return rows.withColumn("prev", F.max(F.when(F.col("matchday") < F.col("m"), F.col("matchday"))).over(comp)).drop("_s")
 
 
 def current_standings(snapshots: DataFrame) -> DataFrame:
@@ -157,16 +159,15 @@ def current_standings(snapshots: DataFrame) -> DataFrame:
     teams differ by more than 2, or when a team has played more than m + 1 games.
     """
     rows = latest_scope_rows(snapshots)
-    at_m = rows.where(F.col("matchday") == F.col("m"))
-    at_prev = rows.where(F.col("matchday") == F.col("prev")).select(
-        *SCOPE, "team_id", F.col("position").alias("previous_position")
-    )
-    guard = at_m.groupBy(*SCOPE).agg(
-        F.max("played_games").alias("_maxp"), F.min("played_games").alias("_minp"), F.first("m").alias("_m")
+    team = Window.partitionBy("competition_id", "team_id")
+    rows = rows.withColumn(
+        "previous_position", F.max(F.when(F.col("matchday") == F.col("prev"), F.col("position"))).over(team)
     )
-    bad = ((F.col("_m") >= 10) & ((F.col("_maxp") - F.col("_minp")) > 2)) | (F.col("_maxp") > F.col("_m") + 1)
-    ok_scopes = guard.where(~bad).select(*SCOPE)
-    out = at_m.join(ok_scopes, SCOPE, "left_semi").join(at_prev, [*SCOPE, "team_id"], "left")
+    comp = Window.partitionBy("competition_id")
+    at_m = rows.where(F.col("matchday") == F.col("m"))
+    at_m = at_m.withColumn("_maxp", F.max("played_games").over(comp)).withColumn("_minp", F.min("played_games").over(comp))
+    bad = ((F.col("m") >= 10) & ((F.col("_maxp") - F.col("_minp")) > 2)) | (F.col("_maxp") > F.col("m") + 1)
+    out = at_m.where(~bad)
     delta = F.coalesce(F.col("previous_position") - F.col("position"), F.lit(0))
     return out.select(
         *SCOPE,
@@ -211,16 +212,16 @@ def live_league_tables(current: DataFrame, competitions: DataFrame) -> DataFrame
 def standings_curve(snapshots: DataFrame, top: int = 5) -> DataFrame:
     """Position and points by matchday over each competition's latest season, current top n."""
     rows = latest_scope_rows(snapshots)
-    leaders = rows.where((F.col("matchday") == F.col("m")) & (F.col("position") <= top)).select(*SCOPE, "team_id")
-    return rows.join(leaders, [*SCOPE, "team_id"], "left_semi").select(
-        *SCOPE, "matchday", "team_id", "team_name", "position", "points"
-    )
+    team = Window.partitionBy("competition_id", "team_id")
+    is_top = F.max(((F.col("matchday") == F.col("m")) & (F.col("position") <= top)).cast("int")).over(team)
+    return rows.withColumn("_top", is_top).where(F.col("_top") == 1).select(*SCOPE, "matchday", "team_id", "team_name", "position", "points")
 
 
 def season_history(snapshots: DataFrame) -> DataFrame:
     """Final table of every competition season (rows at the season's last matchday)."""
-    last = snapshots.groupBy(*SCOPE).agg(F.max("matchday").alias("_m"))
-    final = snapshots.join(last, SCOPE).where(F.col("matchday") == F.col("_m"))
+    final = snapshots.withColumn("_m", F.max("matchday").over(Window.partitionBy(*SCOPE))).where(
+        F.col("matchday") == F.col("_m")
+    )
     return final.select(
         *SCOPE,
         "matchday",

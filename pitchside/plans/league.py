@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pitchside.operators import matches as M
 from pitchside.operators import sides as S
 from pitchside.operators import standings as ST
 from pitchside.plans.common import current_matches, sides, table
@@ -114,3 +115,59 @@ def recent_and_upcoming(spark: SparkSession, root: str, today: str = "2025-03-01
 def result_distribution(spark: SparkSession, root: str) -> DataFrame:
     """W/D/L counts per team and competition season, zero-filled."""
     return S.result_distribution(sides(spark, root))
+
+
+def match_list(spark: SparkSession, root: str) -> DataFrame:
+    """Denormalised list of all current matches."""
+    return M.match_list(current_matches(spark, root), table(spark, root, "competitions"))
+
+
+def fixture_schedule_local(spark: SparkSession, root: str) -> DataFrame:
+    """Upcoming fixtures with Paris wall-time kickoff text."""
+    return M.fixture_schedule_local(current_matches(spark, root))
+
+
+def competition_catalog(spark: SparkSession, root: str) -> DataFrame:
+    """Competitions and seasons present, with date bounds."""
+    return M.competition_catalog(current_matches(spark, root), table(spark, root, "competitions"))
+
+
+def season_match_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Total, played, upcoming matches and clubs per competition season."""
+    return M.season_match_counts(current_matches(spark, root))
+
+
+def goal_total_distribution(spark: SparkSession, root: str) -> DataFrame:
+    """Frequency of each total number of goals per competition season."""
+    return M.goal_total_distribution(current_matches(spark, root))
+
+
+def phase_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Continental matches by phase and status per season."""
+    return M.phase_summary(current_matches(spark, root), table(spark, root, "competitions"))
+
+
+def group_qualification(spark: SparkSession, root: str) -> DataFrame:
+    """Group tables of continental competitions with qualification estimates."""
+    matches = current_matches(spark, root)
+    return M.group_qualification(S.team_match_sides(matches), matches, table(spark, root, "competitions"))
+
+
+def match_reliability(spark: SparkSession, root: str) -> DataFrame:
+    """Score completion and anomalies per competition season."""
+    return M.match_reliability(current_matches(spark, root))
+
+
+def incremental_window(spark: SparkSession, root: str, today: str = "2025-03-01", days: int = 14) -> DataFrame:
+    """Matches inside the incremental refresh window around a reference day."""
+    return M.incremental_window(current_matches(spark, root), today, days)
+
+
+def match_neighbors(spark: SparkSession, root: str) -> DataFrame:
+    """Each team's three previous and three next matches around every kickoff."""
+    return M.match_neighbors(sides(spark, root))
+
+
+def head_to_head(spark: SparkSession, root: str) -> DataFrame:
+    """Latest five earlier finished meetings of the same clubs for every match."""
+    return M.head_to_head(current_matches(spark, root))
