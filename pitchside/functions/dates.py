@@ -56,3 +56,8 @@ def season_first_day(start: Column) -> Column:
 
 def season_last_day(start: Column) -> Column:
     return F.make_date(start + 1, F.lit(SEASON_FIRST_MONTH - 1), F.lit(30))
+
+
+def micros(ts: Column) -> Column:
+    """Microseconds since the epoch of a timestamp (with or without time zone, read as UTC)."""
+    return F.unix_micros(ts.cast("timestamp"))

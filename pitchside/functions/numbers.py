@@ -53,7 +53,7 @@ def ratio01(c: Column) -> Column:
 
 def first_number(c: Column) -> Column:
     """First number in a text with thousands separators and no-break spaces removed."""
-    cleaned = F.regexp_replace(c.cast("string"), "[ ,]", "")
+    cleaned = F.regexp_replace(c.cast("string"), "[\u00a0,]", "")
     token = F.regexp_extract(cleaned, r"-?\d+(?:\.\d+)?", 0)
     return F.when(token == "", F.lit(None)).otherwise(token.try_cast("double"))
 

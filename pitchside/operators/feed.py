@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pitchside.functions.dates import parse_date, parse_utc, season_label, season_start_of
+from pitchside.functions.dates import micros, parse_date, parse_utc, season_label, season_start_of
 from pitchside.functions.text import blank_to_null, strip_ws
 
 MATCH_COLUMNS = (
@@ -109,7 +109,7 @@ def build_dim_team(teams: DataFrame, feed: DataFrame) -> DataFrame:
         F.col("tm.crest").alias("crest_url"),
     )
     rows = registry.unionByName(from_feed)
-    neg_time = -F.unix_micros(F.col("t"))
+    neg_time = -micros(F.col("t"))
     attrs = ["team_name", "short_name", "tla", "country", "crest_url"]
     aggs = [
         F.min(F.when(F.col(a).isNotNull(), F.struct(neg_time.alias("t"), F.col("src"), F.col(a).alias("v")))).alias(a)

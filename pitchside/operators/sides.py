@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from pitchside.functions.dates import micros
 from pitchside.functions.numbers import round_half_up
 
 SIDE_COLUMNS = (
@@ -247,14 +248,14 @@ def recent_and_upcoming(sides: DataFrame, today: str, n: int = 5) -> DataFrame:
         "kind", F.when(played, F.lit("RECENT")).when(upcoming, F.lit("UPCOMING"))
     ).where(F.col("kind").isNotNull())
     kick_null = F.col("kickoff_utc").isNull().cast("long")
-    micros = F.unix_micros("kickoff_utc")
+    ko_micros = micros(F.col("kickoff_utc"))
     days = F.unix_date("match_date").cast("long")
 
     def order(a: Column, b: Column, c: Column, d: Column) -> Column:
         return F.struct(a.cast("long").alias("a"), b.cast("long").alias("b"), c.cast("long").alias("c"), d.cast("long").alias("d"))
 
-    recent_order = order(kick_null, -micros, -days, -F.col("match_id"))
-    next_order = order(days, kick_null, micros, F.col("match_id"))
+    recent_order = order(kick_null, -ko_micros, -days, -F.col("match_id"))
+    next_order = order(days, kick_null, ko_micros, F.col("match_id"))
     rows = rows.withColumn("_ord", F.when(F.col("kind") == "RECENT", recent_order).otherwise(next_order))
     w = Window.partitionBy("team_id", "kind").orderBy("_ord")
     return (

@@ -4,7 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pitchside.operators import aliases as AL
 from pitchside.operators import feed as FD
+from pitchside.operators import provider as PV
+from pitchside.operators import rounds as RD
 from pitchside.plans.common import current_matches, table
 
 
@@ -31,3 +34,37 @@ def build_dim_competition(spark: SparkSession, root: str) -> DataFrame:
 def build_dim_date(spark: SparkSession, root: str) -> DataFrame:
     """Date dimension over every current match date."""
     return FD.build_dim_date(current_matches(spark, root))
+
+
+def land_provider_stats(spark: SparkSession, root: str) -> DataFrame:
+    """Provider player lines resolved to current matches, one per match and player."""
+    versions = FD.current_match_versions(table(spark, root, "match_feed"))
+    return PV.land_provider_stats(table(spark, root, "provider_stats"), versions)
+
+
+def resolve_round_team_names(spark: SparkSession, root: str) -> DataFrame:
+    """Club names of round-result files mapped to team ids."""
+    rounds = table(spark, root, "round_results")
+    return RD.resolve_team_names(RD.round_team_names(rounds), table(spark, root, "teams"))
+
+
+def standings_from_rounds(spark: SparkSession, root: str) -> DataFrame:
+    """Standings snapshots backfilled from round-result files."""
+    return RD.standings_from_rounds(
+        table(spark, root, "round_results"), table(spark, root, "competitions"), table(spark, root, "teams")
+    )
+
+
+def dim_team(spark: SparkSession, root: str) -> DataFrame:
+    return FD.build_dim_team(table(spark, root, "teams"), table(spark, root, "match_feed"))
+
+
+def team_alias_groups(spark: SparkSession, root: str) -> DataFrame:
+    """Club ids grouped by alias key with display id, label and alias lists."""
+    return AL.team_alias_groups(dim_team(spark, root), current_matches(spark, root))
+
+
+def merge_team_aliases(spark: SparkSession, root: str) -> DataFrame:
+    """Every team id mapped to its club's canonical id."""
+    times = FD.team_source_times(table(spark, root, "teams"), table(spark, root, "match_feed"))
+    return AL.merge_team_aliases(dim_team(spark, root), times)
