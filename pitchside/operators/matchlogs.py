@@ -13,11 +13,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pitchside.functions.dates import noon_utc, parse_date, season_start_of
+from pitchside.functions.dates import noon_utc, parse_date, season_label, season_start_of
 from pitchside.functions.ids import prefixed_id, stable_id
 from pitchside.functions.numbers import clamp_int, first_int, per90, ratio01, truncated_int
 from pitchside.functions.text import blank_to_null, collapse_ws, name_key, strip_ws, title_words
-from pitchside.operators.feed import latest_by
+from pitchside.operators.feed import MATCH_COLUMNS, latest_by
 
 REQUIRED = ("date", "comp", "round", "venue", "result", "squad", "opponent")
 HOME_WORDS = ("home", "domicile")
@@ -243,3 +243,35 @@ def scopes_to_compute(voted: DataFrame, api_matches: DataFrame, competitions: Da
     )
     api_scopes = api_matches.where(F.col("season_start").isNotNull()).select("competition_id", "season_start")
     return log_scopes.join(api_scopes, ["competition_id", "season_start"], "left_anti").distinct()
+
+
+def log_matches_as_fact(voted: DataFrame, competitions: DataFrame) -> DataFrame:
+    """Voted match-log matches in the match-fact shape.
+
+    The competition name is mapped to its id; team ids are stable ids of the team keys, so
+    they agree with the team ids of the player lines.
+    """
+    comp_ids = F.broadcast(
+        competitions.select(
+            F.col("competition_id").cast("int").alias("competition_id"), competition_key(F.col("name")).alias("competition")
+        )
+    )
+    m = voted.join(comp_ids, "competition", "left")
+    return m.select(
+        "match_id",
+        "competition_id",
+        "season_start",
+        season_label(F.col("season_start")).alias("season"),
+        F.col("date_id").alias("match_date"),
+        "kickoff_utc",
+        "status",
+        "matchday",
+        F.lit(None).cast("string").alias("stage"),
+        F.lit(None).cast("string").alias("group_name"),
+        prefixed_id("team::", F.col("home_team")).alias("home_team_id"),
+        F.col("home_team").alias("home_team_name"),
+        prefixed_id("team::", F.col("away_team")).alias("away_team_id"),
+        F.col("away_team").alias("away_team_name"),
+        "home_score",
+        "away_score",
+    ).select(*MATCH_COLUMNS)
