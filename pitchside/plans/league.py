@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pitchside.operators import matches as M
 from pitchside.operators import sides as S
 from pitchside.operators import standings as ST
-from pitchside.plans.common import current_matches, sides, table
+from pitchside.plans.common import CURRENT_MATCHES_CTE, current_matches, sides, table
 
 
 def snapshots(spark: SparkSession, root: str) -> DataFrame:
@@ -171,3 +171,174 @@ def match_neighbors(spark: SparkSession, root: str) -> DataFrame:
 def head_to_head(spark: SparkSession, root: str) -> DataFrame:
     """Latest five earlier finished meetings of the same clubs for every match."""
     return M.head_to_head(current_matches(spark, root))
+
+
+# DuckDB SQL stating what each league job returns, over the landed tables as views.
+LAND_MATCH_FEED_SQL = CURRENT_MATCHES_CTE + """
+SELECT match_id, competition_id, season_start,
+       CAST(season_start AS VARCHAR) || '-' || CAST(season_start + 1 AS VARCHAR) AS season,
+       match_date, kickoff_utc, status, matchday, stage, group_name, home_team_id, home_team_name,
+       away_team_id, away_team_name, home_score, away_score
+FROM current_matches
+"""
+
+TEAM_KPIS_SQL = CURRENT_MATCHES_CTE + """
+SELECT team_id, competition_id, season_start,
+       count(result) AS matches,
+       count(*) FILTER (WHERE result = 'W') AS won,
+       count(*) FILTER (WHERE result = 'D') AS draw,
+       count(*) FILTER (WHERE result = 'L') AS lost,
+       coalesce(sum(goals_for) FILTER (WHERE result IS NOT NULL), 0) AS goals_for,
+       coalesce(sum(goals_against) FILTER (WHERE result IS NOT NULL), 0) AS goals_against,
+       coalesce(sum(goals_for) FILTER (WHERE result IS NOT NULL), 0)
+         - coalesce(sum(goals_against) FILTER (WHERE result IS NOT NULL), 0) AS goal_difference,
+       coalesce(sum(points), 0) AS points,
+       CASE WHEN count(result) > 0 THEN round(100.0 * count(*) FILTER (WHERE result = 'W') / count(result), 1) END AS win_rate,
+       count(*) - count(result) AS scheduled
+FROM sides GROUP BY team_id, competition_id, season_start
+"""
+
+LEAGUE_TABLE_FROM_MATCHES_SQL = CURRENT_MATCHES_CTE + """
+, t AS (
+    SELECT competition_id, season_start, team_id, count(*) AS played,
+           count(*) FILTER (WHERE result = 'W') AS won, count(*) FILTER (WHERE result = 'D') AS draw,
+           count(*) FILTER (WHERE result = 'L') AS lost, sum(goals_for) AS goals_for, sum(goals_against) AS goals_against,
+           sum(goals_for) - sum(goals_against) AS goal_difference, sum(points) AS points
+    FROM sides WHERE result IS NOT NULL GROUP BY competition_id, season_start, team_id
+)
+SELECT *, row_number() OVER (PARTITION BY competition_id, season_start
+                             ORDER BY points DESC, goal_difference DESC, goals_for DESC, team_id) AS rank
+FROM t
+"""
+
+HOME_AWAY_SPLIT_SQL = CURRENT_MATCHES_CTE + """
+SELECT team_id, competition_id, season_start, venue, count(*) AS matches, sum(points) AS points,
+       sum(goals_for) AS goals_for, sum(goals_against) AS goals_against,
+       round(sum(points) / count(*), 2) AS points_per_match,
+       round(sum(goals_for) / count(*), 2) AS goals_for_per_match,
+       round(sum(goals_against) / count(*), 2) AS goals_against_per_match
+FROM sides WHERE result IS NOT NULL GROUP BY team_id, competition_id, season_start, venue
+"""
+
+RESULT_DISTRIBUTION_SQL = CURRENT_MATCHES_CTE + """
+, keys AS (SELECT DISTINCT team_id, competition_id, season_start FROM sides),
+outcomes AS (SELECT unnest(['W', 'D', 'L']) AS result)
+SELECT k.team_id, k.competition_id, k.season_start, o.result,
+       (SELECT count(*) FROM sides s WHERE s.team_id = k.team_id AND s.competition_id IS NOT DISTINCT FROM k.competition_id
+          AND s.season_start IS NOT DISTINCT FROM k.season_start AND s.result = o.result) AS matches
+FROM keys k, outcomes o
+"""
+
+GOAL_TOTAL_DISTRIBUTION_SQL = CURRENT_MATCHES_CTE + """
+, f AS (SELECT competition_id, season_start, home_score + away_score AS total_goals FROM current_matches
+        WHERE status = 'FINISHED' AND home_score IS NOT NULL AND away_score IS NOT NULL)
+SELECT competition_id, season_start, total_goals, count(*) AS matches,
+       count(*) / sum(count(*)) OVER (PARTITION BY competition_id, season_start) AS share
+FROM f GROUP BY competition_id, season_start, total_goals
+"""
+
+SEASON_MATCH_COUNTS_SQL = CURRENT_MATCHES_CTE + """
+, m AS (SELECT * FROM current_matches WHERE season_start IS NOT NULL),
+clubs AS (SELECT competition_id, season_start, count(DISTINCT t) AS clubs FROM (
+    SELECT competition_id, season_start, home_team_id AS t FROM m UNION ALL
+    SELECT competition_id, season_start, away_team_id FROM m) GROUP BY ALL)
+SELECT m.competition_id, m.season_start, count(*) AS total,
+       count(*) FILTER (WHERE status = 'FINISHED' AND home_score IS NOT NULL AND away_score IS NOT NULL) AS played,
+       count(*) FILTER (WHERE status IN ('SCHEDULED', 'TIMED')) AS upcoming,
+       any_value(c.clubs) AS clubs
+FROM m JOIN clubs c ON c.competition_id IS NOT DISTINCT FROM m.competition_id AND c.season_start = m.season_start
+GROUP BY m.competition_id, m.season_start
+"""
+
+MATCH_RELIABILITY_SQL = CURRENT_MATCHES_CTE + """
+SELECT competition_id, season_start,
+       count(*) FILTER (WHERE status = 'FINISHED') AS finished,
+       count(*) FILTER (WHERE status = 'FINISHED' AND home_score IS NOT NULL AND away_score IS NOT NULL) AS scored,
+       CASE WHEN count(*) FILTER (WHERE status = 'FINISHED') > 0 THEN
+         round(100.0 * count(*) FILTER (WHERE status = 'FINISHED' AND home_score IS NOT NULL AND away_score IS NOT NULL)
+               / count(*) FILTER (WHERE status = 'FINISHED'), 1) END AS completion_pct,
+       count(*) FILTER (WHERE status = 'FINISHED' AND (home_score IS NULL OR away_score IS NULL
+                                                     OR home_score + away_score > 15)) AS anomalies,
+       count(*) FILTER (WHERE kickoff_utc IS NULL) AS missing_kickoff
+FROM current_matches WHERE season_start IS NOT NULL GROUP BY competition_id, season_start
+"""
+
+STANDINGS_SNAPSHOTS_SQL = CURRENT_MATCHES_CTE + """
+, counted AS (
+    SELECT m.* FROM current_matches m LEFT JOIN competitions c USING (competition_id)
+    WHERE m.status = 'FINISHED' AND m.home_score IS NOT NULL AND m.away_score IS NOT NULL
+      AND m.season_start IS NOT NULL AND m.matchday IS NOT NULL
+      AND (c.kind IS DISTINCT FROM 'CUP' OR m.stage IN ('GROUP_STAGE', 'LEAGUE_STAGE')
+           OR (coalesce(trim(m.stage), '') = '' AND m.matchday <= 8))
+), s AS (
+    SELECT competition_id, season_start, matchday, match_id, kickoff_utc, home_team_id AS team_id,
+           home_team_name AS team_name, home_score AS gf, away_score AS ga FROM counted
+    UNION ALL
+    SELECT competition_id, season_start, matchday, match_id, kickoff_utc, away_team_id, away_team_name,
+           away_score, home_score FROM counted
+), teams AS (
+    SELECT competition_id, season_start, team_id, arg_max(team_name, match_id) AS team_name
+    FROM s GROUP BY ALL
+), day_ts AS (
+    SELECT competition_id, season_start, matchday, max(kickoff_utc) AS ts FROM counted GROUP BY ALL
+), days AS (
+    SELECT competition_id, season_start, matchday,
+           max(ts) OVER (PARTITION BY competition_id, season_start ORDER BY matchday
+                         ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS snapshot_ts
+    FROM day_ts
+), per_day AS (
+    SELECT competition_id, season_start, team_id, matchday, count(*) AS p,
+           count(*) FILTER (WHERE gf > ga) AS w, count(*) FILTER (WHERE gf = ga) AS d, count(*) FILTER (WHERE gf < ga) AS l,
+           sum(gf) AS f, sum(ga) AS a
+    FROM s GROUP BY ALL
+), grid AS (
+    SELECT t.competition_id, t.season_start, t.team_id, t.team_name, d.matchday, d.snapshot_ts,
+           coalesce(p.p, 0) AS p, coalesce(p.w, 0) AS w, coalesce(p.d, 0) AS d, coalesce(p.l, 0) AS l,
+           coalesce(p.f, 0) AS f, coalesce(p.a, 0) AS a
+    FROM teams t JOIN days d USING (competition_id, season_start)
+    LEFT JOIN per_day p USING (competition_id, season_start, team_id, matchday)
+), cum AS (
+    SELECT competition_id, season_start, matchday, team_id, team_name, snapshot_ts,
+           sum(p) OVER w AS played_games, sum(w) OVER w AS won, sum(d) OVER w AS draw, sum(l) OVER w AS lost,
+           sum(f) OVER w AS goals_for, sum(a) OVER w AS goals_against
+    FROM grid
+    WINDOW w AS (PARTITION BY competition_id, season_start, team_id ORDER BY matchday
+                 ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+), pts AS (
+    SELECT *, won * 3 + draw AS points, goals_for - goals_against AS goal_difference FROM cum
+)
+SELECT competition_id, season_start, matchday, team_id, team_name,
+       row_number() OVER (PARTITION BY competition_id, season_start, matchday
+                          ORDER BY points DESC, goal_difference DESC, goals_for DESC, team_name, team_id) AS position,
+       points, played_games, won, draw, lost, goals_for, goals_against, goal_difference, snapshot_ts
+FROM pts
+"""
+
+SEASON_HISTORY_SQL = STANDINGS_SNAPSHOTS_SQL.replace(
+    "\nSELECT competition_id, season_start, matchday, team_id, team_name,\n       row_number()",
+    "\n, snap AS (SELECT competition_id, season_start, matchday, team_id, team_name,\n       row_number()",
+) + """)
+SELECT competition_id, season_start, matchday, team_id, team_name, position, points, played_games, won, draw, lost,
+       goals_for, goals_against, goal_difference, position = 1 AS is_champion
+FROM snap
+WHERE matchday = (SELECT max(matchday) FROM snap s2
+                  WHERE s2.competition_id = snap.competition_id AND s2.season_start = snap.season_start)
+"""
+
+HEAD_TO_HEAD_SQL = CURRENT_MATCHES_CTE + """
+, q AS (SELECT * FROM current_matches WHERE kickoff_utc IS NOT NULL),
+meetings AS (SELECT * FROM q WHERE status = 'FINISHED' AND home_score IS NOT NULL AND away_score IS NOT NULL),
+pairs AS (
+    SELECT q.match_id, p.match_id AS previous_match_id, p.kickoff_utc AS previous_kickoff_utc,
+           p.home_team_id AS previous_home_team_id, p.away_team_id AS previous_away_team_id,
+           p.home_score AS previous_home_score, p.away_score AS previous_away_score,
+           row_number() OVER (PARTITION BY q.match_id ORDER BY p.kickoff_utc DESC, p.match_id DESC) AS rank
+    FROM q JOIN meetings p
+      ON least(q.home_team_id, q.away_team_id) = least(p.home_team_id, p.away_team_id)
+     AND greatest(q.home_team_id, q.away_team_id) = greatest(p.home_team_id, p.away_team_id)
+     AND p.kickoff_utc < q.kickoff_utc
+)
+SELECT match_id, rank, previous_match_id, previous_kickoff_utc, previous_home_team_id, previous_away_team_id,
+       previous_home_score, previous_away_score
+FROM pairs WHERE rank <= 5
+"""
