@@ -432,3 +432,29 @@ def tracked_season_base(pm: DataFrame, standard: DataFrame, deduped: DataFrame)
         F.col("assists_total").cast("long").alias("assists_total"),
         "ga_p90",
     )
+
+
+def align_player_ids(new_rows: DataFrame, stored: DataFrame) -> DataFrame:
+    """Give new study rows the player ids already stored.
+
+    Both frames carry season_start, player_name, team_name and player_id.  A new row takes
+    the stored id of the same (season, player, club); else the stored id of the same
+    (season, player) when exactly one id exists for it; else a new id above the stored
+    maximum, numbered by player name key (dense, ascending) among the unmatched rows.
+    """
+    def keyed(df: DataFrame) -> DataFrame:
+        return df.withColumn("_pk", name_key(F.col("player_name"))).withColumn("_tk", name_key(F.col("team_name")))
+
+    s = keyed(stored).select("season_start", "_pk", "_tk", F.col("player_id").alias("_sid"))
+    exact = s.groupBy("season_start", "_pk", "_tk").agg(F.min("_sid").alias("_exact"))
+    unique = s.groupBy("season_start", "_pk").agg(F.min("_sid").alias("_only"), F.count_distinct("_sid").alias("_n")).where(
+        F.col("_n") == 1
+    ).drop("_n")
+    n = keyed(new_rows).join(exact, ["season_start", "_pk", "_tk"], "left").join(unique, ["season_start", "_pk"], "left")
+    n = n.withColumn("_matched", F.coalesce("_exact", "_only"))
+    top = stored.agg(F.coalesce(F.max("player_id"), F.lit(0)).alias("_max"))
+    unmatched = n.where(F.col("_matched").isNull()).select("_pk").distinct()
+    ranked = dense_ids(unmatched, "_pk", "_rank")
+    n = n.join(ranked, "_pk", "left").join(F.broadcast(top), how="left")
+    new_id = F.coalesce(F.col("_matched"), F.col("_max") + F.col("_rank")).cast("long")
+    return n.withColumn("player_id", new_id).select(*new_rows.columns)

@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from pitchside.operators import standard as SD
 from pitchside.operators import study as SY
 from pitchside.plans.common import table
+from pitchside.session import new_work_dir
+from pitchside.sinks.tables import patch_meta, read_scoped, replace_scopes
 
 
 def player_match(spark: SparkSession, root: str, competition: str = SY.DEFAULT_COMPETITION) -> DataFrame:
@@ -94,3 +97,51 @@ def tracked_season_base(spark: SparkSession, root: str) -> DataFrame:
     pm = player_match(spark, root)
     d = SY.player_season_dedupe(SY.study_player_season(pm))
     return SY.tracked_season_base(pm, SD.standard_player_season(table(spark, root, "season_standard")), d)
+
+
+def study_refresh(
+    spark: SparkSession,
+    root: str,
+    competition: str = SY.DEFAULT_COMPETITION,
+    min_minutes: int = 600,
+    store: str | None = None,
+) -> DataFrame:
+    """Whole player-study run; returns the manifest of the written tables.
+
+    Rebuilt seasons replace the same seasons in the stored study tables (partitioned by
+    season), other stored seasons are kept; progression is recomputed over stored plus new
+    seasons; a manifest (rows and seasons per table) is written and the meta record patched.
+    """
+    base = store or new_work_dir(spark, "study")
+    pm = SY.study_player_match(table(spark, root, "match_logs"), competition)
+    seasons = SY.player_season_dedupe(SY.study_player_season(pm))
+    regularity = SY.study_regularity(pm, min_minutes)
+    scope = ["season_start"]
+    written = {
+        "player_match": (pm, SY.PLAYER_MATCH_COLUMNS),
+        "player_season": (seasons, SY.PLAYER_SEASON_COLUMNS),
+        "regularity": (regularity, regularity.columns),
+    }
+    for name, (df, _) in written.items():
+        replace_scopes(df, f"{base}/{name}", scope)
+    stored_seasons = read_scoped(
+        spark, f"{base}/player_season", SY.PLAYER_SEASON_COLUMNS, {"season_start": "int"}, seasons.schema
+    )
+    progression = SY.study_progression(stored_seasons, min_minutes)
+    progression.write.mode("overwrite").parquet(f"{base}/progression")
+    tables = {
+        name: read_scoped(spark, f"{base}/{name}", cols, {"season_start": "int"}, df.schema)
+        for name, (df, cols) in written.items()
+    }
+    tables["progression"] = spark.read.schema(progression.schema).parquet(f"{base}/progression")
+    parts = [
+        df.agg(F.lit(name).alias("table_name"), F.count("*").alias("rows"), F.array_sort(F.collect_set("season_start")).alias("seasons"))
+        for name, df in tables.items()
+    ]
+    manifest = parts[0]
+    for p in parts[1:]:
+        manifest = manifest.unionByName(p)
+    manifest.coalesce(1).write.mode("overwrite").parquet(f"{base}/_manifest")
+    meta = spark.createDataFrame([("study created", {"competition": competition})], "notes string, meta map<string,string>")
+    patch_meta(meta, f"refreshed {competition}", {"min_minutes": str(min_minutes)}).write.mode("overwrite").parquet(f"{base}/_meta")
+    return spark.read.parquet(f"{base}/_manifest")

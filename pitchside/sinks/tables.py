@@ -109,9 +109,15 @@ def replace_scopes(df: DataFrame, path: str, scope_cols: list[str]) -> None:
     )
 
 
-def read_scoped(spark: SparkSession, path: str, columns: list[str], types: dict[str, str]) -> DataFrame:
-    """Read a scope-partitioned table back with its column order and partition column types."""
-    df = spark.read.parquet(path)
+def read_scoped(
+    spark: SparkSession, path: str, columns: list[str], types: dict[str, str], schema: T.StructType | None = None
+) -> DataFrame:
+    """Read a scope-partitioned table back with its column order and partition column types.
+
+    With ``schema`` (the schema of the rows that were written) an empty table reads as an
+    empty DataFrame instead of failing schema inference.
+    """
+    df = spark.read.schema(schema).parquet(path) if schema is not None else spark.read.parquet(path)
     return df.select(*[F.col(c).cast(types[c]).alias(c) if c in types else F.col(c) for c in columns])
 
 
