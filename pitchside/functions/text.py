@@ -1,17 +1,18 @@
-"""Text normalisation as Spark column expressions (JVM side, inside whole-stage codegen).
+"""Text normalisation as Spark SQL expressions (JVM side, inside whole-stage codegen).
 
 Club and player names arrive in many spellings: accents dropped or kept, upper case,
 doubled or no-break spaces, trailing spaces, club tokens such as "FC" added.  These helpers
 build the comparison keys used to match names across sources.
+
+Every helper takes SQL expression text (a column name or an expression) and returns SQL
+expression text, so a whole projection is handed to Spark in one piece
+(``F.expr`` / ``selectExpr``) instead of being assembled call by call from the driver.
 """
 
 from __future__ import annotations
 
 import unicodedata
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
 
 def _accent_fold_table() -> tuple[str, str]:
     """Map every precomposed Latin letter to its base letter.
@@ -38,61 +39,71 @@ CLUB_TOKENS_SHORT = ("fc", "cf", "ac", "as", "rc", "sc")
 CLUB_TOKENS_ALIAS = ("fc", "cf", "ac", "as", "rc", "sc", "cd", "ud")
 
 
-def fold_accents(c: Column) -> Column:
+def lit(value: str) -> str:
+    """SQL string literal of a Python string."""
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def fold_accents(x: str) -> str:
     """Remove accents: precomposed letters to their base letter, then any combining mark."""
-    return F.regexp_replace(F.translate(c, _FOLD_FROM, _FOLD_TO), r"\p{M}+", "")
+    return f"regexp_replace(translate({x}, {lit(_FOLD_FROM)}, {lit(_FOLD_TO)}), '\\\\p{{M}}+', '')"
 
 
-def strip_ws(c: Column) -> Column:
+def strip_ws(x: str) -> str:
     """Trim Unicode white space (no-break space included) at both ends."""
-    return F.regexp_replace(c, r"(?U)^\s+|\s+$", "")
+    return f"regexp_replace({x}, '(?U)^\\\\s+|\\\\s+$', '')"
 
 
-def collapse_ws(c: Column) -> Column:
+def collapse_ws(x: str) -> str:
     """Trim and collapse every run of Unicode white space to one space."""
-    return strip_ws(F.regexp_replace(c, r"(?U)\s+", " "))
+    return strip_ws(f"regexp_replace({x}, '(?U)\\\\s+', ' ')")
 
 
-def blank_to_null(c: Column) -> Column:
+def blank_to_null(x: str) -> str:
     """Null for null, empty or white-space-only text; the text otherwise."""
-    return F.when(strip_ws(c) == "", F.lit(None)).otherwise(c)
+    return f"(CASE WHEN {strip_ws(x)} = '' THEN NULL ELSE {x} END)"
+
+
+def is_blank(x: str) -> str:
+    """True for null, empty or white-space-only text."""
+    return f"coalesce({strip_ws(x)} = '', true)"
 
 
-def name_key(c: Column) -> Column:
+def name_key(x: str) -> str:
     """Comparison key: accents removed, lower case, white space trimmed and collapsed."""
-    return collapse_ws(F.lower(fold_accents(c)))
+    return collapse_ws(f"lower({fold_accents(x)})")
 
 
-def slug_key(c: Column) -> Column:
+def slug_key(x: str) -> str:
     """Identifier key: accents removed, lower case, runs of other characters as '_'."""
-    slug = F.regexp_replace(F.lower(fold_accents(c)), r"[^a-z0-9]+", "_")
-    return F.regexp_replace(slug, r"^_+|_+$", "")
+    slug = f"regexp_replace(lower({fold_accents(x)}), '[^a-z0-9]+', '_')"
+    return f"regexp_replace({slug}, '^_+|_+$', '')"
 
 
-def _drop_tokens(key: Column, tokens: tuple[str, ...], where: str) -> Column:
+def _drop_tokens(key: str, tokens: tuple[str, ...], where: str) -> str:
     alt = "|".join(tokens)
     if where == "edges":
-        pattern = rf"^(?:{alt}) | (?:{alt})$"
+        pattern = f"^(?:{alt}) | (?:{alt})$"
     else:
-        pattern = rf"(?:^| )(?:{alt})(?= |$)"
-    return collapse_ws(F.regexp_replace(key, pattern, " "))
+        pattern = f"(?:^| )(?:{alt})(?= |$)"
+    return collapse_ws(f"regexp_replace({key}, {lit(pattern)}, ' ')")
 
 
-def club_key(c: Column) -> Column:
+def club_key(x: str) -> str:
     """Name key without one leading or trailing club token (fc, cf, ac, as, rc, sc)."""
-    return _drop_tokens(name_key(c), CLUB_TOKENS_SHORT, "edges")
+    return _drop_tokens(name_key(x), CLUB_TOKENS_SHORT, "edges")
 
 
-def alias_key(c: Column) -> Column:
+def alias_key(x: str) -> str:
     """Name key with every club token (fc, cf, ac, as, rc, sc, cd, ud) removed."""
-    return _drop_tokens(name_key(c), CLUB_TOKENS_ALIAS, "all")
+    return _drop_tokens(name_key(x), CLUB_TOKENS_ALIAS, "all")
 
 
-def title_words(c: Column) -> Column:
+def title_words(x: str) -> str:
     """Capitalise each white-space separated word ("ana de sousa" -> "Ana De Sousa")."""
-    return F.initcap(c)
+    return f"initcap({x})"
 
 
-def last_token(c: Column) -> Column:
+def last_token(x: str) -> str:
     """Last white-space separated token (no-break space counts as white space)."""
-    return F.element_at(F.split(collapse_ws(c), " "), -1)
+    return f"element_at(split({collapse_ws(x)}, ' '), -1)"

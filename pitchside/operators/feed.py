@@ -9,11 +9,11 @@ in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pitchside.functions.dates import micros, parse_date, parse_utc, season_label, season_start_of
-from pitchside.functions.text import blank_to_null, strip_ws
+from pitchside.functions.text import strip_ws
 
 MATCH_COLUMNS = (
     "match_id competition_id season_start season match_date kickoff_utc status matchday stage group_name "
@@ -21,27 +21,29 @@ MATCH_COLUMNS = (
 ).split()
 
 
-def latest_by(df: DataFrame, keys: list[str], order: list[Column], payload: list[str]) -> DataFrame:
-    """One row per key: the row whose ``order`` tuple is greatest (ascending struct order).
+def latest_by(df: DataFrame, keys: list[str], order: list[str], payload: list[str], smallest: bool = False) -> DataFrame:
+    """One row per key: the row whose ``order`` tuple (SQL expressions) is greatest.
 
     Implemented as a hash aggregate of ``max(struct(order..., payload...))`` so that partial
-    aggregation runs before the shuffle and hot keys cost no more than cold ones.
+    aggregation runs before the shuffle and hot keys cost no more than cold ones.  With
+    ``smallest`` the least tuple wins instead.
     """
-    order_fields = [o.alias(f"_o{i}") for i, o in enumerate(order)]
-    packed = F.struct(*order_fields, *[F.col(c).alias(c) for c in payload])
-    return df.groupBy(*keys).agg(F.max(packed).alias("_v")).select(*keys, *[F.col(f"_v.{c}").alias(c) for c in payload])
+    parts = [f"'_o{i}', {o}" for i, o in enumerate(order)] + [f"'{c}', `{c}`" for c in payload]
+    fn = "min" if smallest else "max"
+    agg = F.expr(f"{fn}(named_struct({', '.join(parts)})) AS _v")
+    return df.groupBy(*keys).agg(agg).select(*keys, *[F.col(f"_v.`{c}`").alias(c) for c in payload])
 
 
 def feed_quarantine(feed: DataFrame) -> DataFrame:
     """Feed rows that cannot be landed because a team id is missing."""
-    return feed.where(F.col("home_team.id").isNull() | F.col("away_team.id").isNull())
+    return feed.where("home_team.id IS NULL OR away_team.id IS NULL")
 
 
 def current_match_versions(feed: DataFrame) -> DataFrame:
     """The current landed row of every match (raw feed columns, team structs kept)."""
-    valid = feed.where(F.col("home_team.id").isNotNull() & F.col("away_team.id").isNotNull())
-    payload = [c for c in feed.columns if c not in ("match_id",)]
-    return latest_by(valid, ["match_id"], [F.col("extracted_at"), F.col("feed_file")], payload)
+    valid = feed.where("home_team.id IS NOT NULL AND away_team.id IS NOT NULL")
+    payload = [c for c in feed.columns if c != "match_id"]
+    return latest_by(valid, ["match_id"], ["extracted_at", "feed_file"], payload)
 
 
 def land_match_feed(feed: DataFrame) -> DataFrame:
@@ -50,33 +52,33 @@ def land_match_feed(feed: DataFrame) -> DataFrame:
 
 
 def project_matches(versions: DataFrame) -> DataFrame:
-    kickoff = parse_utc(F.col("utc_date"))
-    match_date = F.to_date(kickoff)
-    home = F.col("score.full_time.home")
-    away = F.col("score.full_time.away")
-    out = versions.select(
-        F.col("match_id").cast("long").alias("match_id"),
-        F.col("competition_id").cast("int").alias("competition_id"),
-        F.coalesce(F.col("season"), season_start_of(match_date)).cast("int").alias("season_start"),
-        match_date.alias("match_date"),
-        kickoff.alias("kickoff_utc"),
-        F.col("status"),
-        F.col("matchday").cast("int").alias("matchday"),
-        F.upper(strip_ws(F.col("stage"))).alias("stage"),
-        F.col("group_name"),
-        F.col("home_team.id").alias("home_team_id"),
-        F.col("home_team.name").alias("home_team_name"),
-        F.col("away_team.id").alias("away_team_id"),
-        F.col("away_team.name").alias("away_team_name"),
-        F.when(home >= 0, home).cast("int").alias("home_score"),
-        F.when(away >= 0, away).cast("int").alias("away_score"),
-    )
-    return out.withColumn("season", season_label(F.col("season_start"))).select(*MATCH_COLUMNS)
+    """Match-fact columns from current feed rows (kickoff parsed, season derived)."""
+    parsed = versions.selectExpr("*", f"{parse_utc('utc_date')} AS _kickoff")
+    return parsed.selectExpr(
+        "CAST(match_id AS BIGINT) AS match_id",
+        "CAST(competition_id AS INT) AS competition_id",
+        f"CAST(coalesce(season, {season_start_of('CAST(_kickoff AS DATE)')}) AS INT) AS season_start",
+        "CAST(_kickoff AS DATE) AS match_date",
+        "_kickoff AS kickoff_utc",
+        "status",
+        "CAST(matchday AS INT) AS matchday",
+        f"upper({strip_ws('stage')}) AS stage",
+        "group_name",
+        "home_team.id AS home_team_id",
+        "home_team.name AS home_team_name",
+        "away_team.id AS away_team_id",
+        "away_team.name AS away_team_name",
+        "CAST(CASE WHEN score.full_time.home >= 0 THEN score.full_time.home END AS INT) AS home_score",
+        "CAST(CASE WHEN score.full_time.away >= 0 THEN score.full_time.away END AS INT) AS away_score",
+    ).selectExpr(*MATCH_COLUMNS[:3], f"{season_label('season_start')} AS season", *MATCH_COLUMNS[4:])
 
 
 def unreadable_kickoffs(feed: DataFrame) -> DataFrame:
     """Landed rows whose kickoff text cannot be read as an ISO-8601 timestamp."""
-    return feed.where(parse_utc(F.col("utc_date")).isNull()).select("feed_file", "match_id", "utc_date")
+    return feed.where(f"{parse_utc('utc_date')} IS NULL").select("feed_file", "match_id", "utc_date")
+
+
+TEAM_ATTRIBUTES = ("team_name", "short_name", "tla", "country", "crest_url")
 
 
 def build_dim_team(teams: DataFrame, feed: DataFrame) -> DataFrame:
@@ -85,92 +87,79 @@ def build_dim_team(teams: DataFrame, feed: DataFrame) -> DataFrame:
     Sources are the registry rows (time = last_updated) and every team struct in the feed
     (time = extracted_at).  Ties go to the registry row, then to the smallest value.
     """
-    registry = teams.select(
-        F.col("team_id").cast("long").alias("team_id"),
-        F.col("last_updated").alias("t"),
-        F.lit(0).alias("src"),
-        F.col("name").alias("team_name"),
-        F.col("short_name"),
-        F.col("tla"),
-        F.col("area_name").alias("country"),
-        F.col("crest_url"),
+    registry = teams.selectExpr(
+        "CAST(team_id AS BIGINT) AS team_id",
+        f"{micros('last_updated')} AS t",
+        "0 AS src",
+        "name AS team_name",
+        "short_name",
+        "tla",
+        "area_name AS country",
+        "crest_url",
     )
-    sides = feed.select(
-        "extracted_at", F.explode(F.array(F.col("home_team"), F.col("away_team"))).alias("tm")
-    ).where(F.col("tm.id").isNotNull())
-    from_feed = sides.select(
-        F.col("tm.id").alias("team_id"),
-        F.col("extracted_at").alias("t"),
-        F.lit(1).alias("src"),
-        F.col("tm.name").alias("team_name"),
-        F.col("tm.short_name").alias("short_name"),
-        F.col("tm.tla").alias("tla"),
-        F.lit(None).cast("string").alias("country"),
-        F.col("tm.crest").alias("crest_url"),
+    from_feed = feed.selectExpr(f"{micros('extracted_at')} AS t", "explode(array(home_team, away_team)) AS tm").where(
+        "tm.id IS NOT NULL"
+    ).selectExpr(
+        "tm.id AS team_id",
+        "t",
+        "1 AS src",
+        "tm.name AS team_name",
+        "tm.short_name AS short_name",
+        "tm.tla AS tla",
+        "CAST(NULL AS STRING) AS country",
+        "tm.crest AS crest_url",
     )
     rows = registry.unionByName(from_feed)
-    neg_time = -micros(F.col("t"))
-    attrs = ["team_name", "short_name", "tla", "country", "crest_url"]
     aggs = [
-        F.min(F.when(F.col(a).isNotNull(), F.struct(neg_time.alias("t"), F.col("src"), F.col(a).alias("v")))).alias(a)
-        for a in attrs
+        F.expr(f"min(CASE WHEN {a} IS NOT NULL THEN named_struct('t', -t, 's', src, 'v', {a}) END) AS {a}")
+        for a in TEAM_ATTRIBUTES
     ]
     picked = rows.groupBy("team_id").agg(*aggs)
-    return picked.select(
-        "team_id",
-        strip_ws(F.col("team_name.v")).alias("team_name"),
-        *[F.col(f"{a}.v").alias(a) for a in attrs[1:]],
+    return picked.selectExpr(
+        "team_id", f"{strip_ws('team_name.v')} AS team_name", *[f"{a}.v AS {a}" for a in TEAM_ATTRIBUTES[1:]]
     )
 
 
 def team_source_times(teams: DataFrame, feed: DataFrame) -> DataFrame:
     """Latest time any source row of a team id was landed (registry or feed)."""
-    registry = teams.select(F.col("team_id").cast("long").alias("team_id"), F.col("last_updated").alias("t"))
-    sides = feed.select("extracted_at", F.explode(F.array("home_team", "away_team")).alias("tm"))
-    from_feed = sides.where(F.col("tm.id").isNotNull()).select(F.col("tm.id").alias("team_id"), F.col("extracted_at").alias("t"))
+    registry = teams.selectExpr("CAST(team_id AS BIGINT) AS team_id", "CAST(last_updated AS TIMESTAMP) AS t")
+    from_feed = feed.selectExpr("CAST(extracted_at AS TIMESTAMP) AS t", "explode(array(home_team, away_team)) AS tm").where(
+        "tm.id IS NOT NULL"
+    ).selectExpr("tm.id AS team_id", "t")
     return registry.unionByName(from_feed).groupBy("team_id").agg(F.max("t").alias("latest_time"))
 
 
 def build_dim_player(squads: DataFrame) -> DataFrame:
     """Player dimension: each player's newest squad row (extracted_at, season, team_id)."""
-    rows = squads.where(F.col("player_id").isNotNull())
+    rows = squads.where("player_id IS NOT NULL")
     latest = latest_by(
         rows,
         ["player_id"],
-        [F.col("extracted_at"), F.col("season"), F.col("team_id")],
+        ["extracted_at", "season", "team_id"],
         ["name", "position", "nationality", "date_of_birth", "team_id"],
     )
-    return latest.select(
-        F.col("player_id").cast("long").alias("player_id"),
-        strip_ws(F.col("name")).alias("full_name"),
+    return latest.selectExpr(
+        "CAST(player_id AS BIGINT) AS player_id",
+        f"{strip_ws('name')} AS full_name",
         "position",
         "nationality",
-        parse_date(F.col("date_of_birth")).alias("birth_date"),
-        F.col("team_id").cast("long").alias("team_id"),
+        f"{parse_date('date_of_birth')} AS birth_date",
+        "CAST(team_id AS BIGINT) AS team_id",
     )
 
 
 def build_dim_competition(competitions: DataFrame) -> DataFrame:
     """Competition dimension with the continental flag (cups are continental)."""
-    return competitions.select(
-        F.col("competition_id").cast("int").alias("competition_id"),
-        F.col("name").alias("competition_name"),
+    return competitions.selectExpr(
+        "CAST(competition_id AS INT) AS competition_id",
+        "name AS competition_name",
         "code",
-        F.col("area_name").alias("country"),
-        (F.col("kind") == "CUP").alias("is_european"),
+        "area_name AS country",
+        "kind = 'CUP' AS is_european",
     )
 
 
 def build_dim_date(matches: DataFrame) -> DataFrame:
     """Date dimension over every match date, scheduled fixtures included."""
-    dates = matches.select(F.col("match_date").alias("date_id")).where(F.col("date_id").isNotNull()).distinct()
-    return dates.select(
-        "date_id",
-        F.year("date_id").alias("year"),
-        F.month("date_id").alias("month"),
-        F.dayofmonth("date_id").alias("day"),
-    )
-
-
-def is_blank(c: Column) -> Column:
-    return blank_to_null(c).isNull()
+    dates = matches.selectExpr("match_date AS date_id").where("date_id IS NOT NULL").distinct()
+    return dates.selectExpr("date_id", "year(date_id) AS year", "month(date_id) AS month", "day(date_id) AS day")

@@ -10,13 +10,13 @@ overload one task.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pitchside.functions.dates import noon_utc, parse_date, season_label, season_start_of
 from pitchside.functions.ids import prefixed_id, stable_id
 from pitchside.functions.numbers import clamp_int, first_int, per90, ratio01, truncated_int
-from pitchside.functions.text import blank_to_null, collapse_ws, name_key, strip_ws, title_words
+from pitchside.functions.text import blank_to_null, collapse_ws, is_blank, lit, name_key, strip_ws, title_words
 from pitchside.operators.feed import MATCH_COLUMNS, latest_by
 
 REQUIRED = ("date", "comp", "round", "venue", "result", "squad", "opponent")
@@ -33,58 +33,57 @@ CANDIDATE_COLUMNS = (
 VOTED_FIELDS = ("home_score", "away_score", "matchday", "status")
 
 
-def normalise_venue(venue: Column) -> Column:
+def _in(x: str, words: tuple[str, ...]) -> str:
+    return f"{x} IN ({', '.join(lit(w) for w in words)})"
+
+
+def normalise_venue(venue: str) -> str:
     """'Home' / 'Away' from the venue text (French words included); null otherwise."""
-    v = F.lower(strip_ws(venue))
-    return F.when(v.isin(*HOME_WORDS), "Home").when(v.isin(*AWAY_WORDS), "Away")
+    v = f"lower({strip_ws(venue)})"
+    return f"(CASE WHEN {_in(v, HOME_WORDS)} THEN 'Home' WHEN {_in(v, AWAY_WORDS)} THEN 'Away' END)"
 
 
-def competition_key(comp: Column) -> Column:
+def competition_key(comp: str) -> str:
     """Competition name trimmed, white space collapsed, lower case."""
-    return F.lower(collapse_ws(comp))
+    return f"lower({collapse_ws(comp)})"
 
 
-def parse_result(result: Column) -> tuple[Column, Column, Column]:
-    """(club goals, opponent goals, played flag) from a result text such as ``W 2–1``."""
-    text = F.translate(result, DASHES, "---")
-    pattern = r"(\d+)\s*-\s*(\d+)"
-    found = text.rlike(pattern)
-    club = F.when(found, F.regexp_extract(text, pattern, 1).try_cast("int"))
-    opp = F.when(found, F.regexp_extract(text, pattern, 2).try_cast("int"))
-    played = found | strip_ws(text).rlike(r"^[WDL]\b")
-    return club, opp, played
+RESULT_PATTERN = "(\\\\d+)\\\\s*-\\\\s*(\\\\d+)"
 
 
 def with_candidate(logs: DataFrame) -> DataFrame:
     """Keep valid match-log rows and add the oriented candidate columns (raw columns kept)."""
-    valid = F.lit(True)
-    for c in REQUIRED:
-        valid = valid & blank_to_null(F.col(c)).isNotNull()
-    d = parse_date(F.col("date"))
-    venue = normalise_venue(F.col("venue"))
-    rows = logs.withColumn("date_id", d).withColumn("_venue", venue).where(valid & d.isNotNull() & venue.isNotNull())
-    club_key, opp_key = name_key(F.col("squad")), name_key(F.col("opponent"))
-    is_home = F.col("_venue") == "Home"
-    club, opp, played = parse_result(F.col("result"))
-    season = season_start_of(F.col("date_id"))
-    home_key = F.when(is_home, club_key).otherwise(opp_key)
-    away_key = F.when(is_home, opp_key).otherwise(club_key)
-    rows = rows.select(
+    valid = " AND ".join(f"NOT {is_blank(c)}" for c in REQUIRED)
+    staged = logs.selectExpr(
+        "*",
+        f"{parse_date('date')} AS date_id",
+        f"{normalise_venue('venue')} AS _venue",
+        f"translate(result, {lit(DASHES)}, '---') AS _result",
+    ).where(f"{valid} AND date_id IS NOT NULL AND _venue IS NOT NULL")
+    staged = staged.selectExpr(
         "*",
-        competition_key(F.col("comp")).alias("competition"),
-        season.alias("season_start"),
-        home_key.alias("home_team"),
-        away_key.alias("away_team"),
-        club_key.alias("club_key"),
-        F.when(is_home, club).otherwise(opp).alias("home_score"),
-        F.when(is_home, opp).otherwise(club).alias("away_score"),
-        first_int(F.col("round")).alias("matchday"),
-        F.when(played, F.lit("FINISHED")).otherwise(F.lit("SCHEDULED")).alias("status"),
+        f"{name_key('squad')} AS club_key",
+        f"{name_key('opponent')} AS _opp_key",
+        f"_result RLIKE '{RESULT_PATTERN}' AS _found",
+        "_venue = 'Home' AS _home",
     )
-    key = F.concat_ws(
-        "|", F.col("season_start").cast("string"), F.date_format("date_id", "yyyy-MM-dd"), F.col("home_team"), F.col("away_team")
+    club = f"CASE WHEN _found THEN try_cast(regexp_extract(_result, '{RESULT_PATTERN}', 1) AS INT) END"
+    opp = f"CASE WHEN _found THEN try_cast(regexp_extract(_result, '{RESULT_PATTERN}', 2) AS INT) END"
+    played = f"_found OR {strip_ws('_result')} RLIKE '^[WDL]\\\\b'"
+    rows = staged.selectExpr(
+        *[c for c in staged.columns if not c.startswith("_")],
+        f"{competition_key('comp')} AS competition",
+        f"{season_start_of('date_id')} AS season_start",
+        "CASE WHEN _home THEN club_key ELSE _opp_key END AS home_team",
+        "CASE WHEN _home THEN _opp_key ELSE club_key END AS away_team",
+        f"CASE WHEN _home THEN {club} ELSE {opp} END AS home_score",
+        f"CASE WHEN _home THEN {opp} ELSE {club} END AS away_score",
+        f"{first_int('round')} AS matchday",
+        f"CASE WHEN {played} THEN 'FINISHED' ELSE 'SCHEDULED' END AS status",
+    )
+    return rows.selectExpr(
+        "*", "concat_ws('|', CAST(season_start AS STRING), date_format(date_id, 'yyyy-MM-dd'), home_team, away_team) AS match_key"
     )
-    return rows.withColumn("match_key", key)
 
 
 def side_candidates(logs: DataFrame) -> DataFrame:
@@ -102,42 +101,38 @@ def vote_matches(candidates: DataFrame) -> DataFrame:
         F.min("away_team").alias("away_team"),
         *[F.mode(c, True).alias(c) for c in VOTED_FIELDS],
     )
-    return agg.select(
+    return agg.selectExpr(
         "match_key",
-        stable_id(F.col("match_key")).alias("match_id"),
+        f"{stable_id('match_key')} AS match_id",
         "competition",
         "season_start",
         "date_id",
-        noon_utc(F.col("date_id")).alias("kickoff_utc"),
+        f"{noon_utc('date_id')} AS kickoff_utc",
         "home_team",
         "away_team",
-        F.col("home_score").cast("int").alias("home_score"),
-        F.col("away_score").cast("int").alias("away_score"),
-        F.col("matchday").cast("int").alias("matchday"),
-        F.coalesce(F.col("status"), F.lit("SCHEDULED")).alias("status"),
+        "CAST(home_score AS INT) AS home_score",
+        "CAST(away_score AS INT) AS away_score",
+        "CAST(matchday AS INT) AS matchday",
+        "coalesce(status, 'SCHEDULED') AS status",
     )
 
 
 def divergence_report(candidates: DataFrame) -> DataFrame:
     """Match keys and fields on which match-log files disagree, with the distinct values."""
-    long = candidates.select(
-        "match_key",
-        F.explode(
-            F.array(*[F.struct(F.lit(c).alias("field"), F.col(c).cast("string").alias("value")) for c in VOTED_FIELDS])
-        ).alias("x"),
-    ).where(F.col("x.value").isNotNull())
+    pairs = ", ".join(f"named_struct('field', '{c}', 'value', CAST({c} AS STRING))" for c in VOTED_FIELDS)
+    long = candidates.selectExpr("match_key", f"explode(array({pairs})) AS x").where("x.value IS NOT NULL")
     agg = long.groupBy("match_key", F.col("x.field").alias("field")).agg(
         F.array_sort(F.collect_set("x.value")).alias("values"), F.count("*").alias("n_rows")
     )
     return agg.where(F.size("values") > 1).select("match_key", "field", "values", "n_rows")
 
 
-def player_name_from(player: Column, source_file: Column) -> Column:
+def player_name_from(player: str, source_file: str) -> str:
     """Player column trimmed, else the file name's leading slug ("ana-costa_123_..." -> "Ana Costa")."""
-    base = F.regexp_extract(source_file, r"([^/]*)$", 1)
-    slug = F.regexp_extract(base, r"^([^_]*)", 1)
-    from_file = title_words(F.regexp_replace(slug, "-", " "))
-    return F.coalesce(blank_to_null(strip_ws(player)), from_file)
+    base = f"regexp_extract({source_file}, '([^/]*)$', 1)"
+    slug = f"regexp_extract({base}, '^([^_]*)', 1)"
+    from_file = title_words(f"replace({slug}, '-', ' ')")
+    return f"coalesce({blank_to_null(strip_ws(player))}, {from_file})"
 
 
 def player_lines(logs: DataFrame) -> DataFrame:
@@ -146,27 +141,26 @@ def player_lines(logs: DataFrame) -> DataFrame:
     Internal columns ``season_start`` and ``date_id`` are kept for downstream aggregates;
     :func:`player_line_columns` projects the published shape.
     """
-    rows = with_candidate(logs)
-    name = player_name_from(F.col("player"), F.col("source_file"))
-    lines = rows.select(
-        stable_id(F.col("match_key")).alias("match_id"),
-        prefixed_id("player::", F.lower(name)).alias("player_id"),
-        name.alias("player_name"),
-        prefixed_id("team::", F.col("club_key")).alias("team_id"),
-        F.col("pos").alias("position"),
-        clamp_int(truncated_int(F.col("min")), 0, 130).alias("minutes"),
-        clamp_int(truncated_int(F.col("gls")), 0).alias("goals"),
-        clamp_int(truncated_int(F.col("ast")), 0).alias("assists"),
-        clamp_int(truncated_int(F.col("sh")), 0).alias("shots"),
-        clamp_int(truncated_int(F.col("cmp")), 0).alias("passes"),
-        ratio01(F.col("cmp_pct")).alias("pass_accuracy"),
+    rows = with_candidate(logs).selectExpr("*", f"{player_name_from('player', 'source_file')} AS _name")
+    lines = rows.selectExpr(
+        f"{stable_id('match_key')} AS match_id",
+        f"{prefixed_id('player::', 'lower(_name)')} AS player_id",
+        "_name AS player_name",
+        f"{prefixed_id('team::', 'club_key')} AS team_id",
+        "pos AS position",
+        f"{clamp_int(truncated_int('min'), 0, 130)} AS minutes",
+        f"{clamp_int(truncated_int('gls'), 0)} AS goals",
+        f"{clamp_int(truncated_int('ast'), 0)} AS assists",
+        f"{clamp_int(truncated_int('sh'), 0)} AS shots",
+        f"{clamp_int(truncated_int('cmp'), 0)} AS passes",
+        f"{ratio01('cmp_pct')} AS pass_accuracy",
         "season_start",
         "date_id",
         "source_file",
         "line_no",
     )
     payload = [c for c in lines.columns if c not in ("match_id", "player_id")]
-    return latest_by(lines, ["match_id", "player_id"], [F.col("source_file"), F.col("line_no")], payload)
+    return latest_by(lines, ["match_id", "player_id"], ["source_file", "line_no"], payload)
 
 
 LINE_COLUMNS = (
@@ -181,16 +175,14 @@ def player_line_columns(lines: DataFrame) -> DataFrame:
 def event_timeline(lines: DataFrame, bench_per_team: int = 2) -> DataFrame:
     """Goal and assist events by player plus up to two short bench appearances per team."""
     base = ["match_id", "team_id", "player_id", "player_name"]
-    goals = lines.where(F.col("goals") > 0).select(*base, F.lit("GOAL").alias("kind"), F.col("goals").alias("count"), "minutes")
-    assists = lines.where(F.col("assists") > 0).select(
-        *base, F.lit("ASSIST").alias("kind"), F.col("assists").alias("count"), "minutes"
-    )
-    bench = lines.where(F.col("minutes").between(1, 30) & (F.col("goals") == 0) & (F.col("assists") == 0))
+    goals = lines.where("goals > 0").selectExpr(*base, "'GOAL' AS kind", "goals AS count", "minutes")
+    assists = lines.where("assists > 0").selectExpr(*base, "'ASSIST' AS kind", "assists AS count", "minutes")
+    bench = lines.where("minutes BETWEEN 1 AND 30 AND goals = 0 AND assists = 0")
     w = Window.partitionBy("match_id", "team_id").orderBy(F.col("minutes").desc(), F.col("player_id"))
     bench = bench.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") <= bench_per_team)
-    bench = bench.select(*base, F.lit("BENCH").alias("kind"), F.lit(1).alias("count"), "minutes")
+    bench = bench.selectExpr(*base, "'BENCH' AS kind", "1 AS count", "minutes")
     out = goals.unionByName(assists).unionByName(bench)
-    return out.select(*base, "kind", F.col("count").cast("int").alias("count"), F.col("minutes").cast("int").alias("minutes"))
+    return out.selectExpr(*base, "kind", "CAST(count AS INT) AS count", "CAST(minutes AS INT) AS minutes")
 
 
 IMPACT_COLUMNS = (
@@ -209,12 +201,12 @@ def player_impact(lines: DataFrame) -> DataFrame:
         F.sum("shots").cast("long").alias("shots"),
         F.max_by("player_name", "match_id").alias("player_name"),
     )
-    agg = agg.withColumn("contributions", F.col("goals") + F.col("assists"))
-    return agg.select(
-        *IMPACT_COLUMNS[:10],
-        per90(F.col("goals"), F.col("minutes")).alias("goals_per_90"),
-        per90(F.col("assists"), F.col("minutes")).alias("assists_per_90"),
-        per90(F.col("contributions"), F.col("minutes")).alias("contributions_per_90"),
+    return agg.selectExpr(
+        *IMPACT_COLUMNS[:9],
+        "goals + assists AS contributions",
+        f"{per90('goals', 'minutes')} AS goals_per_90",
+        f"{per90('assists', 'minutes')} AS assists_per_90",
+        f"{per90('goals + assists', 'minutes')} AS contributions_per_90",
     )
 
 
@@ -231,18 +223,20 @@ def player_board(impact: DataFrame, min_minutes: int = 900, top: int = 12) -> Da
     return ranked.where(F.col("rank") <= top).select(*IMPACT_COLUMNS, "rank")
 
 
+def _competition_ids(competitions: DataFrame) -> DataFrame:
+    """Competition id per normalised competition name (a small fixed dimension, broadcast)."""
+    return F.broadcast(
+        competitions.selectExpr("CAST(competition_id AS INT) AS competition_id", f"{competition_key('name')} AS competition")
+    )
+
+
 def scopes_to_compute(voted: DataFrame, api_matches: DataFrame, competitions: DataFrame) -> DataFrame:
     """Competition seasons seen in match logs that the API feed does not cover."""
-    comp_ids = F.broadcast(
-        competitions.select(
-            F.col("competition_id").cast("int").alias("competition_id"), competition_key(F.col("name")).alias("competition")
-        )
-    )
-    log_scopes = voted.select("competition", "season_start").distinct().join(comp_ids, "competition").select(
-        "competition_id", "season_start"
-    )
-    api_scopes = api_matches.where(F.col("season_start").isNotNull()).select("competition_id", "season_start")
-    return log_scopes.join(api_scopes, ["competition_id", "season_start"], "left_anti").distinct()
+    log_scopes = voted.select("competition", "season_start").distinct().join(_competition_ids(competitions), "competition")
+    api_scopes = api_matches.where("season_start IS NOT NULL").select("competition_id", "season_start")
+    return log_scopes.select("competition_id", "season_start").join(
+        api_scopes, ["competition_id", "season_start"], "left_anti"
+    ).distinct()
 
 
 def log_matches_as_fact(voted: DataFrame, competitions: DataFrame) -> DataFrame:
@@ -251,27 +245,22 @@ def log_matches_as_fact(voted: DataFrame, competitions: DataFrame) -> DataFrame:
     The competition name is mapped to its id; team ids are stable ids of the team keys, so
     they agree with the team ids of the player lines.
     """
-    comp_ids = F.broadcast(
-        competitions.select(
-            F.col("competition_id").cast("int").alias("competition_id"), competition_key(F.col("name")).alias("competition")
-        )
-    )
-    m = voted.join(comp_ids, "competition", "left")
-    return m.select(
+    m = voted.join(_competition_ids(competitions), "competition", "left")
+    return m.selectExpr(
         "match_id",
         "competition_id",
         "season_start",
-        season_label(F.col("season_start")).alias("season"),
-        F.col("date_id").alias("match_date"),
+        f"{season_label('season_start')} AS season",
+        "date_id AS match_date",
         "kickoff_utc",
         "status",
         "matchday",
-        F.lit(None).cast("string").alias("stage"),
-        F.lit(None).cast("string").alias("group_name"),
-        prefixed_id("team::", F.col("home_team")).alias("home_team_id"),
-        F.col("home_team").alias("home_team_name"),
-        prefixed_id("team::", F.col("away_team")).alias("away_team_id"),
-        F.col("away_team").alias("away_team_name"),
+        "CAST(NULL AS STRING) AS stage",
+        "CAST(NULL AS STRING) AS group_name",
+        f"{prefixed_id('team::', 'home_team')} AS home_team_id",
+        "home_team AS home_team_name",
+        f"{prefixed_id('team::', 'away_team')} AS away_team_id",
+        "away_team AS away_team_name",
         "home_score",
         "away_score",
     ).select(*MATCH_COLUMNS)

@@ -17,13 +17,15 @@ from pitchside.functions.text import club_key, strip_ws
 from pitchside.operators.feed import latest_by
 from pitchside.operators.standings import table_snapshots
 
+# A trailing parenthesised group such as " (TLA)".
+PAREN_TAIL = "regexp_replace({}, '\\\\s*\\\\([^()]*\\\\)$', '')"
+
 
 def name_lookup(teams: DataFrame) -> DataFrame:
     """(style, key, team_id) for every registry name and short name."""
-    names = teams.select(F.col("team_id").cast("long").alias("team_id"), F.explode(F.array("name", "short_name")).alias("n"))
-    names = names.where(F.col("n").isNotNull())
-    trimmed = names.select(F.lit("trim").alias("style"), strip_ws(F.col("n")).alias("key"), "team_id")
-    keyed = names.select(F.lit("club").alias("style"), club_key(F.col("n")).alias("key"), "team_id")
+    names = teams.selectExpr("CAST(team_id AS BIGINT) AS team_id", "explode(array(name, short_name)) AS n").where("n IS NOT NULL")
+    trimmed = names.selectExpr("'trim' AS style", f"{strip_ws('n')} AS key", "team_id")
+    keyed = names.selectExpr("'club' AS style", f"{club_key('n')} AS key", "team_id")
     return trimmed.unionByName(keyed).distinct()
 
 
@@ -34,18 +36,16 @@ def resolve_team_names(names: DataFrame, teams: DataFrame) -> DataFrame:
     key of (2).  matched_by is the first candidate position that hits; team_id the smallest
     id it hits; both null when nothing hits.
     """
-    distinct = names.select("name").where(F.col("name").isNotNull()).distinct()
-    first = strip_ws(F.col("name"))
-    second = strip_ws(F.regexp_replace(first, r"\s*\([^()]*\)$", ""))
-    cands = distinct.select(
+    distinct = names.select("name").where("name IS NOT NULL").distinct()
+    staged = distinct.selectExpr("name", f"{strip_ws('name')} AS _first").selectExpr(
+        "name", "_first", f"{strip_ws(PAREN_TAIL.format('_first'))} AS _second"
+    )
+    cands = staged.selectExpr(
         "name",
-        F.inline(
-            F.array(
-                F.struct(F.lit(1).alias("pos"), F.lit("trim").alias("style"), first.alias("key")),
-                F.struct(F.lit(2).alias("pos"), F.lit("trim").alias("style"), second.alias("key")),
-                F.struct(F.lit(3).alias("pos"), F.lit("club").alias("style"), club_key(second).alias("key")),
-            )
-        ),
+        "inline(array("
+        "named_struct('pos', 1, 'style', 'trim', 'key', _first), "
+        "named_struct('pos', 2, 'style', 'trim', 'key', _second), "
+        f"named_struct('pos', 3, 'style', 'club', 'key', {club_key('_second')})))",
     )
     hits = cands.join(name_lookup(teams), ["style", "key"])
     best = hits.groupBy("name").agg(F.min(F.struct("pos", "team_id")).alias("_b"))
@@ -60,28 +60,29 @@ def round_team_names(rounds: DataFrame) -> DataFrame:
 
 def round_rows(rounds: DataFrame, competitions: DataFrame, resolved: DataFrame) -> DataFrame:
     """Round rows with scope, resolved team ids, matchday, goals and a counted flag."""
-    code = F.upper(F.regexp_extract(F.col("source_file"), r"rounds/([^/]+)/", 1))
-    season = F.regexp_extract(F.col("source_file"), r"/(\d{4})-\d+\.json$", 1).try_cast("int")
-    comps = F.broadcast(competitions.select(F.col("code").alias("_code"), F.col("competition_id").cast("int").alias("competition_id")))
-    rows = rounds.withColumn("_code", code).withColumn("season_start", season).join(comps, "_code")
+    comps = F.broadcast(competitions.selectExpr("code AS _code", "CAST(competition_id AS INT) AS competition_id"))
+    rows = rounds.selectExpr(
+        "*",
+        "upper(regexp_extract(source_file, 'rounds/([^/]+)/', 1)) AS _code",
+        "try_cast(nullif(regexp_extract(source_file, '/(\\\\d{4})-\\\\d+\\\\.json$', 1), '') AS INT) AS season_start",
+    ).join(comps, "_code")
     ids = resolved.select("name", "team_id")
     rows = (
         rows.join(ids.withColumnsRenamed({"name": "team1", "team_id": "home_team_id"}), "team1", "left")
         .join(ids.withColumnsRenamed({"name": "team2", "team_id": "away_team_id"}), "team2", "left")
     )
-    two = F.size("ft") == 2
-    counted = two & F.col("home_team_id").isNotNull() & F.col("away_team_id").isNotNull()
-    return rows.select(
+    two = "coalesce(size(ft) = 2, false)"
+    return rows.selectExpr(
         "competition_id",
         "season_start",
-        F.monotonically_increasing_id().alias("match_id"),
-        first_int(F.col("round")).alias("matchday"),
-        noon_utc(parse_date(F.col("date"))).alias("kickoff_utc"),
+        "monotonically_increasing_id() AS match_id",
+        f"{first_int('round')} AS matchday",
+        f"{noon_utc(parse_date('date'))} AS kickoff_utc",
         "home_team_id",
         "away_team_id",
-        F.when(two, F.element_at("ft", 1)).alias("home_score"),
-        F.when(two, F.element_at("ft", 2)).alias("away_score"),
-        counted.alias("counted"),
+        f"CASE WHEN {two} THEN element_at(ft, 1) END AS home_score",
+        f"CASE WHEN {two} THEN element_at(ft, 2) END AS away_score",
+        f"{two} AND home_team_id IS NOT NULL AND away_team_id IS NOT NULL AS counted",
     )
 
 
@@ -89,7 +90,7 @@ def standings_from_rounds(rounds: DataFrame, competitions: DataFrame, teams: Dat
     """Standings snapshots backfilled from round-result files."""
     resolved = resolve_team_names(round_team_names(rounds), teams)
     rows = round_rows(rounds, competitions, resolved).where(F.col("season_start").isNotNull())
-    names = latest_by(teams, ["team_id"], [F.col("last_updated"), F.col("name")], ["name"]).select(
+    names = latest_by(teams, ["team_id"], ["last_updated", "name"], ["name"]).select(
         F.col("team_id").cast("long").alias("team_id"), F.col("name").alias("team_name")
     )
     scope_teams = (

@@ -11,7 +11,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pitchside.functions.dates import micros
-from pitchside.functions.numbers import round_half_up
 
 SIDE_COLUMNS = (
     "match_id venue team_id team_name opponent_id opponent_name competition_id season_start match_date "
@@ -96,7 +95,7 @@ def team_kpis(sides: DataFrame) -> DataFrame:
         *_outcome_sums(sides),
         F.count_if(F.col("result").isNull()).cast("int").alias("scheduled"),
     )
-    win_rate = F.when(F.col("matches") > 0, round_half_up(F.col("won") * 100.0 / F.col("matches"), 1))
+    win_rate = F.when(F.col("matches") > 0, F.round(F.col("won") * 100.0 / F.col("matches"), 1))
     return agg.select(
         *keys,
         "matches",
@@ -214,9 +213,9 @@ def home_away_split(sides: DataFrame) -> DataFrame:
         "points",
         "goals_for",
         "goals_against",
-        round_half_up(F.col("points") / F.col("matches"), 2).alias("points_per_match"),
-        round_half_up(F.col("goals_for") / F.col("matches"), 2).alias("goals_for_per_match"),
-        round_half_up(F.col("goals_against") / F.col("matches"), 2).alias("goals_against_per_match"),
+        F.round(F.col("points") / F.col("matches"), 2).alias("points_per_match"),
+        F.round(F.col("goals_for") / F.col("matches"), 2).alias("goals_for_per_match"),
+        F.round(F.col("goals_against") / F.col("matches"), 2).alias("goals_against_per_match"),
     )
 
 
@@ -248,7 +247,7 @@ def recent_and_upcoming(sides: DataFrame, today: str, n: int = 5) -> DataFrame:
         "kind", F.when(played, F.lit("RECENT")).when(upcoming, F.lit("UPCOMING"))
     ).where(F.col("kind").isNotNull())
     kick_null = F.col("kickoff_utc").isNull().cast("long")
-    ko_micros = micros(F.col("kickoff_utc"))
+    ko_micros = F.expr(micros("kickoff_utc"))
     days = F.unix_date("match_date").cast("long")
 
     def order(a: Column, b: Column, c: Column, d: Column) -> Column:

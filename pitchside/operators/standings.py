@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pitchside.functions.text import blank_to_null
+from pitchside.functions.text import is_blank
 
 SCOPE = ["competition_id", "season_start"]
 
@@ -30,14 +30,14 @@ LEAGUE_STAGES = ("GROUP_STAGE", "LEAGUE_STAGE")
 BLANK_STAGE_MAX_MATCHDAY = 8
 
 
-def is_league_stage(kind: Column, stage: Column, matchday: Column) -> Column:
+def is_league_stage(kind: Column, stage: str, matchday: Column) -> Column:
     """League competitions count every match; continental cups only their league phase.
 
     A cup match counts when its stage is a group or league stage, or when the stage is blank
     and the matchday is at most 8 (the league-phase matchdays).
     """
-    blank = blank_to_null(stage).isNull()
-    cup_league = stage.isin(*LEAGUE_STAGES) | (blank & (matchday <= BLANK_STAGE_MAX_MATCHDAY))
+    blank = F.expr(is_blank(stage))
+    cup_league = F.col(stage).isin(*LEAGUE_STAGES) | (blank & (matchday <= BLANK_STAGE_MAX_MATCHDAY))
     return F.when(kind == "CUP", F.coalesce(cup_league, F.lit(False))).otherwise(F.lit(True))
 
 
@@ -53,7 +53,7 @@ def standings_candidates(matches: DataFrame, competitions: DataFrame) -> DataFra
         & F.col("home_score").isNotNull()
         & F.col("away_score").isNotNull()
         & F.col("season_start").isNotNull()
-        & is_league_stage(F.col("kind"), F.col("stage"), F.col("matchday"))
+        & is_league_stage(F.col("kind"), "stage", F.col("matchday"))
     )
     return m.where(keep).drop("kind")
 

@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from pitchside.functions.dates import parse_date, season_start_of
 from pitchside.functions.numbers import clamp_int, per90, ratio01, truncated_int
-from pitchside.functions.text import blank_to_null, collapse_ws, name_key, slug_key, strip_ws
+from pitchside.functions.text import collapse_ws, is_blank, lit, name_key, slug_key, strip_ws
+from pitchside.operators.feed import latest_by
 from pitchside.operators.matchlogs import player_name_from
 from pitchside.operators.sequence import dense_ids
 
@@ -41,27 +42,22 @@ PLAYER_SEASON_COLUMNS = SEASON_KEYS + (
 ).split()
 
 
-def position_group(pos: Column) -> Column:
+def position_group(pos: str) -> str:
     """GK, DEF, MID, FWD or UNK from a position text by token containment."""
-    p = F.upper(F.coalesce(pos, F.lit("")))
+    p = f"upper(coalesce({pos}, ''))"
 
-    def any_of(tokens: tuple[str, ...]) -> Column:
-        out = F.lit(False)
-        for t in tokens:
-            out = out | p.contains(t)
-        return out
+    def any_of(tokens: tuple[str, ...]) -> str:
+        return " OR ".join(f"contains({p}, '{t}')" for t in tokens)
 
     return (
-        F.when(p.contains("GK"), "GK")
-        .when(any_of(DEF_TOKENS), "DEF")
-        .when(any_of(MID_TOKENS), "MID")
-        .when(any_of(FWD_TOKENS), "FWD")
-        .otherwise("UNK")
+        f"(CASE WHEN contains({p}, 'GK') THEN 'GK' WHEN {any_of(DEF_TOKENS)} THEN 'DEF' "
+        f"WHEN {any_of(MID_TOKENS)} THEN 'MID' WHEN {any_of(FWD_TOKENS)} THEN 'FWD' ELSE 'UNK' END)"
     )
 
 
-def is_starter(start: Column) -> Column:
-    return F.coalesce(F.lower(strip_ws(start)).isin(*STARTER_WORDS), F.lit(False))
+def is_starter(start: str) -> str:
+    words = ", ".join(f"'{w}'" for w in STARTER_WORDS)
+    return f"coalesce(lower({strip_ws(start)}) IN ({words}), false)"
 
 
 def podium(rank: Column) -> Column:
@@ -73,35 +69,34 @@ def podium(rank: Column) -> Column:
 
 def study_player_match(logs: DataFrame, competition: str = DEFAULT_COMPETITION) -> DataFrame:
     """Canonical player-by-match rows of one competition with position groups and dense ids."""
-    wanted = F.lower(collapse_ws(F.lit(competition)))
-    d = parse_date(F.col("date"))
-    rows = logs.where((F.lower(collapse_ws(F.col("comp"))) == wanted) & d.isNotNull() & blank_to_null(F.col("squad")).isNotNull())
-    name = player_name_from(F.col("player"), F.col("source_file"))
-    team_key = slug_key(F.col("squad"))
-    rows = rows.select(
-        season_start_of(d).alias("season_start"),
-        F.concat_ws("|", F.date_format(d, "yyyy-MM-dd"), team_key, slug_key(F.col("opponent"))).alias("match_id"),
-        d.alias("date_id"),
-        F.concat_ws("|", slug_key(name), team_key).alias("player_key"),
-        name.alias("player_name"),
-        team_key.alias("team_key"),
-        strip_ws(F.col("squad")).alias("team_name"),
-        position_group(F.col("pos")).alias("position_group"),
-        is_starter(F.col("start")).alias("is_starting"),
-        clamp_int(truncated_int(F.col("min")), 0, 130).alias("minutes"),
-        truncated_int(F.col("gls")).alias("goals"),
-        truncated_int(F.col("ast")).alias("assists"),
-        truncated_int(F.col("sh")).alias("shots"),
-        truncated_int(F.col("cmp")).alias("passes"),
-        ratio01(F.col("cmp_pct")).alias("pass_accuracy"),
+    wanted = lit(" ".join(competition.split()).lower())
+    staged = logs.selectExpr(
+        "*",
+        f"{parse_date('date')} AS _d",
+        f"{player_name_from('player', 'source_file')} AS _name",
+        f"{slug_key('squad')} AS team_key",
+    ).where(f"lower({collapse_ws('comp')}) = {wanted} AND _d IS NOT NULL AND NOT {is_blank('squad')}")
+    rows = staged.selectExpr(
+        f"{season_start_of('_d')} AS season_start",
+        f"concat_ws('|', date_format(_d, 'yyyy-MM-dd'), team_key, {slug_key('opponent')}) AS match_id",
+        "_d AS date_id",
+        f"concat_ws('|', {slug_key('_name')}, team_key) AS player_key",
+        "_name AS player_name",
+        "team_key",
+        f"{strip_ws('squad')} AS team_name",
+        f"{position_group('pos')} AS position_group",
+        f"{is_starter('start')} AS is_starting",
+        f"{clamp_int(truncated_int('min'), 0, 130)} AS minutes",
+        f"{truncated_int('gls')} AS goals",
+        f"{truncated_int('ast')} AS assists",
+        f"{truncated_int('sh')} AS shots",
+        f"{truncated_int('cmp')} AS passes",
+        f"{ratio01('cmp_pct')} AS pass_accuracy",
         "source_file",
         "line_no",
     )
     payload = [c for c in rows.columns if c not in ("match_id", "player_key")]
-    packed = F.struct(F.col("minutes").alias("_a"), F.col("source_file").alias("_b"), F.col("line_no").alias("_c"), *[F.col(c) for c in payload])
-    best = rows.groupBy("match_id", "player_key").agg(F.max(packed).alias("_v")).select(
-        "match_id", "player_key", *[F.col(f"_v.{c}").alias(c) for c in payload]
-    )
+    best = latest_by(rows, ["match_id", "player_key"], ["minutes", "source_file", "line_no"], payload)
     best = dense_ids(best, "player_key", "player_id")
     best = dense_ids(best, "team_key", "team_id")
     return best.select(*PLAYER_MATCH_COLUMNS)
@@ -115,9 +110,9 @@ def with_match_features(pm: DataFrame) -> DataFrame:
         played.alias("played"),
         (played & ~F.col("is_starting")).alias("sub"),
         (F.col("goals") + F.col("assists")).alias("ga"),
-        per90(F.col("goals") + F.col("assists"), F.col("minutes")).alias("ga_p90_row"),
-        per90(F.col("shots"), F.col("minutes")).alias("shots_p90_row"),
-        per90(F.col("passes"), F.col("minutes")).alias("passes_p90_row"),
+        F.expr(per90("goals + assists", "minutes")).alias("ga_p90_row"),
+        F.expr(per90("shots", "minutes")).alias("shots_p90_row"),
+        F.expr(per90("passes", "minutes")).alias("passes_p90_row"),
     )
 
 
@@ -149,11 +144,11 @@ def study_player_season(pm: DataFrame) -> DataFrame:
         "shots_total",
         "passes_total",
         "pass_acc_mean",
-        per90(F.col("goals_total"), m).alias("goals_p90"),
-        per90(F.col("assists_total"), m).alias("assists_p90"),
-        per90(F.col("ga_total"), m).alias("ga_p90"),
-        per90(F.col("shots_total"), m).alias("shots_p90"),
-        per90(F.col("passes_total"), m).alias("passes_p90"),
+        F.expr(per90("goals_total", "minutes_total")).alias("goals_p90"),
+        F.expr(per90("assists_total", "minutes_total")).alias("assists_p90"),
+        F.expr(per90("ga_total", "minutes_total")).alias("ga_p90"),
+        F.expr(per90("shots_total", "minutes_total")).alias("shots_p90"),
+        F.expr(per90("passes_total", "minutes_total")).alias("passes_p90"),
         (m >= 600).alias("eligible_600"),
         (m >= 900).alias("eligible_900"),
     )
@@ -370,8 +365,8 @@ def tracked_summary(deduped: DataFrame) -> DataFrame:
         "minutes",
         "goals",
         "assists",
-        per90(F.col("goals"), F.col("minutes")).alias("goals_p90"),
-        per90(F.col("assists"), F.col("minutes")).alias("assists_p90"),
+        F.expr(per90("goals", "minutes")).alias("goals_p90"),
+        F.expr(per90("assists", "minutes")).alias("assists_p90"),
     )
 
 
@@ -387,31 +382,31 @@ def study_coverage(seasons: DataFrame) -> DataFrame:
 
 def tracked_season_base(pm: DataFrame, standard: DataFrame, deduped: DataFrame) -> DataFrame:
     """Season rows of tracked players: standard-file rows where present, else match-log rows."""
-    tracked = pm.select(name_key(F.col("player_name")).alias("player_key")).distinct()
+    tracked = pm.selectExpr(f"{name_key('player_name')} AS player_key").distinct()
     cols = ["player_key", "season_start", "team_key", "player_name", "team_name", "source", "_rank",
             "minutes_total", "matches_played", "goals_total", "assists_total", "ga_p90"]
-    std = standard.select(
-        name_key(F.col("player_name")).alias("player_key"),
+    std = standard.selectExpr(
+        f"{name_key('player_name')} AS player_key",
         "season_start",
-        name_key(F.col("team_name")).alias("team_key"),
+        f"{name_key('team_name')} AS team_key",
         "player_name",
         "team_name",
-        F.lit("standard").alias("source"),
-        F.lit(1).alias("_rank"),
+        "'standard' AS source",
+        "1 AS _rank",
         "minutes_total",
         "matches_played",
         "goals_total",
         "assists_total",
         "ga_p90",
     ).join(tracked, "player_key", "left_semi")
-    logs = deduped.select(
-        name_key(F.col("player_name")).alias("player_key"),
+    logs = deduped.selectExpr(
+        f"{name_key('player_name')} AS player_key",
         "season_start",
-        name_key(F.col("team_name")).alias("team_key"),
+        f"{name_key('team_name')} AS team_key",
         "player_name",
         "team_name",
-        F.lit("matches").alias("source"),
-        F.lit(2).alias("_rank"),
+        "'matches' AS source",
+        "2 AS _rank",
         "minutes_total",
         "matches_played",
         "goals_total",
@@ -443,7 +438,7 @@ def align_player_ids(new_rows: DataFrame, stored: DataFrame) -> DataFrame:
     maximum, numbered by player name key (dense, ascending) among the unmatched rows.
     """
     def keyed(df: DataFrame) -> DataFrame:
-        return df.withColumn("_pk", name_key(F.col("player_name"))).withColumn("_tk", name_key(F.col("team_name")))
+        return df.selectExpr("*", f"{name_key('player_name')} AS _pk", f"{name_key('team_name')} AS _tk")
 
     s = keyed(stored).select("season_start", "_pk", "_tk", F.col("player_id").alias("_sid"))
     exact = s.groupBy("season_start", "_pk", "_tk").agg(F.min("_sid").alias("_exact"))

@@ -68,3 +68,29 @@ def merge_team_aliases(spark: SparkSession, root: str) -> DataFrame:
     """Every team id mapped to its club's canonical id."""
     times = FD.team_source_times(table(spark, root, "teams"), table(spark, root, "match_feed"))
     return AL.merge_team_aliases(dim_team(spark, root), times)
+
+
+def feed_quarantine(spark: SparkSession, root: str) -> DataFrame:
+    """Landed feed rows set aside because a team id is missing."""
+    return FD.feed_quarantine(table(spark, root, "match_feed"))
+
+
+def unreadable_kickoffs(spark: SparkSession, root: str) -> DataFrame:
+    """Landed feed rows whose kickoff text cannot be read."""
+    return FD.unreadable_kickoffs(table(spark, root, "match_feed"))
+
+
+def provider_quarantine(spark: SparkSession, root: str) -> DataFrame:
+    """Provider records that are not valid JSON objects."""
+    return PV.quarantined_records(table(spark, root, "provider_stats"))
+
+
+def provider_unresolved(spark: SparkSession, root: str) -> DataFrame:
+    """Provider lines that resolve to no current match."""
+    versions = FD.current_match_versions(table(spark, root, "match_feed"))
+    return PV.unresolved_records(table(spark, root, "provider_stats"), versions)
+
+
+def unresolved_round_names(spark: SparkSession, root: str) -> DataFrame:
+    """Club names of round-result files that match no team."""
+    return RD.unresolved_round_names(table(spark, root, "round_results"), table(spark, root, "teams"))
