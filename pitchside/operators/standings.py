@@ -69,22 +69,54 @@ def null_matchday_count(matches: DataFrame, competitions: DataFrame) -> DataFram
     return cands.agg(F.count_if(F.col("matchday").isNull()).alias("ignored_null_matchday"))
 
 
-def _side_rows(results: DataFrame) -> DataFrame:
-    def side(me: str, other: str) -> Column:
-        return F.struct(
-            F.col(f"{me}_team_id").alias("team_id"),
-            F.col(f"{me}_team_name").alias("team_name"),
-            F.col(f"{me}_score").alias("gf"),
-            F.col(f"{other}_score").alias("ga"),
-        )
-
-    return results.select(
-        *SCOPE,
-        "matchday",
-        "match_id",
-        "kickoff_utc",
-        F.explode(F.array(side("home", "away"), side("away", "home"))).alias("s"),
-    ).select(*SCOPE, "matchday", "match_id", "kickoff_utc", "s.*")
+SNAPSHOTS_SQL = """
+WITH sides AS (
+    SELECT competition_id, season_start, matchday, match_id, kickoff_utc,
+           inline(array(
+               named_struct('team_id', home_team_id, 'team_name', home_team_name, 'gf', home_score, 'ga', away_score),
+               named_struct('team_id', away_team_id, 'team_name', away_team_name, 'gf', away_score, 'ga', home_score)))
+    FROM {results}
+), per_day AS (
+    SELECT competition_id, season_start, team_id, matchday, count(*) AS p,
+           count_if(gf > ga) AS w, count_if(gf = ga) AS d, count_if(gf < ga) AS l, sum(gf) AS f, sum(ga) AS a
+    FROM sides GROUP BY competition_id, season_start, team_id, matchday
+), days AS (
+    SELECT competition_id, season_start, matchday,
+           max(max(kickoff_utc)) OVER (PARTITION BY competition_id, season_start ORDER BY matchday
+                                       ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS snapshot_ts
+    FROM {results} GROUP BY competition_id, season_start, matchday
+), cum AS (
+    SELECT t.competition_id, t.season_start, d.matchday, t.team_id, t.team_name, d.snapshot_ts,
+           sum(coalesce(p.p, 0)) OVER w AS played_games, sum(coalesce(p.w, 0)) OVER w AS won,
+           sum(coalesce(p.d, 0)) OVER w AS draw, sum(coalesce(p.l, 0)) OVER w AS lost,
+           sum(coalesce(p.f, 0)) OVER w AS goals_for, sum(coalesce(p.a, 0)) OVER w AS goals_against
+    FROM {teams} t
+    JOIN days d ON d.competition_id = t.competition_id AND d.season_start = t.season_start
+    LEFT JOIN per_day p ON p.competition_id = t.competition_id AND p.season_start = t.season_start
+        AND p.team_id = t.team_id AND p.matchday = d.matchday
+    WINDOW w AS (PARTITION BY t.competition_id, t.season_start, t.team_id ORDER BY d.matchday
+                 ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+), pts AS (
+    SELECT *, CAST(won * 3 + draw AS INT) AS points, CAST(goals_for - goals_against AS INT) AS goal_difference FROM cum
+)
+SELECT competition_id, season_start, matchday, team_id, team_name,
+       CAST(row_number() OVER (PARTITION BY competition_id, season_start, matchday
+            ORDER BY points DESC, goal_difference DESC, goals_for DESC, team_name ASC NULLS LAST, team_id) AS INT) AS position,
+       points, CAST(played_games AS INT) AS played_games, CAST(won AS INT) AS won, CAST(draw AS INT) AS draw,
+       CAST(lost AS INT) AS lost, CAST(goals_for AS INT) AS goals_for, CAST(goals_against AS INT) AS goals_against,
+       goal_difference, snapshot_ts
+FROM pts
+"""
+
+DEFAULT_SCOPE_TEAMS_SQL = """
+SELECT competition_id, season_start, team_id, max_by(team_name, match_id) AS team_name
+FROM (
+    SELECT competition_id, season_start, match_id, home_team_id AS team_id, home_team_name AS team_name FROM {results}
+    UNION ALL
+    SELECT competition_id, season_start, match_id, away_team_id, away_team_name FROM {results}
+)
+GROUP BY competition_id, season_start, team_id
+"""
 
 
 def table_snapshots(results: DataFrame, scope_teams: DataFrame | None = None) -> DataFrame:
@@ -94,45 +126,15 @@ def table_snapshots(results: DataFrame, scope_teams: DataFrame | None = None) ->
     kickoff_utc (time used for ``snapshot_ts``), home/away team id and name, home/away score.
     ``scope_teams`` (scope, team_id, team_name) lists the teams of each scope; by default the
     teams of the scope's counted matches, named after their match with the greatest id.
+
+    Side rows are pre-aggregated per (scope, team, matchday) before the scaffold join of
+    scope teams and scope matchdays; running sums per team and an ordinal row number per
+    (scope, matchday) finish the table.  The statement is planned once as Spark SQL.
     """
-    sides = _side_rows(results)
-    per_day = sides.groupBy(*SCOPE, "team_id", "matchday").agg(
-        F.count("*").alias("p"),
-        F.count_if(F.col("gf") > F.col("ga")).alias("w"),
-        F.count_if(F.col("gf") == F.col("ga")).alias("d"),
-        F.count_if(F.col("gf") < F.col("ga")).alias("l"),
-        F.sum("gf").alias("f"),
-        F.sum("ga").alias("a"),
-    )
+    spark = results.sparkSession
     if scope_teams is None:
-        scope_teams = sides.groupBy(*SCOPE, "team_id").agg(F.max_by("team_name", "match_id").alias("team_name"))
-    days = results.groupBy(*SCOPE, "matchday").agg(F.max("kickoff_utc").alias("_day_ts"))
-    ts_window = Window.partitionBy(*SCOPE).orderBy("matchday").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    days = days.withColumn("snapshot_ts", F.max("_day_ts").over(ts_window)).drop("_day_ts")
-
-    grid = scope_teams.join(days, SCOPE)
-    filled = grid.join(per_day, [*SCOPE, "team_id", "matchday"], "left").na.fill(0, ["p", "w", "d", "l", "f", "a"])
-    run = Window.partitionBy(*SCOPE, "team_id").orderBy("matchday").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    cum = filled.select(
-        *SCOPE,
-        "matchday",
-        "team_id",
-        "team_name",
-        "snapshot_ts",
-        *[F.sum(c).over(run).cast("int").alias(n) for c, n in
-          [("p", "played_games"), ("w", "won"), ("d", "draw"), ("l", "lost"), ("f", "goals_for"), ("a", "goals_against")]],
-    )
-    cum = cum.withColumn("points", (F.col("won") * 3 + F.col("draw")).cast("int")).withColumn(
-        "goal_difference", (F.col("goals_for") - F.col("goals_against")).cast("int")
-    )
-    rank = Window.partitionBy(*SCOPE, "matchday").orderBy(
-        F.col("points").desc(),
-        F.col("goal_difference").desc(),
-        F.col("goals_for").desc(),
-        F.col("team_name").asc_nulls_last(),
-        F.col("team_id"),
-    )
-    return cum.withColumn("position", F.row_number().over(rank).cast("int")).select(*SNAPSHOT_COLUMNS)
+        scope_teams = spark.sql(DEFAULT_SCOPE_TEAMS_SQL, results=results)
+    return spark.sql(SNAPSHOTS_SQL, results=results, teams=scope_teams)
 
 
 def standings_snapshots(matches: DataFrame, competitions: DataFrame) -> DataFrame:
@@ -140,16 +142,41 @@ def standings_snapshots(matches: DataFrame, competitions: DataFrame) -> DataFram
     return table_snapshots(counted_matches(matches, competitions))
 
 
+LATEST_SCOPE_SQL = """
+WITH latest AS (
+    SELECT *, max(season_start) OVER (PARTITION BY competition_id) AS _s FROM {snapshots}
+), scoped AS (
+    SELECT *, max(matchday) OVER (PARTITION BY competition_id) AS m FROM latest WHERE season_start = _s
+)
+SELECT *, max(CASE WHEN matchday < m THEN matchday END) OVER (PARTITION BY competition_id) AS prev FROM scoped
+"""
+
+
 def latest_scope_rows(snapshots: DataFrame) -> DataFrame:
     """Rows of each competition's latest season, with m (last matchday) and prev matchday.
 
     Window aggregates partitioned by competition: one shuffle, and the partitions hold
     snapshot rows (teams x matchdays), which the league format bounds.
     """
-    comp = Window.partitionBy("competition_id")
-    rows = snapshots.withColumn("_s", F.max("season_start").over(comp)).where(F.col("season_start") == F.col("_s"))
-    rows = rows.withColumn("m", F.max("matchday").over(comp))
-    return rows.withColumn("prev", F.max(F.when(F.col("matchday") < F.col("m"), F.col("matchday"))).over(comp)).drop("_s")
+    return snapshots.sparkSession.sql(LATEST_SCOPE_SQL, snapshots=snapshots).drop("_s")
+
+
+CURRENT_STANDINGS_SQL = """
+WITH moved AS (
+    SELECT *, max(CASE WHEN matchday = prev THEN position END) OVER (PARTITION BY competition_id, team_id)
+              AS previous_position
+    FROM {rows}
+), at_m AS (
+    SELECT *, max(played_games) OVER (PARTITION BY competition_id) AS _maxp,
+              min(played_games) OVER (PARTITION BY competition_id) AS _minp
+    FROM moved WHERE matchday = m
+)
+SELECT competition_id, season_start, matchday, team_id, team_name, position, points, played_games, won, draw, lost,
+       goals_for, goals_against, goal_difference, CAST(previous_position AS INT) AS previous_position,
+       CAST(coalesce(previous_position - position, 0) AS INT) AS position_delta
+FROM at_m
+WHERE NOT ((m >= 10 AND _maxp - _minp > 2) OR _maxp > m + 1)
+"""
 
 
 def current_standings(snapshots: DataFrame) -> DataFrame:
@@ -158,170 +185,111 @@ def current_standings(snapshots: DataFrame) -> DataFrame:
     A scope is suppressed (no rows) when, at its last matchday m >= 10, played games of its
     teams differ by more than 2, or when a team has played more than m + 1 games.
     """
-    rows = latest_scope_rows(snapshots)
-    team = Window.partitionBy("competition_id", "team_id")
-    rows = rows.withColumn(
-        "previous_position", F.max(F.when(F.col("matchday") == F.col("prev"), F.col("position"))).over(team)
-    )
-    comp = Window.partitionBy("competition_id")
-    at_m = rows.where(F.col("matchday") == F.col("m"))
-    at_m = at_m.withColumn("_maxp", F.max("played_games").over(comp)).withColumn("_minp", F.min("played_games").over(comp))
-    bad = ((F.col("m") >= 10) & ((F.col("_maxp") - F.col("_minp")) > 2)) | (F.col("_maxp") > F.col("m") + 1)
-    out = at_m.where(~bad)
-    delta = F.coalesce(F.col("previous_position") - F.col("position"), F.lit(0))
-    return out.select(
-        *SCOPE,
-        "matchday",
-        "team_id",
-        "team_name",
-        "position",
-        "points",
-        "played_games",
-        "won",
-        "draw",
-        "lost",
-        "goals_for",
-        "goals_against",
-        "goal_difference",
-        F.col("previous_position").cast("int").alias("previous_position"),
-        delta.cast("int").alias("position_delta"),
-    )
+    return snapshots.sparkSession.sql(CURRENT_STANDINGS_SQL, rows=latest_scope_rows(snapshots))
+
+
+LIVE_TABLES_SQL = """
+SELECT c.competition_id, n.competition_name, c.season_start, c.matchday, c.team_id, c.team_name, c.position,
+       c.points, c.played_games, c.goal_difference, c.position_delta,
+       CAST(max(CASE WHEN c.position = 1 THEN c.points END) OVER (PARTITION BY c.competition_id) - c.points AS INT)
+           AS points_behind_leader
+FROM {current} c
+LEFT JOIN (SELECT /*+ BROADCAST(x) */ CAST(competition_id AS INT) AS competition_id, name AS competition_name
+           FROM {competitions} x) n
+  ON n.competition_id = c.competition_id
+"""
 
 
 def live_league_tables(current: DataFrame, competitions: DataFrame) -> DataFrame:
     """Current table of every competition with its name and the gap to the leader."""
-    names = F.broadcast(competitions.select(F.col("competition_id").cast("int").alias("competition_id"), F.col("name").alias("competition_name")))
-    lead = Window.partitionBy("competition_id")
-    leader_points = F.max(F.when(F.col("position") == 1, F.col("points"))).over(lead)
-    return current.join(names, "competition_id", "left").select(
-        "competition_id",
-        "competition_name",
-        "season_start",
-        "matchday",
-        "team_id",
-        "team_name",
-        "position",
-        "points",
-        "played_games",
-        "goal_difference",
-        "position_delta",
-        (leader_points - F.col("points")).cast("int").alias("points_behind_leader"),
-    )
+    return current.sparkSession.sql(LIVE_TABLES_SQL, current=current, competitions=competitions)
 
 
 def standings_curve(snapshots: DataFrame, top: int = 5) -> DataFrame:
     """Position and points by matchday over each competition's latest season, current top n."""
-    rows = latest_scope_rows(snapshots)
-    team = Window.partitionBy("competition_id", "team_id")
-    is_top = F.max(((F.col("matchday") == F.col("m")) & (F.col("position") <= top)).cast("int")).over(team)
-    return rows.withColumn("_top", is_top).where(F.col("_top") == 1).select(*SCOPE, "matchday", "team_id", "team_name", "position", "points")
+    query = """
+    SELECT competition_id, season_start, matchday, team_id, team_name, position, points FROM (
+        SELECT *, max(CAST(matchday = m AND position <= {top} AS INT))
+                  OVER (PARTITION BY competition_id, team_id) AS _top
+        FROM {rows})
+    WHERE _top = 1
+    """
+    return snapshots.sparkSession.sql(query, rows=latest_scope_rows(snapshots), top=top)
 
 
 def season_history(snapshots: DataFrame) -> DataFrame:
     """Final table of every competition season (rows at the season's last matchday)."""
-    final = snapshots.withColumn("_m", F.max("matchday").over(Window.partitionBy(*SCOPE))).where(
-        F.col("matchday") == F.col("_m")
-    )
-    return final.select(
-        *SCOPE,
-        "matchday",
-        "team_id",
-        "team_name",
-        "position",
-        "points",
-        "played_games",
-        "won",
-        "draw",
-        "lost",
-        "goals_for",
-        "goals_against",
-        "goal_difference",
-        (F.col("position") == 1).alias("is_champion"),
-    )
+    query = """
+    SELECT competition_id, season_start, matchday, team_id, team_name, position, points, played_games, won, draw,
+           lost, goals_for, goals_against, goal_difference, position = 1 AS is_champion
+    FROM (SELECT *, max(matchday) OVER (PARTITION BY competition_id, season_start) AS _m FROM {snapshots})
+    WHERE matchday = _m
+    """
+    return snapshots.sparkSession.sql(query, snapshots=snapshots)
 
 
 def compare_seasons(history: DataFrame) -> DataFrame:
     """Each final table against the next season's: position and points gaps per team."""
-    seasons = history.select(*SCOPE).distinct()
-    pairs = seasons.alias("a").join(
-        seasons.alias("b"),
-        (F.col("a.competition_id") == F.col("b.competition_id")) & (F.col("b.season_start") == F.col("a.season_start") + 1),
-    ).select(F.col("a.competition_id").alias("competition_id"), F.col("a.season_start").alias("season_a"))
-    a = history.select(
-        "competition_id", F.col("season_start").alias("season_a"), "team_id",
-        F.col("team_name").alias("name_a"), F.col("position").alias("position_a"), F.col("points").alias("points_a"),
-    ).join(pairs, ["competition_id", "season_a"], "left_semi")
-    b = history.select(
-        "competition_id", (F.col("season_start") - 1).alias("season_a"), "team_id",
-        F.col("team_name").alias("name_b"), F.col("position").alias("position_b"), F.col("points").alias("points_b"),
-    ).join(pairs, ["competition_id", "season_a"], "left_semi")
-    j = a.join(b, ["competition_id", "season_a", "team_id"], "full")
-    return j.select(
-        "competition_id",
-        "season_a",
-        "team_id",
-        F.coalesce("name_b", "name_a").alias("team_name"),
-        "position_a",
-        "points_a",
-        "position_b",
-        "points_b",
-        (F.col("position_a") - F.col("position_b")).cast("int").alias("position_gain"),
-        (F.col("points_b") - F.col("points_a")).cast("int").alias("points_gain"),
+    query = """
+    WITH seasons AS (SELECT DISTINCT competition_id, season_start FROM {history}),
+    pairs AS (
+        SELECT a.competition_id, a.season_start AS season_a
+        FROM seasons a JOIN seasons b ON a.competition_id = b.competition_id AND b.season_start = a.season_start + 1
+    ),
+    a AS (
+        SELECT h.competition_id, h.season_start AS season_a, h.team_id, h.team_name AS name_a,
+               h.position AS position_a, h.points AS points_a
+        FROM {history} h LEFT SEMI JOIN pairs p ON p.competition_id = h.competition_id AND p.season_a = h.season_start
+    ),
+    b AS (
+        SELECT h.competition_id, h.season_start - 1 AS season_a, h.team_id, h.team_name AS name_b,
+               h.position AS position_b, h.points AS points_b
+        FROM {history} h LEFT SEMI JOIN pairs p ON p.competition_id = h.competition_id AND p.season_a = h.season_start - 1
     )
+    SELECT coalesce(a.competition_id, b.competition_id) AS competition_id, coalesce(a.season_a, b.season_a) AS season_a,
+           coalesce(a.team_id, b.team_id) AS team_id, coalesce(b.name_b, a.name_a) AS team_name,
+           a.position_a, a.points_a, b.position_b, b.points_b,
+           CAST(a.position_a - b.position_b AS INT) AS position_gain, CAST(b.points_b - a.points_a AS INT) AS points_gain
+    FROM a FULL OUTER JOIN b
+      ON a.competition_id = b.competition_id AND a.season_a = b.season_a AND a.team_id = b.team_id
+    """
+    return history.sparkSession.sql(query, history=history)
 
 
 def ranking_context(counted: DataFrame, snapshots: DataFrame) -> DataFrame:
     """Each team's position and points before and after every counted match."""
-    sides = counted.select(
-        "match_id", *SCOPE, "matchday", F.explode(F.array("home_team_id", "away_team_id")).alias("team_id")
-    )
-    snap = snapshots.select(*SCOPE, "matchday", "team_id", "position", "points")
-    after = snap.withColumnsRenamed({"position": "position_after", "points": "points_after"})
-    before = snap.select(
-        *SCOPE,
-        (F.col("matchday") + 1).alias("matchday"),
-        "team_id",
-        F.col("position").alias("position_before"),
-        F.col("points").alias("points_before"),
-    )
-    keys = [*SCOPE, "matchday", "team_id"]
-    j = sides.join(after, keys, "left").join(before, keys, "left")
-    return j.select(
-        "match_id",
-        "team_id",
-        "matchday",
-        "position_before",
-        "points_before",
-        "position_after",
-        "points_after",
-        (F.col("position_before") - F.col("position_after")).cast("int").alias("position_change"),
+    query = """
+    WITH sides AS (
+        SELECT match_id, competition_id, season_start, matchday, explode(array(home_team_id, away_team_id)) AS team_id
+        FROM {counted}
     )
+    SELECT s.match_id, s.team_id, s.matchday, b.position AS position_before, b.points AS points_before,
+           a.position AS position_after, a.points AS points_after,
+           CAST(b.position - a.position AS INT) AS position_change
+    FROM sides s
+    LEFT JOIN {snapshots} a ON a.competition_id = s.competition_id AND a.season_start = s.season_start
+        AND a.matchday = s.matchday AND a.team_id = s.team_id
+    LEFT JOIN {snapshots} b ON b.competition_id = s.competition_id AND b.season_start = s.season_start
+        AND b.matchday = s.matchday - 1 AND b.team_id = s.team_id
+    """
+    return counted.sparkSession.sql(query, counted=counted, snapshots=snapshots)
 
 
 def league_leaders(current: DataFrame) -> DataFrame:
     """Leader, best attack, best defence, best goal difference and the lead per competition."""
-
-    def best(value: Column) -> Column:
-        return F.min(F.struct((-value).alias("k"), F.col("position").alias("p"), F.col("team_id").alias("t"), value.alias("v")))
-
-    agg = current.groupBy("competition_id").agg(
-        F.min_by("team_id", "position").alias("leader_team_id"),
-        F.min_by("points", "position").alias("leader_points"),
-        F.max(F.when(F.col("position") == 2, F.col("points"))).alias("_second"),
-        F.count("*").alias("_n"),
-        best(F.col("goals_for")).alias("_att"),
-        F.min(F.struct(F.col("goals_against").alias("k"), F.col("position").alias("p"), F.col("team_id").alias("t"))).alias("_def"),
-        best(F.col("goal_difference")).alias("_gd"),
-    )
-    return agg.select(
-        "competition_id",
-        "leader_team_id",
-        "leader_points",
-        F.col("_att.t").alias("best_attack_team_id"),
-        F.col("_att.v").alias("best_attack_goals"),
-        F.col("_def.t").alias("best_defence_team_id"),
-        F.col("_def.k").alias("best_defence_goals_against"),
-        F.col("_gd.t").alias("best_goal_difference_team_id"),
-        F.col("_gd.v").alias("best_goal_difference"),
-        F.when(F.col("_n") > 1, F.col("leader_points") - F.col("_second")).cast("int").alias("lead_points"),
-    )
+    query = """
+    SELECT competition_id,
+           min_by(team_id, position) AS leader_team_id,
+           min_by(points, position) AS leader_points,
+           min(named_struct('k', -goals_for, 'p', position, 't', team_id)).t AS best_attack_team_id,
+           -min(named_struct('k', -goals_for, 'p', position, 't', team_id)).k AS best_attack_goals,
+           min(named_struct('k', goals_against, 'p', position, 't', team_id)).t AS best_defence_team_id,
+           min(named_struct('k', goals_against, 'p', position, 't', team_id)).k AS best_defence_goals_against,
+           min(named_struct('k', -goal_difference, 'p', position, 't', team_id)).t AS best_goal_difference_team_id,
+           -min(named_struct('k', -goal_difference, 'p', position, 't', team_id)).k AS best_goal_difference,
+           CAST(CASE WHEN count(*) > 1 THEN min_by(points, position) - max(CASE WHEN position = 2 THEN points END) END
+                AS INT) AS lead_points
+    FROM {current}
+    GROUP BY competition_id
+    """
+    return current.sparkSession.sql(query, current=current)
