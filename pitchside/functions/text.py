@@ -34,6 +34,14 @@ def _accent_fold_table() -> tuple[str, str]:
 
 _FOLD_FROM, _FOLD_TO = _accent_fold_table()
 
+# Combining marks of the Basic Multilingual Plane (rule: unicodedata.combining(c) != 0); they
+# are deleted after folding, for text that arrives already decomposed.
+_COMBINING = "".join(chr(c) for c in range(0x0300, 0x10000) if unicodedata.combining(chr(c)) and not 0xD800 <= c < 0xE000)
+
+# White space as Python's str.split() and str.strip() see it (rule: str.isspace()), so that
+# trimming and collapsing treat no-break and other Unicode spaces like a plain space.
+_WHITE_SPACE = "".join(chr(c) for c in range(0x110000) if chr(c).isspace())
+
 # Tokens that mark a club's legal form rather than its name.
 CLUB_TOKENS_SHORT = ("fc", "cf", "ac", "as", "rc", "sc")
 CLUB_TOKENS_ALIAS = ("fc", "cf", "ac", "as", "rc", "sc", "cd", "ud")
@@ -46,17 +54,18 @@ def lit(value: str) -> str:
 
 def fold_accents(x: str) -> str:
     """Remove accents: precomposed letters to their base letter, then any combining mark."""
-    return f"regexp_replace(translate({x}, {lit(_FOLD_FROM)}, {lit(_FOLD_TO)}), '\\\\p{{M}}+', '')"
+    return f"translate(translate({x}, {lit(_FOLD_FROM)}, {lit(_FOLD_TO)}), {lit(_COMBINING)}, '')"
 
 
 def strip_ws(x: str) -> str:
     """Trim Unicode white space (no-break space included) at both ends."""
-    return f"regexp_replace({x}, '(?U)^\\\\s+|\\\\s+$', '')"
+    return f"trim(BOTH {lit(_WHITE_SPACE)} FROM {x})"
 
 
 def collapse_ws(x: str) -> str:
     """Trim and collapse every run of Unicode white space to one space."""
-    return strip_ws(f"regexp_replace({x}, '(?U)\\\\s+', ' ')")
+    spaces = " " * len(_WHITE_SPACE)
+    return f"trim(BOTH ' ' FROM regexp_replace(translate({x}, {lit(_WHITE_SPACE)}, '{spaces}'), ' {{2,}}', ' '))"
 
 
 def blank_to_null(x: str) -> str:

@@ -342,3 +342,63 @@ SELECT match_id, rank, previous_match_id, previous_kickoff_utc, previous_home_te
        previous_home_score, previous_away_score
 FROM pairs WHERE rank <= 5
 """
+
+RECENT_FORM_SQL = CURRENT_MATCHES_CTE + """
+, ranked AS (
+    SELECT *, row_number() OVER (PARTITION BY competition_id, season_start, team_id
+                                 ORDER BY kickoff_utc DESC NULLS LAST, match_date DESC NULLS LAST, match_id DESC) AS rn
+    FROM sides WHERE result IS NOT NULL
+)
+SELECT competition_id, season_start, team_id, list(result ORDER BY rn) AS form, CAST(sum(points) AS INTEGER) AS form_points,
+       arg_min(match_date, rn) AS last_match_date
+FROM ranked WHERE rn <= 5 GROUP BY competition_id, season_start, team_id
+"""
+
+TEAM_POINTS_PROGRESS_SQL = CURRENT_MATCHES_CTE + """
+SELECT team_id, match_id, competition_id, season_start,
+       row_number() OVER w AS match_number, points,
+       sum(points) OVER (w ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS cumulative_points,
+       goals_for + goals_against AS total_goals
+FROM sides WHERE result IS NOT NULL
+WINDOW w AS (PARTITION BY team_id, competition_id, season_start
+             ORDER BY kickoff_utc ASC NULLS LAST, match_date ASC NULLS LAST, match_id)
+"""
+
+COMPETITION_CATALOG_SQL = CURRENT_MATCHES_CTE + """
+SELECT m.competition_id, c.name AS competition_name, m.season_start,
+       CAST(m.season_start AS VARCHAR) || '-' || CAST(m.season_start + 1 AS VARCHAR) AS season,
+       count(*) AS matches,
+       coalesce(min(m.match_date), make_date(m.season_start, 7, 1)) AS first_date,
+       coalesce(max(m.match_date), make_date(m.season_start + 1, 6, 30)) AS last_date,
+       bool_or(m.kickoff_utc IS NOT NULL) AS has_kickoff
+FROM current_matches m LEFT JOIN competitions c USING (competition_id)
+WHERE m.season_start IS NOT NULL
+GROUP BY m.competition_id, c.name, m.season_start
+"""
+
+PHASE_SUMMARY_SQL = CURRENT_MATCHES_CTE + """
+, g AS (
+    SELECT m.competition_id, m.season_start, coalesce(m.stage, 'UNKNOWN') AS phase, m.status, count(*) AS matches
+    FROM current_matches m WHERE m.competition_id IN (SELECT competition_id FROM competitions WHERE kind = 'CUP')
+    GROUP BY ALL
+)
+SELECT *, round(100.0 * matches / max(matches) OVER (PARTITION BY competition_id, season_start), 1) AS relative_pct FROM g
+"""
+
+MATCH_LIST_SQL = CURRENT_MATCHES_CTE + """
+SELECT m.match_id, m.competition_id, coalesce(c.name, 'Competition ' || CAST(m.competition_id AS VARCHAR)) AS competition_name,
+       CAST(m.season_start AS VARCHAR) || '-' || CAST(m.season_start + 1 AS VARCHAR) AS season,
+       m.match_date, m.kickoff_utc, coalesce(m.status, 'UNKNOWN') AS status,
+       CASE WHEN m.group_name IS NOT NULL THEN concat_ws(' | ', m.stage, m.group_name)
+            WHEN m.matchday IS NOT NULL THEN 'Matchday ' || CAST(m.matchday AS VARCHAR)
+            WHEN m.stage IS NOT NULL THEN m.stage ELSE 'Schedule' END AS phase,
+       m.home_team_id, m.home_team_name, m.away_team_id, m.away_team_name, m.home_score, m.away_score,
+       CASE WHEN m.home_score IS NOT NULL AND m.away_score IS NOT NULL
+            THEN CAST(m.home_score AS VARCHAR) || '-' || CAST(m.away_score AS VARCHAR) ELSE '-' END AS score_text
+FROM current_matches m LEFT JOIN competitions c USING (competition_id)
+"""
+
+BUILD_DIM_DATE_SQL = CURRENT_MATCHES_CTE + """
+SELECT DISTINCT match_date AS date_id, year(match_date) AS year, month(match_date) AS month, day(match_date) AS day
+FROM current_matches WHERE match_date IS NOT NULL
+"""

@@ -55,3 +55,9 @@ def scopes_to_compute(spark: SparkSession, root: str) -> DataFrame:
     """Match-log competition seasons that the API feed does not cover."""
     voted = ML.vote_matches(ML.side_candidates(logs(spark, root)))
     return ML.scopes_to_compute(voted, current_matches(spark, root), table(spark, root, "competitions"))
+
+
+def xg_proxy(spark: SparkSession, root: str) -> DataFrame:
+    """Shot-based expected goals per played match and side, goals when no shots are known."""
+    rows = logs(spark, root)
+    return ML.xg_proxy(ML.vote_matches(ML.side_candidates(rows)), ML.player_lines(rows))

@@ -150,3 +150,8 @@ def patch_meta(meta: DataFrame, note: str, patch: dict[str, str]) -> DataFrame:
         merged.alias("meta"),
         F.current_timestamp().alias("updated_at"),
     )
+
+
+def export_csv(df: DataFrame, path: str) -> None:
+    """Write any result as CSV files with a header row."""
+    df.write.mode("overwrite").option("header", True).csv(path)

@@ -8,6 +8,7 @@ Parquet scan.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 TEAM_STRUCT = T.StructType(
@@ -71,10 +72,30 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
+# Tables whose rows carry text that every job parses with regular expressions or JSON.
+PARSE_HEAVY = ("match_logs", "provider_stats", "season_standard")
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread rows over the cluster's cores when the input has fewer splits than cores.
+
+    A landed file written as a single row group is read by one task; text parsing on it
+    would then run on one core.  Large inputs already have many splits and are left as they
+    are (no extra shuffle).  The partition-id condition after the repartition is a fence: the
+    optimizer does not move the row filters of later parsing steps below a non-deterministic
+    condition, so they run on the spread rows instead of in the single scan task.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores).where(F.spark_partition_id() >= 0)
+    return df
+
+
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read one landed table; known feeds use their explicit schema."""
     reader = spark.read
     schema = SCHEMAS.get(name)
     if schema is not None:
         reader = reader.schema(schema)
-    return reader.parquet(table_path(root, name))
+    df = reader.parquet(table_path(root, name))
+    return spread(df) if name in PARSE_HEAVY else df
