@@ -1,13 +1,13 @@
 """Data-quality checks over the built warehouse: one result row per check.
 
-Each check is a single aggregate over its table (counts with ``count_if``, ``max``), and the
-ten results are a union of one-row frames, so the whole set is one Spark job of independent
-scans.  The check order is the order of :data:`CHECK_NAMES`.
+Each input is aggregated once into named figures (counts with ``count_if``, ``max``); the
+figures are unioned in long form, folded into one row, and the ten result rows are unpivoted
+from it.  The check order is the order of :data:`CHECK_NAMES`.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 CHECK_NAMES = (
@@ -31,21 +31,6 @@ class QualityCheckFailed(RuntimeError):
     """Raised after logging when at least one check has status FAIL."""
 
 
-def _row(name: str, status: Column, metric: Column) -> list[Column]:
-    severity = F.when(status == "PASS", SEVERITY["PASS"]).when(status == "WARN", SEVERITY["WARN"]).otherwise(SEVERITY["FAIL"])
-    return [
-        F.lit(CHECK_NAMES.index(name)).alias("_order"),
-        F.lit(name).alias("check_name"),
-        status.alias("status"),
-        severity.alias("severity"),
-        metric.cast("double").alias("metric_value"),
-    ]
-
-
-def _zero_rule(n: Column) -> Column:
-    return F.when(n == 0, "PASS").otherwise("FAIL")
-
-
 def run_quality_checks(
     fact_match: DataFrame,
     stats: DataFrame,
@@ -57,55 +42,84 @@ def run_quality_checks(
     mode: str = "api",
 ) -> DataFrame:
     """The ten checks. ``fact_match`` and ``stats`` need ``match_id`` (stats also
-    ``minutes`` and ``pass_accuracy``); ``feed`` is the raw landed match feed."""
+    ``minutes`` and ``pass_accuracy``); ``feed`` is the raw landed match feed.
+
+    Each input is aggregated once: the fact ids give the duplicate count and the row count in
+    one pass, the stat lines give the orphan, range, sanity and volume figures in one pass
+    (a left join to the distinct fact ids), and the ten result rows are unpivoted from the
+    one-row aggregates.
+    """
+    spark = fact_match.sparkSession
     mock = mode == "mock"
     nonempty_fail = "WARN" if mock else "FAIL"
-    dup = fact_match.groupBy("match_id").agg(F.count("*").alias("_n")).agg(F.count_if(F.col("_n") > 1).alias("n"))
-    orphans = stats.select("match_id").join(fact_match.select("match_id").distinct(), "match_id", "left_anti").agg(
-        F.count("*").alias("n")
-    )
-    stat_checks = stats.agg(
+    fact_ids = fact_match.groupBy("match_id").agg(F.count("*").alias("_n"))
+    fact_part = fact_ids.agg(F.count_if(F.col("_n") > 1).alias("dup"), F.coalesce(F.sum("_n"), F.lit(0)).alias("matches"))
+    known = fact_ids.select("match_id", F.lit(True).alias("_known"))
+    stats_part = stats.select("match_id", "minutes", "pass_accuracy").join(known, "match_id", "left").agg(
+        F.count_if(F.col("_known").isNull()).alias("orphans"),
         F.count_if((F.col("pass_accuracy") < 0) | (F.col("pass_accuracy") > 1)).alias("acc"),
         F.count_if((F.col("minutes") < 0) | (F.col("minutes") > MAX_MINUTES)).alias("mins"),
-        F.count("*").alias("rows"),
+        F.count("*").alias("stat_rows"),
     )
-    teams = dim_team.agg(F.count("*").alias("n"))
-    matches = fact_match.agg(F.count("*").alias("n"))
-    snaps = standings.agg(F.count("*").alias("n"))
-    day = F.to_date(F.lit(today))
-    threshold = F.date_sub(day, FRESHNESS_DAYS)
-    season_start = F.make_date(F.when(F.month(day) >= 7, F.year(day)).otherwise(F.year(day) - 1), F.lit(7), F.lit(1))
-    fresh = dim_date.agg(F.max("date_id").alias("d"))
-    ordinal = F.datediff(F.col("d"), F.lit("0001-01-01").cast("date")) + 1
-    fresh_status = (
-        F.when(F.col("d").isNull(), F.lit(nonempty_fail))
-        .when(F.col("d") >= threshold, "PASS")
-        .when(F.lit(mock) | (F.col("d") < season_start), "WARN")
-        .otherwise("FAIL")
+    bad_score = (
+        "score.full_time.home IS NULL OR score.full_time.away IS NULL "
+        "OR score.full_time.home < 0 OR score.full_time.away < 0"
     )
-    bad_score = F.col("score.full_time.home").isNull() | F.col("score.full_time.away").isNull() | (
-        F.col("score.full_time.home") < 0
-    ) | (F.col("score.full_time.away") < 0)
-    finished = feed.agg(
-        F.count_if((F.col("status") == "FINISHED") & bad_score).alias("bad"), F.count_if(F.col("status") == "FINISHED").alias("fin")
+    feed_part = feed.agg(
+        F.expr(f"count_if(status = 'FINISHED' AND ({bad_score}))").alias("bad"),
+        F.count_if(F.col("status") == "FINISHED").alias("fin"),
     )
-    finished_status = F.when(F.col("fin") == 0, F.lit("WARN" if mock else "PASS")).otherwise(_zero_rule(F.col("bad")))
     parts = [
-        dup.select(*_row("no_duplicate_match_id", _zero_rule(F.col("n")), F.col("n"))),
-        orphans.select(*_row("orphan_player_stats", _zero_rule(F.col("n")), F.col("n"))),
-        stat_checks.select(*_row("pass_accuracy_range", _zero_rule(F.col("acc")), F.col("acc"))),
-        stat_checks.select(*_row("minutes_sanity", _zero_rule(F.col("mins")), F.col("mins"))),
-        teams.select(*_row("dim_team_nonempty", F.when(F.col("n") > 0, "PASS").otherwise(nonempty_fail), F.col("n"))),
-        matches.select(*_row("fact_match_nonempty", F.when(F.col("n") > 0, "PASS").otherwise(nonempty_fail), F.col("n"))),
-        stat_checks.select(*_row("player_stats_volume", F.when(F.col("rows") > 0, "PASS").otherwise("FAIL"), F.col("rows"))),
-        snaps.select(*_row("standings_volume", F.when(F.col("n") > 0, "PASS").otherwise("WARN"), F.col("n"))),
-        fresh.select(*_row("freshness", fresh_status, ordinal)),
-        finished.select(*_row("finished_scores", finished_status, F.col("bad"))),
+        fact_part.selectExpr("stack(2, 'dup', CAST(dup AS DOUBLE), 'matches', CAST(matches AS DOUBLE)) AS (k, v)"),
+        stats_part.selectExpr(
+            "stack(4, 'orphans', CAST(orphans AS DOUBLE), 'acc', CAST(acc AS DOUBLE), 'mins', CAST(mins AS DOUBLE), "
+            "'stat_rows', CAST(stat_rows AS DOUBLE)) AS (k, v)"
+        ),
+        dim_team.agg(F.count("*").cast("double").alias("v")).selectExpr("'teams' AS k", "v"),
+        standings.agg(F.count("*").cast("double").alias("v")).selectExpr("'snaps' AS k", "v"),
+        dim_date.agg(F.max("date_id").alias("d")).selectExpr("'d' AS k", "CAST(unix_date(d) AS DOUBLE) AS v"),
+        feed_part.selectExpr("stack(2, 'bad', CAST(bad AS DOUBLE), 'fin', CAST(fin AS DOUBLE)) AS (k, v)"),
     ]
-    out = parts[0]
+    metrics = parts[0]
     for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.select("check_name", "status", "severity", "metric_value", "_order")
+        metrics = metrics.unionByName(p)
+    names = ["dup", "matches", "orphans", "acc", "mins", "stat_rows", "teams", "snaps", "d", "bad", "fin"]
+    figures = metrics.groupBy().agg(*[F.max(F.when(F.col("k") == n, F.col("v"))).alias(n) for n in names])
+    figures = figures.withColumn("d", F.expr("date_from_unix_date(CAST(d AS INT))"))
+    query = f"""
+    SELECT inline(array(
+        named_struct('_order', 0, 'check_name', 'no_duplicate_match_id',
+                     'status', IF(dup = 0, 'PASS', 'FAIL'), 'metric_value', CAST(dup AS DOUBLE)),
+        named_struct('_order', 1, 'check_name', 'orphan_player_stats',
+                     'status', IF(orphans = 0, 'PASS', 'FAIL'), 'metric_value', CAST(orphans AS DOUBLE)),
+        named_struct('_order', 2, 'check_name', 'pass_accuracy_range',
+                     'status', IF(acc = 0, 'PASS', 'FAIL'), 'metric_value', CAST(acc AS DOUBLE)),
+        named_struct('_order', 3, 'check_name', 'minutes_sanity',
+                     'status', IF(mins = 0, 'PASS', 'FAIL'), 'metric_value', CAST(mins AS DOUBLE)),
+        named_struct('_order', 4, 'check_name', 'dim_team_nonempty',
+                     'status', IF(teams > 0, 'PASS', '{nonempty_fail}'), 'metric_value', CAST(teams AS DOUBLE)),
+        named_struct('_order', 5, 'check_name', 'fact_match_nonempty',
+                     'status', IF(matches > 0, 'PASS', '{nonempty_fail}'), 'metric_value', CAST(matches AS DOUBLE)),
+        named_struct('_order', 6, 'check_name', 'player_stats_volume',
+                     'status', IF(stat_rows > 0, 'PASS', 'FAIL'), 'metric_value', CAST(stat_rows AS DOUBLE)),
+        named_struct('_order', 7, 'check_name', 'standings_volume',
+                     'status', IF(snaps > 0, 'PASS', 'WARN'), 'metric_value', CAST(snaps AS DOUBLE)),
+        named_struct('_order', 8, 'check_name', 'freshness',
+                     'status', CASE WHEN d IS NULL THEN '{nonempty_fail}'
+                                    WHEN d >= date_sub(DATE'{today}', {FRESHNESS_DAYS}) THEN 'PASS'
+                                    WHEN {str(mock).lower()} OR d < make_date(
+                                        IF(month(DATE'{today}') >= 7, year(DATE'{today}'), year(DATE'{today}') - 1), 7, 1)
+                                    THEN 'WARN' ELSE 'FAIL' END,
+                     'metric_value', CAST(datediff(d, DATE'0001-01-01') + 1 AS DOUBLE)),
+        named_struct('_order', 9, 'check_name', 'finished_scores',
+                     'status', CASE WHEN fin = 0 THEN '{"WARN" if mock else "PASS"}' WHEN bad = 0 THEN 'PASS' ELSE 'FAIL' END,
+                     'metric_value', CAST(bad AS DOUBLE))
+    ))
+    FROM {{figures}}
+    """
+    rows = spark.sql(query, figures=figures)
+    severity = "CASE status WHEN 'PASS' THEN 'INFO' WHEN 'WARN' THEN 'WARN' ELSE 'ERROR' END"
+    return rows.selectExpr("check_name", "status", f"{severity} AS severity", "metric_value", "_order")
 
 
 def check_rows(results: DataFrame) -> DataFrame:
