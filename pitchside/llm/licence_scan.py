@@ -141,7 +141,7 @@ class Scanner:
         return (
             total, len(base), min(starts, default=None), max(starts, default=None),
             ",".join(sorted(base_labels)), ",".join(sorted(labels)), score, spans,
-        )
+        )
 
     def _chains(self, matches: list) -> list[dict]:
         """Matches of one text in its own order, with small gaps, joined into spans that cover enough of it."""

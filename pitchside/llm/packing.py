@@ -163,3 +163,8 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
 def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
     """All documents packed into sequences of at most 2048 tokens."""
     return pack_documents(table(spark, root, "documents"), tokenizer_file("word_bpe_49k.json"))
+
+
+def pack_corpus(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
+    """The pieces of ``docs`` packed into sequences of at most 2048 tokens."""
+    return pack_documents(docs, tokenizer_file("word_bpe_49k.json"))
