@@ -17,6 +17,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -212,31 +213,35 @@ class Shard:
         return (np.repeat(np.arange(len(found)), [len(f[0]) for f in found]), *map(np.concatenate, zip(*found, strict=True)))
 
 
-def without_repeats(docs: DataFrame, length: int = 50, core: int = 20, shard_bytes: int = 1 << 22) -> DataFrame:
+def without_repeats(docs: DataFrame, length: int = 50, core: int = 20, part_bytes: int = 1 << 22) -> DataFrame:
     """Remove every byte that is covered by a ``length``-byte string which an earlier document has too.
 
     Earlier means a smaller doc_id.  Rows without an id come last; rows with equal ids remove nothing
     from each other.  Null texts count as empty.  Returns ``doc_id``, ``kept`` (the remaining bytes),
     ``n_bytes``, ``n_removed`` and ``spans``, the removed runs as start and end.
+
+    Documents are dealt into shards, and anchors into buckets, of about ``part_bytes`` of text each.
     """
-    spark = docs.sparkSession
     total = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    shards = max(1, total // shard_bytes)
-    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    parts = max(1, total // part_bytes)
     rows = docs.select(
         F.coalesce(F.col("doc_id").cast("long"), F.lit(_LAST)).alias("doc_id"),
         "text",
-        F.pmod(F.xxhash64("doc_id"), F.lit(shards)).alias("shard"),
+        F.pmod(F.xxhash64("doc_id"), F.lit(parts)).alias("shard"),
     )
     hashes_out = _schema(bucket=pa.int64(), shard=pa.int64(), codes=pa.binary())
     texts_out = _schema(bucket=pa.int64(), shard=pa.int64(), codes=pa.binary(), docs=pa.binary(), sizes=pa.binary(), data=pa.binary())
     firsts_out = _schema(shard=pa.int64(), heads=pa.binary(), tails=pa.binary(), counts=pa.binary(), docs=pa.binary())
 
-    def by_bucket(codes: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
-        bucket = (codes % np.uint64(buckets)).astype(np.int64)
+    short_mask = np.uint32((1 << 31) - 1)
+
+    def places(codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Bucket of each anchor, and 31 more bits of its hash: enough to tell which may be shared."""
+        return (codes % np.uint64(parts)).astype(np.int64), (codes // np.uint64(parts)).astype(np.uint32) >> np.uint32(1)
+
+    def by_bucket(bucket: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
         order = np.argsort(bucket, kind="stable")
-        cuts = np.flatnonzero(np.diff(bucket[order])) + 1
-        for part in np.split(order, cuts):
+        for part in np.split(order, np.flatnonzero(np.diff(bucket[order])) + 1):
             if len(part):
                 yield int(bucket[part[0]]), part
 
@@ -246,47 +251,51 @@ def without_repeats(docs: DataFrame, length: int = 50, core: int = 20, shard_byt
         codes, first, inverse = np.unique(codes, return_index=True, return_inverse=True)
         other = np.zeros(len(codes), bool)
         other[inverse[shard.ids[text] != shard.ids[text[first]][inverse]]] = True
-        # the last bit tells that two documents of this shard have the anchor
-        marked = codes & ~np.uint64(1) | other.astype(np.uint64)
+        bucket, short = places(codes)
+        # the first bit tells that two documents of this shard have the anchor
+        marked = short | other.astype(np.uint32) << np.uint32(31)
         number = group["shard"][0].as_py()
-        return _binary([(b, number, marked[part].tobytes()) for b, part in by_bucket(codes >> np.uint64(1))], hashes_out)
+        return _binary([(b, number, marked[part].tobytes()) for b, part in by_bucket(bucket)], hashes_out)
 
     def find_shared(group: pa.Table) -> pa.Table:
-        parts = [np.frombuffer(c, np.uint64) for c in group["codes"].to_pylist()]
-        codes = np.concatenate(parts)
-        plain, inverse, count = np.unique(codes >> np.uint64(1), return_inverse=True, return_counts=True)
+        sent = [np.frombuffer(c, np.uint32) for c in group["codes"].to_pylist()]
+        codes = np.concatenate(sent)
+        _, inverse, count = np.unique(codes & short_mask, return_inverse=True, return_counts=True)
         shared = count > 1
-        shared[inverse[codes & np.uint64(1) > 0]] = True
-        cuts = np.cumsum([len(p) for p in parts])[:-1]
-        answers = [part[keep] >> np.uint64(1) for part, keep in zip(parts, np.split(shared[inverse], cuts), strict=True)]
-        return _binary([(0, s, a.tobytes()) for s, a in zip(group["shard"].to_pylist(), answers, strict=True)], hashes_out)
+        shared[inverse[codes > short_mask]] = True
+        answers = np.split(shared[inverse], np.cumsum([len(c) for c in sent])[:-1])
+        bucket = group["bucket"][0].as_py()
+        rows = zip(group["shard"].to_pylist(), sent, answers, strict=True)
+        return _binary([(bucket, shard, (c[keep] & short_mask).tobytes()) for shard, c, keep in rows], hashes_out)
 
     def send_texts(group: pa.Table, answers: pa.Table) -> pa.Table:
         if not group.num_rows:
             return _binary([], texts_out)
         shard = Shard(group, length, core)
         text, first, windows, codes = shard.runs()
-        codes = codes >> np.uint64(1)
-        shared = np.frombuffer(b"".join(answers["codes"].to_pylist()), np.uint64)
-        known = np.flatnonzero(np.isin(codes, shared))
+        bucket, short = places(codes)
+        pairs = zip(answers["bucket"].to_pylist(), answers["codes"].to_pylist(), strict=True)
+        shared = [np.frombuffer(c, np.uint32).astype(np.int64) | b << 32 for b, c in pairs]
+        shared = np.concatenate(shared or [np.zeros(0, np.int64)])
+        known = np.flatnonzero(np.isin(short.astype(np.int64) | bucket << 32, shared))
         distinct: dict[tuple[int, bytes], int] = {}
         often: set[tuple[int, bytes]] = set()
-        places = zip(codes[known].tolist(), text[known].tolist(), first[known].tolist(), windows[known].tolist(), strict=True)
-        for code, t, start, count in places:
+        found = zip(codes[known].tolist(), text[known].tolist(), first[known].tolist(), windows[known].tolist(), strict=True)
+        for code, t, start, count in found:
             key = (code, shard.texts[t][start : start + count + length - 1].tobytes())
             doc = int(shard.ids[t])
             if distinct.setdefault(key, doc) != doc:
                 often.add(key)
                 distinct[key] = min(distinct[key], doc)
         keys, owners = list(distinct), np.array(list(distinct.values()), np.int64)
-        codes = np.array([k[0] for k in keys], np.uint64)
+        bucket, codes = places(np.array([k[0] for k in keys], np.uint64))
         # the first bit tells that several documents of this shard have the text
         sizes = np.array([len(k[1]) | (k in often) << 15 for k in keys], np.uint16)
-        number = group["shard"][0].as_py()
+        number, squeeze = group["shard"][0].as_py(), zstandard.ZstdCompressor(level=1)
         return _binary(
             [
-                (b, number, codes[p].tobytes(), owners[p].tobytes(), sizes[p].tobytes(), b"".join([keys[i][1] for i in p.tolist()]))
-                for b, p in by_bucket(codes)
+                (b, number, codes[p].tobytes(), owners[p].tobytes(), sizes[p].tobytes(), squeeze.compress(b"".join([keys[i][1] for i in p.tolist()])))
+                for b, p in by_bucket(bucket)
             ],
             texts_out,
         )
@@ -295,7 +304,8 @@ def without_repeats(docs: DataFrame, length: int = 50, core: int = 20, shard_byt
         def column(name: str, kind: type) -> np.ndarray:
             return np.frombuffer(b"".join(group[name].to_pylist()), kind)
 
-        codes, owners, data = column("codes", np.uint64), column("docs", np.int64), column("data", np.uint8)
+        codes, owners = column("codes", np.uint32), column("docs", np.int64)
+        data = np.frombuffer(b"".join(map(zstandard.ZstdDecompressor().decompress, group["data"].to_pylist())), np.uint8)
         sizes, often = column("sizes", np.uint16).astype(np.int64) & 32767, column("sizes", np.uint16) > 32767
         firsts, windows = first_documents(codes, owners, sizes, data, length)
         text = np.repeat(np.arange(len(codes)), windows)
@@ -306,7 +316,7 @@ def without_repeats(docs: DataFrame, length: int = 50, core: int = 20, shard_byt
         news = often[text[fresh]] | (firsts[fresh] != owners[text[fresh]])
         fresh, last = fresh[news], last[news]
         hashes = window_hashes(data, length)
-        home = np.repeat(group["shard"].to_numpy(), [len(c) // 8 for c in group["codes"].to_pylist()])[text[fresh]]
+        home = np.repeat(group["shard"].to_numpy(), [len(c) // 4 for c in group["codes"].to_pylist()])[text[fresh]]
         columns = (hashes[starts[fresh]], hashes[starts[last]], (last - fresh + 1).astype(np.uint16), firsts[fresh])
         cuts = np.flatnonzero(np.diff(home)) + 1
         parts = zip(np.split(home, cuts), *(np.split(c, cuts) for c in columns), strict=True)
