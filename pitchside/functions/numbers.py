@@ -60,8 +60,8 @@ def is_integer_text(x: str) -> str:
 
 
 def per90(total: str, minutes: str) -> str:
-    """90 x total / minutes, 0 when there are no minutes."""
-    return f"(CASE WHEN {minutes} > 0 THEN {total} * 90.0 / {minutes} ELSE 0.0 END)"
+    """90 x total / minutes as a double, 0 when there are no minutes; both may be expressions."""
+    return f"(CASE WHEN ({minutes}) > 0 THEN ({total}) * 90D / ({minutes}) ELSE 0D END)"
 
 
 def round_half_up(x: str, digits: int) -> str:

@@ -17,13 +17,13 @@ import unicodedata
 def _accent_fold_table() -> tuple[str, str]:
     """Map every precomposed Latin letter to its base letter.
 
-    Rule: take the compatibility decomposition (NFKD) of each code point in the Latin-1
-    Supplement and Latin Extended-A/B blocks and drop the combining marks; keep the pair
-    when one base character remains.  Letters without a decomposition (such as "ø") are
+    Rule: take the compatibility decomposition (NFKD) of each code point in the Latin blocks
+    (Latin-1 Supplement, Latin Extended-A to -D and Latin Extended Additional) and drop the
+    combining marks; keep the pair when one base character remains.  Letters without a decomposition (such as "ø") are
     left unchanged, exactly as decomposition-based accent removal does.
     """
     src, dst = [], []
-    for code in range(0x00C0, 0x0250):
+    for code in (*range(0x00C0, 0x0250), *range(0x1E00, 0x1F00), *range(0x2C60, 0x2C80), *range(0xA720, 0xA800)):
         ch = chr(code)
         base = "".join(c for c in unicodedata.normalize("NFKD", ch) if not unicodedata.combining(c))
         if len(base) == 1 and base != ch:

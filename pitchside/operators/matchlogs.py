@@ -264,56 +264,3 @@ def log_matches_as_fact(voted: DataFrame, competitions: DataFrame) -> DataFrame:
         "home_score",
         "away_score",
     ).select(*MATCH_COLUMNS)
-
-
-# Expected goals credited per shot by the shot-based stand-in.
-XG_PER_SHOT = 0.11
-
-XG_PROXY_SQL = """
-WITH shots AS (
-    SELECT match_id, team_id, sum(shots) AS shots FROM {lines} GROUP BY match_id, team_id
-), played AS (
-    SELECT match_id, competition, season_start, date_id AS match_date, kickoff_utc, home_team, away_team,
-           {home_id} AS home_team_id, {away_id} AS away_team_id, home_score, away_score
-    FROM {voted}
-    WHERE status = 'FINISHED' AND home_score IS NOT NULL AND away_score IS NOT NULL
-), sides AS (
-    SELECT match_id, competition, season_start, match_date,
-           inline(array(
-               named_struct('venue', 'HOME', 'team_id', home_team_id, 'team', home_team, 'opponent_id', away_team_id,
-                            'goals_for', home_score, 'goals_against', away_score),
-               named_struct('venue', 'AWAY', 'team_id', away_team_id, 'team', away_team, 'opponent_id', home_team_id,
-                            'goals_for', away_score, 'goals_against', home_score)))
-    FROM played
-), measured AS (
-    SELECT s.*, coalesce(f.shots, 0) AS shots_for, coalesce(a.shots, 0) AS shots_against
-    FROM sides s
-    LEFT JOIN shots f ON f.match_id = s.match_id AND f.team_id = s.team_id
-    LEFT JOIN shots a ON a.match_id = s.match_id AND a.team_id = s.opponent_id
-), scoped AS (
-    SELECT *, sum(shots_for + shots_against) OVER (PARTITION BY team_id, competition, season_start) AS _scope_shots
-    FROM measured
-)
-SELECT match_id, team_id, team AS team_key, venue, competition, season_start, match_date, opponent_id,
-       goals_for, goals_against, CAST(shots_for AS BIGINT) AS shots_for, CAST(shots_against AS BIGINT) AS shots_against,
-       CASE WHEN _scope_shots > 0 THEN shots_for * {per_shot} ELSE CAST(goals_for AS DOUBLE) END AS xg_for,
-       CASE WHEN _scope_shots > 0 THEN shots_against * {per_shot} ELSE CAST(goals_against AS DOUBLE) END AS xg_against,
-       CASE WHEN _scope_shots > 0 THEN 'shots' ELSE 'goals' END AS source
-FROM scoped
-"""
-
-
-def xg_proxy(voted: DataFrame, lines: DataFrame) -> DataFrame:
-    """Shot-based expected-goals stand-in per played match and side.
-
-    Each side's expected goals are its players' shots times 0.11 (against: the opponent's);
-    when a team has no recorded shot in a whole competition season, its goals stand in.
-    """
-    spark = voted.sparkSession
-    return spark.sql(
-        XG_PROXY_SQL.replace("{home_id}", prefixed_id("team::", "home_team"))
-        .replace("{away_id}", prefixed_id("team::", "away_team"))
-        .replace("{per_shot}", repr(XG_PER_SHOT)),
-        voted=voted,
-        lines=lines,
-    )

@@ -1,66 +1,47 @@
-"""Table zones (continental places, danger, relegation) and squad coverage status.
-
-Zone rules are data: a small rule table (competition name, zone, position) supplied by the
-caller and joined to the table rows.  Competitions without rules use a generic rule by
-team count: places 1-4 UCL, 5 UEL, 6 UECL, the place above the last three DANGER and the
-last three RELEGATION (the last two only with at least four teams).
-"""
+"""Table zones (continental places, danger, relegation) and squad coverage status."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-
-RULE_SCHEMA = T.StructType(
-    [
-        T.StructField("competition_name", T.StringType()),
-        T.StructField("zone", T.StringType()),
-        T.StructField("position", T.IntegerType()),
-    ]
-)
 
 # Squad size at which a club's squad data counts as complete.
 COMPLETE_SQUAD = 18
 
 
 def generic_zone(position: Column, team_count: Column) -> Column:
-    """Zone of a position by the generic rule (null when the position has no zone)."""
-    big = team_count >= 4
+    """Zone by place alone: four, one and one continental places, three relegated teams, danger above them."""
+    from_below = team_count - position
+    small = team_count < 4
     return (
         F.when(position <= 4, "UCL")
         .when(position == 5, "UEL")
         .when(position == 6, "UECL")
-        .when(big & (position >= F.greatest(team_count - 2, F.lit(1))), "RELEGATION")
-        .when(big & (position == team_count - 3), "DANGER")
+        .when(small, None)
+        .when(from_below < 3, "RELEGATION")
+        .when(from_below == 3, "DANGER")
     )
 
 
-def league_zones(current: DataFrame, competitions: DataFrame, rules: DataFrame | None = None) -> DataFrame:
-    """Zone of every row of the current tables; rule table first, generic rule otherwise."""
-    names = F.broadcast(
-        competitions.select(F.col("competition_id").cast("int").alias("competition_id"), F.col("name").alias("competition_name"))
-    )
-    t = current.join(names, "competition_id", "left").withColumn(
-        "team_count", F.count("*").over(Window.partitionBy("competition_id"))
-    )
-    if rules is not None:
-        ruled = rules.select("competition_name").distinct().withColumn("_has_rules", F.lit(True))
-        t = t.join(F.broadcast(ruled), "competition_name", "left").join(
-            F.broadcast(rules), ["competition_name", "position"], "left"
-        )
-        zone = F.when(F.col("_has_rules"), F.col("zone")).otherwise(generic_zone(F.col("position"), F.col("team_count")))
-    else:
-        zone = generic_zone(F.col("position"), F.col("team_count"))
-    return t.select(
-        "competition_id",
-        "competition_name",
-        "team_id",
-        "team_name",
-        "position",
-        F.col("team_count").cast("int").alias("team_count"),
-        zone.alias("zone"),
+def league_zones(current: DataFrame, competitions: DataFrame, rules: DataFrame) -> DataFrame:
+    """Zones of every row of the current tables.
+
+    ``rules`` (competition_id, position, zone) says which; a position can have several zones.
+    Competitions without any rule use the generic zone of the position.
+    """
+    ids = F.col("competition_id").cast("int").alias("competition_id")
+    ruled = rules.groupBy(ids, "position").agg(F.array_sort(F.collect_set("zone")).alias("ruled"))
+    sizes = current.groupBy("competition_id").agg(F.count("*").cast("int").alias("team_count"))
+    rows = (
+        current.join(sizes, "competition_id")
+        .join(competitions.select(ids, F.col("name").alias("competition_name")), "competition_id", "left")
+        .join(rules.select(ids, F.lit(True).alias("has_rules")).distinct(), "competition_id", "left")
+        .join(ruled, ["competition_id", "position"], "left")
     )
+    generic = F.array_compact(F.array(generic_zone(F.col("position"), F.col("team_count"))))
+    zones = F.when(F.col("has_rules"), F.coalesce("ruled", F.array().cast("array<string>"))).otherwise(generic)
+    columns = ["competition_id", "competition_name", "team_id", "team_name", "position", "team_count"]
+    return rows.select(*columns, zones.alias("zones"))
 
 
 def squad_status(players: Column) -> Column:
@@ -79,16 +60,13 @@ def club_squad_summary(dim_team: DataFrame, squads: DataFrame, sides: DataFrame)
 
 
 def squad_coverage(dim_team: DataFrame, squads: DataFrame, sides: DataFrame) -> DataFrame:
-    """Clubs per squad data quality status (plus TOTAL)."""
-    summary = club_squad_summary(dim_team, squads, sides)
-    by_status = summary.groupBy("data_quality_status").agg(F.count("*").alias("clubs"))
-    total = summary.agg(F.lit("TOTAL").alias("data_quality_status"), F.count("*").alias("clubs"))
-    return by_status.unionByName(total)
-
+    """Clubs per squad data quality status, and each incomplete club that has matches.
 
-def incomplete_clubs_with_matches(dim_team: DataFrame, squads: DataFrame, sides: DataFrame) -> DataFrame:
-    """Clubs whose squad data is missing although they have matches."""
+    Rows with a ``team_id`` name a club and its matches; the others count the clubs of a status.
+    """
     summary = club_squad_summary(dim_team, squads, sides)
-    return summary.where((F.col("data_quality_status") == "INCOMPLET") & (F.col("matches_in_scope") > 0)).select(
-        "team_id", "team_name"
+    counts = summary.groupBy("data_quality_status").agg(F.count("*").alias("clubs"))
+    missing = summary.where((F.col("data_quality_status") == "INCOMPLET") & (F.col("matches_in_scope") > 0))
+    return counts.unionByName(
+        missing.select("data_quality_status", "team_id", "team_name", "matches_in_scope"), allowMissingColumns=True
     )

@@ -74,8 +74,9 @@ def replace_standings_scopes(spark: SparkSession, root: str, cut: str = DEFAULT_
     path = f"{warehouse or new_work_dir(spark, 'warehouse')}/fact_standings_snapshot"
     replace_scopes(ST.standings_snapshots(FD.land_match_feed(before), comps), path, SCOPE)
     current = FD.land_match_feed(feed)
-    fresh = ST.standings_snapshots(current, comps).join(touched_scopes(current, after), SCOPE, "left_semi")
-    replace_scopes(fresh, path, SCOPE)
+    stored = FD.land_match_feed(before)
+    touched = touched_scopes(current, after).union(touched_scopes(stored, after)).distinct()
+    replace_scopes(ST.standings_snapshots(current, comps).join(touched, SCOPE, "left_semi"), path, SCOPE, touched)
     return read_scoped(spark, path, ST.SNAPSHOT_COLUMNS, SCOPE_TYPES)
 
 
@@ -251,13 +252,13 @@ def batch_refresh(
 
 
 def league_zones(spark: SparkSession, root: str) -> DataFrame:
-    """Zones of every current table position from the default generic rules."""
+    """Zones of every current table position, by the leagues' rules where they have any."""
     current = ST.current_standings(ST.standings_snapshots(FD.land_match_feed(table(spark, root, "match_feed")), table(spark, root, "competitions")))
-    return ZN.league_zones(current, table(spark, root, "competitions"))
+    return ZN.league_zones(current, table(spark, root, "competitions"), table(spark, root, "zone_rules"))
 
 
 def squad_coverage(spark: SparkSession, root: str) -> DataFrame:
-    """Clubs counted by squad data quality status."""
+    """Clubs counted by squad data quality status, and the incomplete ones that have matches."""
     feed = table(spark, root, "match_feed")
     return ZN.squad_coverage(
         FD.build_dim_team(table(spark, root, "teams"), feed),

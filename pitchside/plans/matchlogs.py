@@ -4,8 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pitchside.operators import expected_shots, players
 from pitchside.operators import matchlogs as ML
+from pitchside.operators.feed import build_dim_player, current_match_versions, project_matches
+from pitchside.operators.provider import land_provider_stats
+from pitchside.operators.standard import ranked_rows
 from pitchside.plans.common import current_matches, table
+from pitchside.sources.files import files_without_header, matchlog_rows
 
 
 def logs(spark: SparkSession, root: str) -> DataFrame:
@@ -58,6 +63,31 @@ def scopes_to_compute(spark: SparkSession, root: str) -> DataFrame:
 
 
 def xg_proxy(spark: SparkSession, root: str) -> DataFrame:
-    """Shot-based expected goals per played match and side, goals when no shots are known."""
-    rows = logs(spark, root)
-    return ML.xg_proxy(ML.vote_matches(ML.side_candidates(rows)), ML.player_lines(rows))
+    """Shot-based expected goals per finished match and side, goals when no shots are known."""
+    versions = current_match_versions(table(spark, root, "match_feed"))
+    return expected_shots.xg_proxy(versions, land_provider_stats(table(spark, root, "provider_stats"), versions))
+
+
+def source_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    """Matches of the match logs compared with those of the API feed."""
+    versions = current_match_versions(table(spark, root, "match_feed"))
+    return players.source_reconciliation(land_match_logs(spark, root), versions, project_matches(versions))
+
+
+def player_list(spark: SparkSession, root: str) -> DataFrame:
+    """Players of every club and season, from the best source that knows the club."""
+    feed = table(spark, root, "match_feed")
+    versions = current_match_versions(feed)
+    lines = land_provider_stats(table(spark, root, "provider_stats"), versions)
+    standard = ranked_rows(table(spark, root, "season_standard"))
+    return players.player_list(feed, project_matches(versions), standard, lines, build_dim_player(table(spark, root, "squad_players")))
+
+
+def matchlog_files_reader(spark: SparkSession, root: str) -> DataFrame:
+    """Rows of the raw match-log files in the ``match_logs`` layout."""
+    return matchlog_rows(table(spark, root, "matchlog_files"))
+
+
+def matchlog_files_without_header(spark: SparkSession, root: str) -> DataFrame:
+    """Raw match-log files that have no header, and so give no rows."""
+    return files_without_header(table(spark, root, "matchlog_files"))

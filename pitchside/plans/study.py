@@ -88,8 +88,8 @@ def historical_player_catalog(spark: SparkSession, root: str) -> DataFrame:
 
 
 def continental_standard_import(spark: SparkSession, root: str) -> DataFrame:
-    """Typed import of standard files with a three-part player key."""
-    return SD.continental_standard_import(table(spark, root, "season_standard"))
+    """Player seasons of the continental cups with a three-part player key."""
+    return SD.continental_standard_import(table(spark, root, "continental_standard"))
 
 
 def tracked_season_base(spark: SparkSession, root: str) -> DataFrame:

@@ -98,10 +98,17 @@ def insert_new(table: VersionedTable, source: DataFrame, keys: list[str], versio
     return table.commit(insert_new_rows(table.read(), source, keys), version, note="insert")
 
 
-def replace_scopes(df: DataFrame, path: str, scope_cols: list[str]) -> None:
-    """Overwrite only the scope partitions present in ``df`` (other scopes untouched)."""
+def replace_scopes(df: DataFrame, path: str, scope_cols: list[str], touched: DataFrame | None = None) -> None:
+    """Overwrite only the scope partitions present in ``df`` or ``touched`` (other scopes untouched).
+
+    A touched scope without rows gets one row of nulls, which takes the place of its old rows and
+    which ``read_scoped`` leaves out.
+    """
+    if touched is not None:
+        emptied = touched.select(*scope_cols).distinct().join(df.select(*scope_cols).distinct(), scope_cols, "left_anti")
+        df = df.unionByName(emptied, allowMissingColumns=True)
     (
-        df.repartition(*scope_cols)
+        df.hint("rebalance", *scope_cols)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*scope_cols)
@@ -118,6 +125,7 @@ def read_scoped(
     empty DataFrame instead of failing schema inference.
     """
     df = spark.read.schema(schema).parquet(path) if schema is not None else spark.read.parquet(path)
+    df = df.na.drop("all", subset=[c for c in columns if c not in types])
     return df.select(*[F.col(c).cast(types[c]).alias(c) if c in types else F.col(c) for c in columns])
 
 

@@ -8,6 +8,7 @@ with an explicit schema (``multiLine`` JSON, many files at once); operators in
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 _TEAM = T.StructType(
@@ -106,6 +107,12 @@ COMPETITION_PAYLOAD_SCHEMA = T.StructType(
 )
 
 
+def landed_payloads(landed: DataFrame) -> DataFrame:
+    """Payloads landed as rows (source_file, landed_at, payload), parsed; invalid JSON is left out."""
+    parsed = landed.select("source_file", "landed_at", F.from_json("payload", COMPETITION_PAYLOAD_SCHEMA).alias("p"))
+    return parsed.where("p.competition IS NOT NULL AND p.season IS NOT NULL").select("source_file", "landed_at", "p.*")
+
+
 def read_competition_payloads(spark: SparkSession, path: str) -> DataFrame:
     """One row per landed competition payload file (with its source file)."""
     df = spark.read.schema(COMPETITION_PAYLOAD_SCHEMA).option("multiLine", True).json(path)

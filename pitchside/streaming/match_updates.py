@@ -7,8 +7,9 @@ match, repeats).  A file-source stream reads them; each micro-batch is applied w
 1. the batch's rows are merged with the stored current versions and the newest version per
    match (greatest extracted_at, then feed file) is kept - the merge is order-independent,
    so late or repeated rows can never roll a match back;
-2. the merged state is committed as table version = batch id; a batch replayed after a
-   restart finds its version committed and changes nothing;
+2. the merged state is committed as table version = batch id + 1; a batch replayed after a
+   restart finds its version committed and only writes its standings again, as the stop may have
+   come before them;
 3. standings of the (competition, season) scopes touched by the batch are recomputed from
    the stored matches and written with dynamic partition overwrite, so other scopes are
    untouched and a scope is always replaced whole.
@@ -42,17 +43,18 @@ class MatchUpdateStore:
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
         version = int(batch_id) + 1
-        if self.versions.is_committed(version):
-            return
-        stored = self.versions.read()
+        stored = self.versions.read(version - 1) if self.versions.is_committed(version - 1) else None
         incoming = batch.select(*[f.name for f in MATCH_FEED_SCHEMA.fields])
         merged_input = incoming if stored is None else stored.select(*incoming.columns).unionByName(incoming)
         merged = current_match_versions(merged_input)
         self.versions.commit(merged, version, note=f"batch {batch_id}")
         current = project_matches(self.versions.read(version))
-        touched = project_matches(current_match_versions(incoming)).where(F.col("season_start").isNotNull()).select(*SCOPE).distinct()
+        # a correction can move a match to another season: the scope it leaves changes too
+        held = current if stored is None else current.unionByName(project_matches(stored))
+        touched = held.join(incoming.select("match_id").distinct(), "match_id", "left_semi")
+        touched = touched.where(F.col("season_start").isNotNull()).select(*SCOPE).distinct()
         fresh = standings_snapshots(current, self.competitions).join(touched, SCOPE, "left_semi")
-        replace_scopes(fresh, self.standings_path, SCOPE)
+        replace_scopes(fresh, self.standings_path, SCOPE, touched)
 
     def match_fact(self) -> DataFrame:
         return project_matches(self.versions.read())

@@ -6,6 +6,8 @@ import json
 import os
 import tempfile
 
+import pytest
+
 from pitchside.operators import matchlogs as ML
 from pitchside.operators import payloads as PL
 from pitchside.sources.files import read_matchlog_files, read_round_files, read_standard_files
@@ -47,7 +49,7 @@ def test_matchlog_files_with_moving_headers_and_columns(spark):
     assert (first.home_score, first.away_score, first.matchday, first.status) == (2, 1, 1, "FINISHED")
     lines = {r.player_name: r for r in ML.player_lines(logs).collect()}
     assert set(lines) == {"Ana Costa", "Bruno Lima"}
-    assert lines["Bruno Lima"].pass_accuracy == 0.814
+    assert lines["Bruno Lima"].pass_accuracy == pytest.approx(0.814)
 
 
 def test_standard_and_round_files(spark):
