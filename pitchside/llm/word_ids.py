@@ -14,6 +14,11 @@ from tokenizers import Tokenizer, normalizers, pre_tokenizers
 _UNITS = re.compile(rb"[a-z\x80-\xff]+|[0-9]|[^a-z0-9\x80-\xff]+")
 
 
+def letters(word: str) -> bool:
+    """Whether a word is of letters alone, also in lower case: some capitals turn into a letter and a mark."""
+    return word.isalpha() and (word.isascii() or word.lower().isalpha())
+
+
 def units(word: bytes) -> list[bytes]:
     """A lower-case word cut where the tokenizer cuts it; uncut where only the tokenizer can tell.
 
@@ -22,7 +27,7 @@ def units(word: bytes) -> list[bytes]:
     if word.isalpha() or b"'" in word or b"<|" in word:
         return [word]
     cut = _UNITS.findall(word)
-    return cut if all(unit[0] < 128 or unit.decode().isalpha() for unit in cut) else [word]
+    return cut if all(unit[0] < 128 or letters(unit.decode()) for unit in cut) else [word]
 
 
 class WordIds:
@@ -62,7 +67,7 @@ class WordIds:
         known = self._known
         cut = {word: units(word) for word in words}
         todo = [unit.decode() for unit in set(chain.from_iterable(cut.values())).difference(known)]
-        for unit, ids in self._encoded([u for u in todo if u.isalpha()], [u for u in todo if not u.isalpha()]):
+        for unit, ids in self._encoded([u for u in todo if letters(u)], [u for u in todo if not letters(u)]):
             known[unit.encode()] = ids
         for word, parts in cut.items():
             if len(parts) > 1:
