@@ -105,46 +105,37 @@ def fit_quality(
 ) -> QualityModel | None:
     """Learn from labelled documents (``labels``: doc_id, quality 0 or 1).
 
-    At most ``sample_rows`` labelled rows are used, half of each label where there are enough,
-    chosen by a hash of the id.  ``examples`` excerpts of ``example_chars`` characters per label
-    form the dictionaries; the calibration reads the whole texts of the other rows, and only
+    About ``sample_rows`` labelled rows are used at most, half of each label where there are enough:
+    those whose id has a hash below a threshold.  About ``examples`` excerpts of ``example_chars``
+    characters per label form the dictionaries; the calibration reads the whole texts of the other rows, and only
     their sizes reach the driver.  None if either label has no row.
     """
-    chosen = None
-    for value in (0, 1):
-        of_value = labels.where(F.col("quality") == value).select("doc_id", "quality").dropDuplicates(["doc_id"])
-        of_value = of_value.orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample_rows // 2)
-        chosen = of_value if chosen is None else chosen.unionByName(of_value)
+    count = {r.quality: r["count"] for r in labels.where("quality in (0, 1)").groupBy("quality").count().collect()}
+    if len(count) < 2:
+        return None
+    part = F.when(F.col("quality") == 1, min(1.0, sample_rows / 2 / count[1])).otherwise(min(1.0, sample_rows / 2 / count[0]))
+    drawn = F.pmod(F.xxhash64("doc_id", F.lit("sample")), F.lit(1_000_000)) < part * 1_000_000
+    chosen = labels.where(F.col("quality").isin(0, 1) & drawn).select("doc_id", "quality").dropDuplicates(["doc_id"])
     rows = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("doc_id", "quality", "text")
     place = F.expr(f"1 + pmod(xxhash64(doc_id), greatest(length(text) - {example_chars}, 0) + 1)").cast("int")
-    excerpts: dict[int, bytes] = {}
-    last: dict[int, int] = {}
-    for value in (0, 1):
-        found = (
-            rows.where((F.col("quality") == value) & (F.length("text") > 0))
-            .select(F.xxhash64("doc_id").alias("turn"), F.substr("text", place, F.lit(example_chars)).alias("part"))
-            .orderBy("turn", "part")
-            .limit(examples)
-            .collect()
-        )
-        if not found:
-            return None
-        excerpts[value] = "\n".join(r.part for r in found).encode()
-        last[value] = found[-1].turn
-    good, bad = excerpts[1], excerpts[0]
+    shares = [min(1.0, examples / min(count[value], sample_rows / 2)) for value in (0, 1)]
     # examples themselves compress too well to calibrate with
-    unseen = F.when(F.col("quality") == 1, F.lit(last[1])).otherwise(F.lit(last[0])) < F.xxhash64("doc_id")
-    sizes = compressed_sizes(rows.where(unseen), good, bad).select("quality", "raw", "with_good", "with_bad").toPandas()
+    example = F.pmod(F.xxhash64("doc_id", F.lit("example")), F.lit(1_000_000)) < 1_000_000 * F.when(
+        F.col("quality") == 1, shares[1]
+    ).otherwise(shares[0])
+    parts = rows.where(example).select("quality", F.substr("text", place, F.lit(example_chars)).alias("part")).na.drop().collect()
+    good, bad = ("\n".join(sorted(r.part for r in parts if r.quality == value)).encode() for value in (1, 0))
+    sizes = compressed_sizes(rows.where(~example), good, bad).select("quality", "raw", "with_good", "with_bad").toPandas()
     if sizes.quality.nunique() < 2:  # too few rows to hold any back
         sizes = compressed_sizes(rows, good, bad).select("quality", "raw", "with_good", "with_bad").toPandas()
-    shares = labels.where("quality in (0, 1)").groupBy("quality").count().collect()
+    if sizes.quality.nunique() < 2:
+        return None
     terms = size_terms(*(sizes[c].to_numpy(float) for c in ("raw", "with_good", "with_bad")))
     mean, spread = terms.mean(0), terms.std(0) + 1e-9
     mean[0], spread[0] = 0, 1
     target = sizes.quality.to_numpy(float)
     weights = logistic_fit((terms - mean) / spread, target)
     # the sample has more of the rare label than the corpus: put the odds back
-    count = {r.quality: r["count"] for r in shares}
     weights[0] += np.log(count[1] / count[0]) - np.log(target.sum() / (len(target) - target.sum()))
     return QualityModel(good, bad, mean, spread, weights)
 
