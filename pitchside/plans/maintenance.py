@@ -162,6 +162,14 @@ def batch_refresh(
     base = warehouse or new_work_dir(spark, "warehouse")
     run_id = str(uuid.uuid4())
     started = datetime.now(timezone.utc).replace(tzinfo=None)
+    run_log = f"{base}/pipeline_run_log"
+    schema = (
+        "run_id string, started_at timestamp_ntz, ended_at timestamp_ntz, status string, mode string, "
+        "extracted_count long, loaded_count long, error_message string, metrics_json string, volumes_json string"
+    )
+    # a run that stops on the way leaves this row
+    start_row = [(run_id, started, None, "RUNNING", mode, None, None, None, None, None)]
+    spark.createDataFrame(start_row, schema).write.mode("append").parquet(run_log)
     w = warehouse_inputs(spark, root)
     timings: dict[str, int] = {}
 
@@ -174,7 +182,9 @@ def batch_refresh(
     fact = api
     if log_scope_ids is not None:
         fact = api.unionByName(w["log_matches"].join(log_scope_ids, SCOPE, "left_semi"))
-    stats = _stats_for_checks(w)
+    line_columns = ["match_id", "player_id", "minutes", "goals", "assists", "shots", "pass_accuracy"]
+    stored_logs = w["log_lines"].join(fact.select("match_id"), "match_id", "left_semi")
+    lines = w["provider_lines"].select(*line_columns).unionByName(stored_logs.select(*line_columns))
     tick("extract", t0)
 
     t0 = datetime.now(timezone.utc).replace(tzinfo=None)
@@ -183,6 +193,7 @@ def batch_refresh(
         "dim_player": (w["dim_player"], ["player_id"]),
         "dim_competition": (w["dim_competition"], ["competition_id"]),
         "fact_match": (fact, ["match_id"]),
+        "fact_player_match_stats": (lines, ["match_id", "player_id"]),
     }
     volumes: dict[str, int] = {}
     for name, (df, keys) in tables.items():
@@ -197,9 +208,12 @@ def batch_refresh(
     legacy = stored.where(F.col("season_start").isNull()).select("match_id")
     matches_t.commit(stored.join(legacy, "match_id", "left_anti"), note="delete legacy")
     clean = matches_t.read()
+    stats_t = VersionedTable(spark, f"{base}/fact_player_match_stats")
+    stats_t.commit(stats_t.read().join(legacy, "match_id", "left_anti"), note="delete legacy")
+    stats = stats_t.read()
     standings_path = f"{base}/fact_standings_snapshot"
     replace_scopes(ST.standings_snapshots(clean, w["competitions"]), standings_path, SCOPE)
-    for name in ("dim_team", "dim_player", "dim_competition", "fact_match", "dim_date"):
+    for name in (*tables, "dim_date"):
         volumes[name] = VersionedTable(spark, f"{base}/{name}").read().count()
     volumes["fact_standings_snapshot"] = spark.read.parquet(standings_path).count()
     tick("load", t0)
@@ -238,12 +252,8 @@ def batch_refresh(
         "data-quality checks failed" if failed else None,
         json.dumps({"timings_ms": timings}), json.dumps(volumes),
     )]
-    schema = (
-        "run_id string, started_at timestamp_ntz, ended_at timestamp_ntz, status string, mode string, "
-        "extracted_count long, loaded_count long, error_message string, metrics_json string, volumes_json string"
-    )
-    spark.createDataFrame(run_row, schema).write.mode("append").parquet(f"{base}/pipeline_run_log")
-    runs = spark.read.parquet(f"{base}/pipeline_run_log")
+    spark.createDataFrame(run_row, schema).write.mode("append").parquet(run_log)
+    runs = spark.read.parquet(run_log)
     alerts = RN.evaluate_alerts(RN.latest_run_state(runs), logged_checks)
     out = RN.run_state_columns(RN.latest_run_state(runs)).where(F.col("run_id") == run_id).join(alerts, "run_id", "left")
     if raise_on_fail and failed:

@@ -40,14 +40,16 @@ def ensure_utc(spark: SparkSession) -> None:
 def checkpoint_root(spark: SparkSession) -> str:
     """Shared folder for checkpoints and staged tables.
 
-    The cluster names it in ``spark.checkpoint.dir``; when the session has none (a local
-    run), a folder under the SQL warehouse directory is used and registered as the
-    checkpoint folder.
+    The cluster names it in ``spark.checkpoint.dir``.  A local run without that setting uses a folder
+    under the SQL warehouse directory; on a cluster that folder may not be shared, so there the
+    setting is required.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         warehouse = spark.conf.get("spark.sql.warehouse.dir")
         root = warehouse.rstrip("/") + "/_pitchside_checkpoints"
         spark.sparkContext.setCheckpointDir(root)
