@@ -1,7 +1,7 @@
 """League and team jobs over the landed API match feed.
 
-Each job takes ``(spark, root)`` where ``root`` holds the landed tables, and returns a lazy
-DataFrame; nothing is collected.
+Each job takes ``(spark, root)`` where ``root`` holds the landed tables, and returns a
+DataFrame.  Jobs that number rows over a whole table write an intermediate result while they are built.
 """
 
 from __future__ import annotations
