@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from pitchside.llm.common import table, written
 
-_BLANKS = r"\t\n\u000B\f\r "
+_BLANKS = r"\t\n\u000B\u000C\r "
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 

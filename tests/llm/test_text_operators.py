@@ -69,6 +69,12 @@ def test_blind_trie_tells_equal_strings():
     assert len(set(strings)) == len(set(classes)) == len(set(zip(strings, classes, strict=True)))
 
 
+def test_only_blanks_are_stripped_from_lines(spark):
+    lines = ["half", "hal", "\x0bfoo\x0c", "Foo\t", "f", "tunnel\\", "u000C"]
+    docs = spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string")
+    assert {r.doc_id for r in without_repeated_lines(docs, 2).where("n_dropped > 0").collect()} == {2, 3}
+
+
 @pytest.mark.parametrize("keep_first", [False, True])
 def test_repeated_lines(docs, keep_first):
     def key(line):
