@@ -12,6 +12,7 @@ expression text, so a whole projection is handed to Spark in one piece
 from __future__ import annotations
 
 import unicodedata
+from functools import cache
 
 
 def _accent_fold_table() -> tuple[str, str]:
@@ -89,6 +90,39 @@ def slug_key(x: str) -> str:
     return f"regexp_replace({slug}, '^_+|_+$', '')"
 
 
+@cache
+def _ascii_forms() -> tuple[str, str, str]:
+    """What characters beyond ASCII come down to.
+
+    Rule: take the compatibility decomposition (NFKD) and keep its ASCII characters.  Returns the
+    characters with one such character, those characters, and lines "character, tab, ASCII characters"
+    for those with several (ligatures and the like).
+    """
+    one, to, several = [], [], []
+    for ch in map(chr, (*range(0x80, 0xD800), *range(0xE000, 0x20000))):
+        plain = unicodedata.normalize("NFKD", ch).encode("ascii", "ignore").decode()
+        if len(plain) == 1:
+            one.append(ch)
+            to.append(plain)
+        elif plain:
+            several.append(f"{ch}\t{plain}")
+    return "".join(one), "".join(to), "\n".join(several)
+
+
+def ascii_key(x: str) -> str:
+    """Identifier key of ASCII characters alone: a letter without an ASCII form (such as "ø") is left out.
+
+    Accents are removed, the text is lower-cased, and runs of other characters become one '_'.
+    """
+    one, to, several = _ascii_forms()
+    text = f"translate({x}, {lit(one)}, {lit(to)})"
+    beyond = "'[^\\\\x00-\\\\x7F]+'"
+    long_forms = f"str_to_map({lit(several)}, '\n', '\t')"
+    spelt = f"array_join(transform(split({text}, ''), c -> coalesce(try_element_at({long_forms}, c), c)), '')"
+    plain = f"(CASE WHEN {text} RLIKE {beyond} THEN regexp_replace({spelt}, {beyond}, '') ELSE {text} END)"
+    return f"trim(BOTH '_' FROM regexp_replace(lower({plain}), '[^a-z0-9]+', '_'))"
+
+
 def _drop_tokens(key: str, tokens: tuple[str, ...], where: str) -> str:
     alt = "|".join(tokens)
     if where == "edges":

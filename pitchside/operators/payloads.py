@@ -12,17 +12,21 @@ from pyspark.sql import DataFrame
 from pitchside.functions.dates import parse_date, parse_utc, season_label
 from pitchside.functions.text import strip_ws
 from pitchside.operators.feed import MATCH_COLUMNS, latest_by
+from pitchside.operators.players import with_helpers
 from pitchside.operators.standings import SNAPSHOT_COLUMNS
 
 DEFAULT_COMPETITION_ID = 1
 
 
 def payload_matches(payloads: DataFrame) -> DataFrame:
-    """Matches of competition payloads in the match-fact shape (both team ids required)."""
+    """Matches of competition payloads in the match-fact shape (both team ids required, 0 is none).
+
+    Of several versions of a match the one of the latest extraction counts.
+    """
     m = payloads.selectExpr(
         f"coalesce(competition.id, {DEFAULT_COMPETITION_ID}) AS competition_id", "season", "source_file",
-        "posexplode(matches) AS (pos, m)",
-    ).where("m.homeTeam.id IS NOT NULL AND m.awayTeam.id IS NOT NULL")
+        f"{parse_utc('extracted_at_utc')} AS extracted", "posexplode(matches) AS (pos, m)",
+    ).where("m.homeTeam.id <> 0 AND m.awayTeam.id <> 0 AND m.id IS NOT NULL")
     rows = m.selectExpr("*", f"{parse_utc('m.utcDate')} AS _kickoff")
     out = rows.selectExpr(
         "m.id AS match_id",
@@ -41,10 +45,20 @@ def payload_matches(payloads: DataFrame) -> DataFrame:
         "m.awayTeam.name AS away_team_name",
         "m.score.fullTime.home AS home_score",
         "m.score.fullTime.away AS away_score",
+        "extracted",
         "source_file",
         "pos",
     )
-    return latest_by(out, ["match_id"], ["source_file", "pos"], MATCH_COLUMNS[1:]).select(*MATCH_COLUMNS)
+    return latest_by(out, ["match_id"], ["extracted", "source_file", "pos"], MATCH_COLUMNS[1:]).select(*MATCH_COLUMNS)
+
+
+def payload_competitions(payloads: DataFrame) -> DataFrame:
+    """Competitions of the payloads, each with its newest name and country."""
+    rows = payloads.where("competition.id IS NOT NULL").selectExpr(
+        "competition.id AS competition_id", f"{parse_utc('extracted_at_utc')} AS extracted", "source_file",
+        "competition.name AS competition_name", "competition_code AS code", "competition.area.name AS country",
+    )
+    return latest_by(rows, ["competition_id"], ["extracted", "source_file"], ["competition_name", "code", "country"])
 
 
 def payload_teams(payloads: DataFrame) -> DataFrame:
@@ -104,3 +118,60 @@ def standings_from_payload(payloads: DataFrame) -> DataFrame:
         "r.goalDifference AS goal_difference",
         "snapshot_ts",
     ).select(*SNAPSHOT_COLUMNS)
+
+
+def newest_standings(payloads: DataFrame) -> DataFrame:
+    """``standings_from_payload`` with one row per competition season, matchday and team, of the newest extraction."""
+    rows = standings_from_payload(payloads).where("matchday IS NOT NULL")
+    keys = ["competition_id", "season_start", "matchday", "team_id"]
+    payload = [c for c in rows.columns if c not in keys]
+    return latest_by(rows, keys, ["snapshot_ts", *[c for c in payload if c != "snapshot_ts"]], payload).select(*rows.columns)
+
+
+PAYLOAD_SEASONS_SQL = f"""
+WITH landed AS (
+    SELECT coalesce(competition.id, {DEFAULT_COMPETITION_ID}) AS competition_id, season AS season_start, source_file,
+           $utc(extracted_at_utc) AS extracted, teams, matches
+    FROM {{payloads}}
+), games AS (
+    SELECT competition_id, season_start, source_file, extracted, posexplode(matches) AS (pos, m) FROM landed
+), items AS (
+    SELECT competition_id, season_start, 'payload' AS kind, 0L AS id, '' AS day, NULL AS version FROM landed
+    UNION ALL
+    SELECT competition_id, season_start, 'team', explode(teams.id), '', NULL FROM landed
+    UNION ALL
+    SELECT competition_id, season_start, 'team', explode(array(m.homeTeam.id, m.awayTeam.id)), '', NULL FROM games
+    UNION ALL
+    SELECT competition_id, season_start, 'date', 0L, left(m.utcDate, 10), NULL FROM games
+    UNION ALL
+    SELECT competition_id, season_start, 'match', m.id, '',
+           struct(extracted, source_file, pos, coalesce(m.status = 'FINISHED', false) AS finished,
+                  coalesce(m.score.fullTime.home, 0) + coalesce(m.score.fullTime.away, 0) AS goals)
+    FROM games WHERE m.homeTeam.id <> 0 AND m.awayTeam.id <> 0
+), known AS (
+    SELECT competition_id, season_start, kind, count(*) AS n, max(version) AS newest
+    FROM items WHERE id IS NOT NULL AND day IS NOT NULL
+    GROUP BY competition_id, season_start, kind, id, day
+), tables AS (
+    SELECT competition_id, season_start, count(*) AS standings_rows FROM {{standings}} GROUP BY ALL
+), seasons AS (
+    SELECT competition_id, season_start,
+           sum(n) FILTER (WHERE kind = 'payload') AS payloads,
+           count_if(kind = 'team') AS teams,
+           count_if(kind = 'date') AS match_dates,
+           count_if(kind = 'match') AS matches,
+           count_if(newest.finished) AS finished,
+           coalesce(sum(newest.goals) FILTER (WHERE newest.finished), 0L) AS goals
+    FROM known GROUP BY competition_id, season_start
+)
+SELECT s.*, coalesce(t.standings_rows, 0L) AS standings_rows FROM seasons s LEFT JOIN tables t USING (competition_id, season_start)
+"""
+
+
+def payload_seasons(payloads: DataFrame, standings: DataFrame) -> DataFrame:
+    """What the payloads hold of each competition season: teams, dates, matches, goals and table rows.
+
+    Everything but ``payloads`` counts once however often it was landed.
+    """
+    query = with_helpers(PAYLOAD_SEASONS_SQL, {"utc": parse_utc})
+    return payloads.sparkSession.sql(query, payloads=payloads, standings=standings)

@@ -5,11 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pitchside.operators import player_matches as PM
 from pitchside.operators import standard as SD
 from pitchside.operators import study as SY
 from pitchside.plans.common import table
 from pitchside.session import new_work_dir
-from pitchside.sinks.tables import patch_meta, read_scoped, replace_scopes
+from pitchside.sinks.tables import export_csv, patch_meta, read_scoped, replace_scopes
+from pitchside.sources.files import matchlog_rows, read_player_matches
 
 
 def player_match(spark: SparkSession, root: str, competition: str = SY.DEFAULT_COMPETITION) -> DataFrame:
@@ -145,3 +147,16 @@ def study_refresh(
     meta = spark.createDataFrame([("study created", {"competition": competition})], "notes string, meta map<string,string>")
     patch_meta(meta, f"refreshed {competition}", {"min_minutes": str(min_minutes)}).write.mode("overwrite").parquet(f"{base}/_meta")
     return spark.read.parquet(f"{base}/_manifest")
+
+
+def manual_csv_study(spark: SparkSession, root: str, competition: str = SY.DEFAULT_COMPETITION) -> DataFrame:
+    """Player seasons from raw match-log files, by way of a player-match CSV that can be edited by hand."""
+    logs = matchlog_rows(table(spark, root, "matchlog_files"))
+    path = new_work_dir(spark, "player-matches")
+    export_csv(PM.player_matches_from_logs(logs, competition), path)
+    return PM.player_seasons_by_name(read_player_matches(spark, path))
+
+
+def provider_player_study(spark: SparkSession, root: str) -> DataFrame:
+    """Player-match study rows from provider records, with positions from the season files where they lack one."""
+    return PM.provider_player_matches(table(spark, root, "provider_stats"), table(spark, root, "season_standard"))

@@ -3,13 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from pitchside.operators import aliases as AL
 from pitchside.operators import feed as FD
 from pitchside.operators import provider as PV
 from pitchside.operators import rounds as RD
-from pitchside.operators.payloads import standings_from_payload as copied_standings
+from pitchside.operators.payloads import newest_standings
 from pitchside.plans.common import current_matches, table
 from pitchside.sources.payloads import landed_payloads
 
@@ -19,11 +18,7 @@ def standings_from_payload(spark: SparkSession, root: str) -> DataFrame:
 
     Of several payloads for a matchday the newest extraction counts.
     """
-    rows = copied_standings(landed_payloads(table(spark, root, "competition_payloads"))).where("matchday IS NOT NULL")
-    keys = ["competition_id", "season_start", "matchday", "team_id"]
-    rest = [c for c in rows.columns if c not in keys]
-    newest = rows.groupBy(*keys).agg(F.max(F.struct("snapshot_ts", *[c for c in rest if c != "snapshot_ts"])).alias("row"))
-    return newest.select(*keys, "row.*").select(*rows.columns)
+    return newest_standings(landed_payloads(table(spark, root, "competition_payloads")))
 
 
 def land_match_feed(spark: SparkSession, root: str) -> DataFrame:

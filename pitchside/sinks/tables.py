@@ -21,6 +21,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from pitchside.sources.files import CSV_FORMAT
+
 COMMIT_SCHEMA = T.StructType(
     [T.StructField("version", T.LongType()), T.StructField("committed_at", T.TimestampType()), T.StructField("note", T.StringType())]
 )
@@ -138,14 +140,14 @@ def write_with_manifest(tables: dict[str, DataFrame], out_dir: str, season_col:
     spark = next(iter(tables.values())).sparkSession
     parts = []
     for name, df in tables.items():
-        df.write.mode("overwrite").parquet(f"{out_dir}/{name}")
+        df.write.parquet(f"{out_dir}/{name}")
         written = spark.read.parquet(f"{out_dir}/{name}")
         seasons = F.array_sort(F.collect_set(season_col)) if season_col in written.columns else F.array().cast("array<int>")
         parts.append(written.agg(F.lit(name).alias("table_name"), F.count("*").alias("rows"), seasons.alias("seasons")))
     manifest = parts[0]
     for p in parts[1:]:
         manifest = manifest.unionByName(p)
-    manifest.coalesce(1).write.mode("overwrite").parquet(f"{out_dir}/_manifest")
+    manifest.coalesce(1).write.parquet(f"{out_dir}/_manifest")
     return spark.read.parquet(f"{out_dir}/_manifest")
 
 
@@ -161,5 +163,5 @@ def patch_meta(meta: DataFrame, note: str, patch: dict[str, str]) -> DataFrame:
 
 
 def export_csv(df: DataFrame, path: str) -> None:
-    """Write any result as CSV files with a header row."""
-    df.write.mode("overwrite").option("header", True).csv(path)
+    """Write any result as CSV files with a header row, into a new folder."""
+    df.write.options(**CSV_FORMAT).csv(path)

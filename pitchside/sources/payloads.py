@@ -107,10 +107,22 @@ COMPETITION_PAYLOAD_SCHEMA = T.StructType(
 )
 
 
+#: A whole JSON object with a season.
+_READABLE = "coalesce(json_object_keys(payload) IS NOT NULL AND p.season IS NOT NULL, false)"
+
+
+def _parsed(landed: DataFrame) -> DataFrame:
+    return landed.withColumn("p", F.from_json("payload", COMPETITION_PAYLOAD_SCHEMA))
+
+
 def landed_payloads(landed: DataFrame) -> DataFrame:
-    """Payloads landed as rows (source_file, landed_at, payload), parsed; invalid JSON is left out."""
-    parsed = landed.select("source_file", "landed_at", F.from_json("payload", COMPETITION_PAYLOAD_SCHEMA).alias("p"))
-    return parsed.where("p.competition IS NOT NULL AND p.season IS NOT NULL").select("source_file", "landed_at", "p.*")
+    """Payloads landed as rows (source_file, landed_at, payload), parsed; unreadable ones are left out."""
+    return _parsed(landed).where(_READABLE).select("source_file", "landed_at", "p.*")
+
+
+def unreadable_payloads(landed: DataFrame) -> DataFrame:
+    """Landed payloads that aren't a whole JSON object with a season, as they came."""
+    return _parsed(landed).where(f"NOT {_READABLE}").drop("p")
 
 
 def read_competition_payloads(spark: SparkSession, path: str) -> DataFrame:
