@@ -330,9 +330,9 @@ def season_index(deduped: DataFrame) -> DataFrame:
 
 def profile_vs_position(deduped: DataFrame) -> DataFrame:
     """Each season metric next to its position-group average, both scaled to the larger."""
+    group = ["season_start", "position_group", "metric"]
     long = _long_metrics(deduped, ["position_group"])
-    avg = F.avg("value").over(Window.partitionBy("season_start", "position_group", "metric"))
-    long = long.withColumn("position_avg", avg)
+    long = long.join(long.groupBy(*group).agg(F.avg("value").alias("position_avg")), group)
     top = F.greatest(F.col("value"), F.col("position_avg"))
     return long.select(
         "player_id",
