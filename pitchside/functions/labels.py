@@ -40,7 +40,7 @@ def phase_label(stage: str, group_name: str, matchday: str) -> str:
 
 def trend_label(delta: str) -> str:
     """'↑n' for a gain, '↓n' for a loss, '=' for no change."""
-    return f"(CASE WHEN {delta} > 0 THEN concat('↑', {delta}) WHEN {delta} < 0 THEN concat('↓', -{delta}) ELSE '=' END)"
+    return f"(CASE WHEN {delta} > 0 THEN concat('↑', {delta}) WHEN {delta} < 0 THEN concat('↓', abs({delta})) ELSE '=' END)"
 
 
 def freshness_hours(ts: str, now: str) -> str:
