@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from pitchside.operators import clubs as CL
 from pitchside.operators import feed as FD
+from pitchside.operators import fixtures as FX
 from pitchside.operators import matchlogs as ML
 from pitchside.operators import payloads as PL
 from pitchside.operators.aliases import remap_team_ids
@@ -75,3 +79,31 @@ def hybrid_star_merge(spark: SparkSession, root: str, warehouse: str | None = No
     lines = log_lines.unionByName(provider_lines.drop("team_name"), allowMissingColumns=True)
     upsert(stores["fact_player_match_stats"], lines, ["match_id", "player_id"])
     return stored.select(*CL.MERGED_COLUMNS)
+
+
+def load_fixture_payloads(payloads: DataFrame, warehouse: str | None = None) -> DataFrame:
+    """Upsert parsed fixture payloads into the star schema; returns the rows of each table.
+
+    Player lines with impossible minutes go to ``rejected_player_stats`` in the warehouse folder, and are counted too.
+    """
+    spark = payloads.sparkSession
+    base = warehouse or new_work_dir(spark, "warehouse")
+    rows = FX.fixtures(payloads)
+    matches, every = FX.fixture_matches(rows), FX.player_stats(rows)
+    stats, rejected = FX.valid_minutes(every)
+    rejected.write.mode("append").parquet(f"{base}/rejected_player_stats")
+    tables = {
+        "dim_team": (FX.fixture_teams(rows), ["team_id"]),
+        "dim_player": (FX.fixture_players(payloads, every), ["player_id"]),
+        "dim_date": (FD.build_dim_date(matches), ["date_id"]),
+        "fact_match": (matches, ["match_id"]),
+        "fact_player_match_stats": (FX.fixture_lines(stats), ["match_id", "player_id"]),
+        "fact_standings_snapshot": (FX.fixture_standings(payloads), STANDINGS_KEYS),
+    }
+    stored = {"rejected_player_stats": spark.read.schema(rejected.schema).parquet(f"{base}/rejected_player_stats")}
+    for name, (table_rows, keys) in tables.items():
+        store = VersionedTable(spark, f"{base}/{name}")
+        upsert(store, table_rows, keys)
+        stored[name] = store.read()
+    counts = [df.agg(F.lit(name).alias("table_name"), F.count("*").alias("rows")) for name, df in stored.items()]
+    return reduce(DataFrame.unionByName, counts)
