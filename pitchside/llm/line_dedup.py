@@ -90,8 +90,11 @@ def line_dedup(spark: SparkSession, root: str) -> DataFrame:
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """``docs`` without the lines that ten or more of them share; ``n_chars`` follows the text."""
-    done = without_repeated_lines(docs)
+    """``docs`` with lines that ten or more of them share only where they first occur; ``n_chars`` follows the text.
+
+    The first occurrence stays so that a text with ten or more copies keeps one of them.
+    """
+    done = without_repeated_lines(docs, keep_first=True)
     if "n_chars" in docs.columns:
         done = done.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
     return done.select(docs.columns)

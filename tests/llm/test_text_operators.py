@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from pitchside.llm.components import connected_components
 from pitchside.llm.decontamination import contaminated
 from pitchside.llm.exact_dedup import exact_duplicates
@@ -97,6 +98,17 @@ def test_repeated_lines(docs, keep_first):
     assert order((r.doc_id, r.n_lines, r.n_dropped, r.text) for r in found.collect()) == order(want)
 
 
+def test_a_text_with_many_copies_is_packed_once(spark, tmp_path):
+    text = "\n".join(f"Match {i} was won by a late goal after {i * 7} minutes of play." for i in range(6))
+    spark.createDataFrame([(i, text) for i in range(12)], "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    spark.createDataFrame([], "doc_id long, quality int").write.parquet(f"{tmp_path}/labels.parquet")
+    spark.createDataFrame([], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    tokens = corpus_pipeline.run(spark, str(tmp_path)).groupBy("doc_id").agg(F.sum("length").alias("n"))
+    whole = len(WordIds(tokenizer_file("word_bpe_49k.json")).encode([text.encode()])[0]) // 4 + 1
+    # a text left empty is packed as its end token alone
+    assert [tuple(r) for r in tokens.where("n > 1").collect()] == [(0, whole)]
+
+
 def test_exact_duplicates(docs):
     groups: dict[str, list] = {}
     for i, text in DOCS:
