@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
+from collections import defaultdict
 from collections.abc import Iterator
 
 import numpy as np
@@ -137,6 +139,46 @@ def hash_bitmap(windows: DataFrame, bits: int = 1 << 24) -> bytes:
     return bytes(whole)
 
 
+def in_order(matches: list[dict]) -> list[dict]:
+    """The matches of the longest chain in which item and document both move on, with few changes of shift.
+
+    A phrase that an item repeats with other values also meets its repetitions; those matches are not
+    in the chain.  Of chains equally long, the one with more values left as they are is taken.
+    """
+    places = defaultdict(lambda: defaultdict(list))
+    for match in matches:
+        places[match["pos"]][match["doc_pos"] - match["pos"]].append(match)
+    # after each matched position, the best chain (length less changes, equal values, matches, chain before) by its last shift
+    order, ends = sorted(places), [{}]
+    for pos in order:
+        now = dict(ends[-1])
+        for shift, here in places[pos].items():
+            before = [(0, 0, None, None)]
+            for last in ends[-1]:
+                # a chain that ends further on in the document has to end earlier in the item
+                chain = ends[bisect_left(order, pos - max(0, last - shift))].get(last)
+                if chain:
+                    before.append((chain[0] - (last != shift), chain[1], None, chain))
+            length, equal, _, chain = max(before, key=lambda c: c[:2])
+            equal += all(v["asked"] == v["found"] for match in here for v in match["values"])
+            now[shift] = (length + 1, equal, here, chain)
+        ends.append(now)
+    chain, kept = max(ends[-1].values(), key=lambda c: c[:2]), []
+    while chain:
+        kept += chain[2]
+        chain = chain[3]
+    return kept
+
+
+def exchanged(matches: list[dict], windows: int, min_share: float) -> tuple[float, bool] | None:
+    """The share of an item's windows found and whether values differ; None if too few or exchanged inconsistently."""
+    share = len({match["pos"] for match in matches}) / windows
+    pairs = {(v["asked"], v["found"]) for match in matches for v in match["values"]}
+    if share < min_share or len({asked for asked, _ in pairs}) < len(pairs):
+        return None
+    return share, any(asked != found for asked, found in pairs)
+
+
 def contaminated(
     docs: DataFrame, items: DataFrame, size: int = 5, min_share: float = 0.8, literals: int = 3, drift: int = 16
 ) -> DataFrame:
@@ -144,8 +186,8 @@ def contaminated(
 
     An item is found where ``min_share`` of its template windows follow each other as in the item
     (with up to ``drift`` / 2 words put in or left out) and its numbers, names and units are exchanged
-    consistently: one value always for the same other one.  ``reworded`` tells that some were
-    exchanged.  Null and empty texts hold nothing; items of fewer than ``size`` words are never found.
+    consistently: one value always for the same other one.  Where an item repeats a phrase, each of its
+    windows is compared with its own counterpart.  ``reworded`` tells that some values were exchanged.  Null and empty texts hold nothing; items of fewer than ``size`` words are never found.
     Rows with equal ids count as one document, and items with equal ids as one item.
 
     Document windows pass a bitmap of the benchmark's hashes first, of 2 MB whatever the benchmark's size;
@@ -159,18 +201,31 @@ def contaminated(
     shift = F.col("doc_pos") - F.col("pos")
     lanes = F.array(F.floor(shift / drift) * 2, F.floor((shift + drift // 2) / drift) * 2 + 1)
     met = met.withColumn("lane", F.explode(lanes))
-    values = F.flatten(F.collect_set(F.arrays_zip(F.col("slots").alias("asked"), F.col("doc_slots").alias("found"))))
-    places = met.groupBy("doc_id", "item_id", "lane").agg(
-        F.countDistinct("pos").alias("hits"), F.array_distinct(values).alias("pairs")
-    )
-    asked_values = F.size(F.array_distinct(F.transform("pairs", lambda p: p["asked"])))
-    found = (
-        places.join(totals, "item_id")
-        .withColumn("share", F.col("hits") / F.col("windows"))
-        .where((F.col("share") >= min_share) & (F.size("pairs") == asked_values))
+    values = F.arrays_zip(F.col("slots").alias("asked"), F.col("doc_slots").alias("found")).alias("values")
+    places = met.groupBy("doc_id", "item_id", "lane").agg(F.collect_set(F.struct("pos", "doc_pos", values)).alias("matches"))
+    hits = F.size(F.array_distinct("matches.pos"))
+    enough = places.join(totals, "item_id").where(hits / F.col("windows") >= min_share)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in small_batches(batches):
+            found = []
+            for i, (matches, windows) in enumerate(zip(*(column.to_pylist() for column in batch.columns[2:]), strict=True)):
+                result = exchanged(matches, windows, min_share) or exchanged(in_order(matches), windows, min_share)
+                if result:
+                    found.append((i, *result))
+            if found:
+                rows, shares, reworded = zip(*found, strict=True)
+                ids = batch.select(["doc_id", "item_id"]).take(pa.array(rows))
+                yield pa.RecordBatch.from_arrays(
+                    [*ids.columns, pa.array(shares, pa.float64()), pa.array(reworded, pa.bool_())],
+                    names=["doc_id", "item_id", "share", "reworded"],
+                )
+
+    item_kind = items.schema["item_id"].dataType.simpleString()
+    found = enough.select("doc_id", "item_id", "matches", "windows").mapInArrow(
+        run, f"doc_id {kind}, item_id {item_kind}, share double, reworded boolean"
     )
-    changed = F.exists("pairs", lambda p: p["asked"] != p["found"])
-    return found.groupBy("doc_id", "item_id").agg(F.max("share").alias("share"), F.min(changed).alias("reworded"))
+    return found.groupBy("doc_id", "item_id").agg(F.max("share").alias("share"), F.min("reworded").alias("reworded"))
 
 
 def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:

@@ -155,6 +155,23 @@ def test_benchmark_items_reworded_consistently(spark):
     assert order(map(tuple, contaminated(rows, items).select("doc_id", "item_id", "reworded").collect())) == [(0, 7, False), (1, 7, True)]
 
 
+def test_benchmark_items_that_repeat_a_phrase(spark):
+    item = (
+        "A baker sold 14 loaves of bread on Monday, 20 loaves of bread on Tuesday and 9 loaves of bread on Friday. "
+        "How many loaves did he sell?"
+    )
+    other = item.replace("14", "31").replace("20", "45").replace("9", "62").replace("Tuesday", "Sunday")
+    longer = item.replace("did he sell", "did he then really sell")
+    between = item.replace("Monday, 20", "Monday, then 20")
+    clean = "A baker sold 14 loaves of bread on Monday, and nobody knows how many were left."
+    texts = [text for text in (item, other, longer, between, clean) for _ in range(16)]
+    # each text starts at every place within a lane of shifts
+    rows = spark.createDataFrame([(i, "so " * (i % 16) + text) for i, text in enumerate(texts)], "doc_id long, text string")
+    items = spark.createDataFrame([(7, item)], "item_id long, text string")
+    found = {r.doc_id: r.reworded for r in contaminated(rows, items).collect()}
+    assert found == {i: 16 <= i < 32 for i in range(64)}
+
+
 def test_quality_of_held_back_texts(spark):
     good = [" ".join(random.choice(["the", "match", "was", "won", "by", "a", "late", "goal"]) for _ in range(80)) + "." for _ in range(300)]
     bad = ["### ".join(random.choice(["WIN", "CASH", "NOW", "$$$"]) for _ in range(80)) for _ in range(300)]
