@@ -155,9 +155,14 @@ def pack_documents(
     return docs.select("doc_id", "text").mapInArrow(pack, PIECES)
 
 
+def tokenizer_path(name: str, folder: str | None = None) -> Path:
+    """A tokenizer's file in ``folder``, by default the one that TOKENIZER_DIR names."""
+    return Path(folder or os.environ["TOKENIZER_DIR"], name)
+
+
 def tokenizer_file(name: str, folder: str | None = None) -> str:
     """The JSON of a tokenizer in ``folder``, by default the one that TOKENIZER_DIR names."""
-    return Path(folder or os.environ["TOKENIZER_DIR"], name).read_text()
+    return tokenizer_path(name, folder).read_text()
 
 
 def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
