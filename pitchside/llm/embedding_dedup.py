@@ -19,10 +19,10 @@ from pyspark.sql import functions as F
 
 from pitchside.llm.common import small_batches, table, written
 from pitchside.llm.components import connected_components
-from pitchside.llm.vector_graph import build_graph, in_range
+from pitchside.llm.vector_graph import build_graph, entries, in_range
 
 #: Vectors that a shard should hold, and that a task may hold of one shard.
-SHARD_ROWS, PART_ROWS = 3000, 4096
+SHARD_ROWS, PART_ROWS = 3000, 6000
 #: Most sampled vectors that shards are laid around, over all labels; the driver and each task hold them.
 MAX_PIVOTS = 16_384
 AUDIT_ROWS = 2048
@@ -80,12 +80,13 @@ def pivots(nodes: DataFrame) -> dict[str, np.ndarray]:
 
 
 def in_shards(nodes: DataFrame, cosine: float, most: int) -> DataFrame:
-    """Each vector with its ``shards``: the pivots at most the link angle further away than the nearest.
+    """Each vector with its ``shards``: the nearest pivot and those that are hardly further away.
 
-    Two linked vectors are then both in the shard of the pivot nearest to the middle between them, unless one
-    has more than ``most`` pivots that near; it takes the nearest of them.
+    Between linked vectors the angle to a pivot differs by the link angle at most, and by far less in nearly
+    all cases, as most directions lead past it.  A third of the link angle is allowed for ``most`` 4, more
+    for more.
     """
-    around, angle = nodes.sparkSession.sparkContext.broadcast(pivots(nodes)), np.arccos(cosine)
+    around, angle = nodes.sparkSession.sparkContext.broadcast(pivots(nodes)), np.arccos(cosine) * most / 12
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches, 1024):
@@ -145,8 +146,8 @@ def search_shards(members: DataFrame, lists: DataFrame, cosine: float, beam: int
         graph = np.full((len(nodes), max(sizes.max(), 1)), -1, np.int32)
         graph[np.repeat(np.arange(len(nodes)), sizes), np.arange(len(ids)) - np.repeat(np.cumsum(sizes) - sizes, sizes)] = np.where(nodes[place] == ids, place, -1)
         vectors = unit(rows["vector"].combine_chunks())
-        medoids = [np.flatnonzero(part == p)[(vectors[part == p] @ vectors[part == p].mean(0)).argmax()] for p in np.unique(part)]
-        hits = in_range(vectors, graph, np.array(medoids, np.int32), cosine, beam)
+        graph[part[graph] != part[:, None]] = -1
+        hits = in_range(vectors, graph, entries(vectors, part), cosine, beam)
         if rows["low"][0].as_py() != rows["high"][0].as_py():
             hits &= part[:, None] != part
         root = groups_of(hits)

@@ -79,7 +79,8 @@ def build_graph(vectors: np.ndarray, degree: int = 20, beam: int = 32) -> np.nda
     """Each vector's pruned neighbours.
 
     Vectors go in by growing batches: each is searched for in the graph so far, takes its neighbours from
-    the nodes it meets, and becomes a candidate of theirs.
+    the nodes it meets, and becomes a candidate of theirs.  A second pass does the same for all of them again,
+    as those of one batch could not meet before.
     """
     order = np.random.default_rng(len(vectors)).permutation(len(vectors)).astype(np.int32)
     graph = np.full((len(vectors), degree), -1, np.int32)
@@ -94,6 +95,11 @@ def build_graph(vectors: np.ndarray, degree: int = 20, beam: int = 32) -> np.nda
             graph[some] = robust_prune(vectors, some, greedy_search(vectors, graph, some, starts, beam)[0], degree)
         add_back_links(vectors, graph, batch)
         size += len(batch)
+    for some in blocks(order):
+        own = np.stack([np.full(len(some), order[0]), some], 1)
+        nearest = greedy_search(vectors, graph, some, own, beam)[0]
+        graph[some] = robust_prune(vectors, some, np.concatenate([nearest, graph[some]], 1), degree)
+    add_back_links(vectors, graph, order)
     return np.concatenate([graph, adopted(graph)], 1)
 
 
@@ -137,18 +143,33 @@ def similar(vectors: np.ndarray, left: np.ndarray, right: np.ndarray, cosine: fl
     return np.concatenate([np.einsum("ij,ij->i", vectors[left[p]], vectors[right[p]]) >= cosine for p in parts] or [np.empty(0, bool)])
 
 
+def entries(vectors: np.ndarray, part: np.ndarray) -> np.ndarray:
+    """Where the search for each vector starts: the medoid and its own place, or, if there are two parts, the
+    nearest of some vectors of the other part."""
+    places = np.arange(len(vectors), dtype=np.int32)
+    names = np.unique(part)
+    if len(names) == 1:
+        return np.stack([np.full_like(places, (vectors @ vectors.mean(0)).argmax()), places], 1)
+    starts = np.empty((len(vectors), 4), np.int32)
+    for name in names:
+        pool = places[part == name]
+        pool = pool[:: len(pool) // 256 + 1]
+        others = part != name
+        starts[others] = pool[np.argsort(-vectors[others] @ vectors[pool].T, axis=1)[:, np.arange(4) % len(pool)]]
+    return starts
+
+
 def in_range(exact: np.ndarray, graph: np.ndarray, starts: np.ndarray, cosine: float, beam: int = 32) -> np.ndarray:
     """Which vectors the graph finds within ``cosine`` of which: a square table of booleans.
 
-    Each search starts from ``starts`` and from the vector's own place.  Once it has arrived, it goes on
-    through the neighbours of all that is in range until nothing new is.  The walk uses single
-    precision; each pair found is checked with the vectors as they are given, in double precision.
+    The search for each vector starts from its row of ``starts``.  Once it has arrived, it goes on through the
+    neighbours of all that is in range until nothing new is.  The walk uses single precision; each
+    pair found is checked with the vectors as they are given, in double precision.
     """
     vectors, margin = exact.astype(np.float32), cosine - 1e-4
     hits = np.zeros((len(exact), len(exact)), bool)
     for some in blocks(np.arange(len(exact), dtype=np.int32)):
-        own = np.concatenate([np.broadcast_to(starts, (len(some), len(starts))), some[:, None]], 1)
-        _, met, inside = greedy_search(vectors, graph, some, own, beam, margin)
+        _, met, inside = greedy_search(vectors, graph, some, starts[some], beam, margin)
         row, node = np.nonzero(inside)
         while len(node):
             further = np.zeros_like(met)
