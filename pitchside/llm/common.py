@@ -6,7 +6,9 @@ import re
 from collections.abc import Iterator
 
 import pyarrow as pa
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from pitchside.session import new_work_dir
 
@@ -30,6 +32,28 @@ def written(df: DataFrame, purpose: str, compression: str = "zstd") -> DataFrame
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def with_places(docs: DataFrame) -> DataFrame:
+    """``docs`` with ``_place``: the file and line that a row was read from, which no other row has.
+
+    Rows that don't come from Parquet files are written to some first.
+    """
+    try:
+        source = docs.metadataColumn("_metadata")
+        return docs.withColumn("_place", F.struct(source["file_path"].alias("file"), source["row_index"].alias("row")))
+    except AnalysisException:
+        docs = written(docs, "rows")
+        source = docs.metadataColumn("_metadata")
+        return docs.withColumn("_place", F.struct(source["file_path"].alias("file"), source["row_index"].alias("row")))
+
+
+def without_places(placed: DataFrame, places: DataFrame) -> DataFrame:
+    """The rows of ``placed`` whose ``_place`` is not in ``places``.
+
+    The places are written first: Spark then knows their size, and sends them to the texts if they are few.
+    """
+    return placed.join(written(places.select("_place").distinct(), "places"), "_place", "left_anti").drop("_place")
+
+
 def small_batches(batches: Iterator[pa.RecordBatch], rows: int = 256) -> Iterator[pa.RecordBatch]:
     """The same rows in smaller batches, so that what a task holds beside its input stays small."""
     for batch in batches:

@@ -13,7 +13,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitchside.llm.common import small_batches, table, text_bytes, written
+from pitchside.llm.common import small_batches, table, text_bytes, with_places, without_places, written
 
 #: Measures that count as a unit when they follow a number.
 UNITS = frozenset(
@@ -234,6 +234,10 @@ def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """``docs`` without those that hold an item of the benchmark, with all their columns."""
-    leaks = contaminated(docs, table(spark, root, "benchmark")).select("doc_id").distinct()
-    return docs.join(leaks, "doc_id", "left_anti").select(docs.columns)
+    """``docs`` without the rows that hold an item of the benchmark, with all their columns.
+
+    Rows are told apart by their place, so ids that are null or repeat change nothing.
+    """
+    placed = with_places(docs)
+    leaks = contaminated(placed.select(F.col("_place").alias("doc_id"), "text"), table(spark, root, "benchmark"))
+    return without_places(placed, leaks.select(F.col("doc_id").alias("_place"))).select(docs.columns)

@@ -20,6 +20,15 @@ def _dictionary(content: bytes) -> zstandard.ZstdCompressionDict:
     return zstandard.ZstdCompressionDict(content, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
 
 
+def compressors(good: bytes, bad: bytes, level: int = 3) -> list[zstandard.ZstdCompressor]:
+    return [zstandard.ZstdCompressor(level=level, dict_data=_dictionary(examples)) for examples in (good, bad)]
+
+
+def text_sizes(texts: list[bytes], with_good: zstandard.ZstdCompressor, with_bad: zstandard.ZstdCompressor) -> list[list[int]]:
+    """The texts' sizes raw and compressed with either dictionary."""
+    return [list(map(len, texts)), *([len(c.compress(t)) for t in texts] for c in (with_good, with_bad))]
+
+
 def compressed_sizes(rows: DataFrame, good: bytes, bad: bytes, level: int = 3) -> DataFrame:
     """Replace the last column, ``text``, by its size raw and compressed with either dictionary."""
     kept = rows.drop("text")
@@ -27,15 +36,9 @@ def compressed_sizes(rows: DataFrame, good: bytes, bad: bytes, level: int = 3) -
     names = [*kept.columns, "raw", "with_good", "with_bad"]
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        with_good = zstandard.ZstdCompressor(level=level, dict_data=_dictionary(good))
-        with_bad = zstandard.ZstdCompressor(level=level, dict_data=_dictionary(bad))
+        compress = compressors(good, bad, level)
         for batch in small_batches(batches):
-            texts = text_bytes(batch.column(batch.num_columns - 1))
-            sizes = [
-                [len(t) for t in texts],
-                [len(with_good.compress(t)) for t in texts],
-                [len(with_bad.compress(t)) for t in texts],
-            ]
+            sizes = text_sizes(text_bytes(batch.column(batch.num_columns - 1)), *compress)
             yield pa.RecordBatch.from_arrays(
                 [*batch.columns[:-1], *(pa.array(s, pa.int64()) for s in sizes)],
                 names=names,
@@ -178,7 +181,20 @@ def quality_scores(spark: SparkSession, root: str, threshold: float = 0.3) -> Da
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, root: str, threshold: float = 0.3) -> DataFrame:
-    """The documents whose quality score reaches ``threshold``, with all their columns."""
+    """The rows whose quality score reaches ``threshold``, with all their columns.
+
+    Each row is judged by its own text as it is read, whether it has an id or not.  All rows stay if the
+    labels don't hold both values.
+    """
     model = fit_quality(docs, learning_labels(table(spark, root, "labels")))
-    rejected = score_quality(docs, model).where(F.col("score") < threshold).select("doc_id")
-    return docs.join(rejected, "doc_id", "left_anti").select(docs.columns)
+    if model is None:
+        return docs
+    place = docs.columns.index("text")
+
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        compress = compressors(model.good, model.bad)
+        for batch in small_batches(batches):
+            sizes = text_sizes(text_bytes(batch.column(place)), *compress)
+            yield batch.filter(pa.array(model.probability(*(np.array(s, float) for s in sizes)) >= threshold))
+
+    return docs.mapInArrow(choose, docs.schema)

@@ -11,7 +11,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitchside.llm.common import blocks_of_words, small_batches, table, text_bytes, written
+from pitchside.llm.common import blocks_of_words, small_batches, table, text_bytes, with_places, without_places, written
 from pitchside.llm.components import connected_components
 
 #: Reference fingerprints of the distance tables: any fixed 64-bit numbers far from each other do.
@@ -164,6 +164,12 @@ def simhash_groups(spark: SparkSession, root: str) -> DataFrame:
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """One document of each near-duplicate group, the one with the smallest id, with all its columns."""
-    others = near_duplicates(docs).where("doc_id != component_id").select("doc_id")
-    return docs.join(others, "doc_id", "left_anti").select(docs.columns)
+    """One row of each near-duplicate group with all its columns: the one with the smallest id, or any if none has one.
+
+    Rows are told apart by their place, so ids that are null or repeat change nothing.  Null and empty texts are
+    near-duplicates of each other.
+    """
+    placed = with_places(docs)
+    row = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_place").alias("doc_id")
+    found = near_duplicates(placed.select(row, "text"))
+    return without_places(placed, found.where("doc_id != component_id").select("doc_id._place")).select(docs.columns)

@@ -5,9 +5,11 @@ from __future__ import annotations
 import os
 import re
 from collections.abc import Iterator
-from itertools import chain, islice
+from itertools import chain, compress, islice, pairwise
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer, normalizers, pre_tokenizers
 
 #: The tokenizer's units in a word without apostrophes: letters, single digits, runs of other characters.
@@ -50,28 +52,40 @@ class WordIds:
         self._ends_unit = np.zeros(max(vocabulary.values()) + 1, bool)
         self._ends_unit[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
         self._max_words = max_words
-        self._known: dict[bytes, bytes] = {}
+        self._known: dict[bytes, bytes] = {b"": b""}
 
     def encode(self, texts: list[bytes]) -> list[bytes]:
-        """Each text's ids as little-endian unsigned 32-bit integers."""
-        words = [text.lower().split() for text in texts]
-        missing = set().union(*words).difference(self._known)
+        """Each text's ids as little-endian unsigned 32-bit integers.
+
+        Each word of the batch is looked up once; its ids are then copied to all its places.
+        """
+        words = pc.ascii_split_whitespace(pc.ascii_lower(pa.array(texts, pa.binary()).cast(pa.string())))
+        coded = words.values.dictionary_encode()
+        distinct = coded.dictionary.cast(pa.binary()).to_pylist()
+        missing = set(distinct).difference(self._known)
         if len(self._known) + len(missing) > self._max_words:
             self._known = dict(islice(self._known.items(), self._max_words // 2))
-            missing = set().union(*words).difference(self._known)
+            missing = set(distinct).difference(self._known)
         self._learn(missing)
-        known = self._known
-        return [b"".join([known[word] for word in each]) for each in words]
+        ids = list(map(self._known.__getitem__, distinct))
+        data, sizes = np.frombuffer(b"".join(ids), "<u4"), np.fromiter(map(len, ids), np.int64, len(ids)) // 4
+        word = coded.indices.to_numpy()
+        ends = np.cumsum(sizes[word])
+        shift = (np.cumsum(sizes) - sizes)[word] - (ends - sizes[word])
+        whole = data[np.repeat(shift, sizes[word]) + np.arange(ends[-1] if len(ends) else 0)].tobytes()
+        edges = (4 * np.concatenate([[0], ends])[words.offsets.to_numpy()]).tolist()
+        return [whole[a:b] for a, b in pairwise(edges)]
 
     def _learn(self, words: set[bytes]) -> None:
-        known = self._known
-        cut = {word: units(word) for word in words}
-        todo = [unit.decode() for unit in set(chain.from_iterable(cut.values())).difference(known)]
-        for unit, ids in self._encoded([u for u in todo if letters(u)], [u for u in todo if not letters(u)]):
+        known, words = self._known, list(words)
+        texts = b" ".join(words).decode().split(" ") if words else []
+        whole = [text.isalpha() and (text.isascii() or text.lower().isalpha()) for text in texts]
+        cut = {word: units(word) for word, one in zip(words, whole, strict=True) if not one}
+        parts = [unit.decode() for unit in set(chain.from_iterable(cut.values())).difference(known)]
+        plain = list(compress(texts, whole)) + [part for part in parts if letters(part)]
+        for unit, ids in self._encoded(plain, [part for part in parts if not letters(part)]):
             known[unit.encode()] = ids
-        for word, parts in cut.items():
-            if len(parts) > 1:
-                known[word] = b"".join([known[part] for part in parts])
+        known.update((word, b"".join([known[unit] for unit in units])) for word, units in cut.items() if len(units) > 1)
 
     def _encoded(self, letters: list[str], mixed: list[str]) -> Iterator[tuple[str, bytes]]:
         """Ids of each word.  Words of letters alone are one unit each to the tokenizer: they go through it
@@ -80,10 +94,8 @@ class WordIds:
         ids = np.array(one.ids, "<u4")
         ends = np.flatnonzero(self._ends_unit[ids]) + 1
         if len(ends) == len(letters):
-            data, at = ids.tobytes(), 0
-            for word, end in zip(letters, (4 * ends).tolist(), strict=True):
-                yield word, data[at:end]
-                at = end
+            data, edges = ids.tobytes(), [0, *(4 * ends).tolist()]
+            yield from zip(letters, [data[a:b] for a, b in pairwise(edges)], strict=True)
         else:
             mixed = letters + mixed
         for word, one in zip(mixed, self._tokenizer.encode_batch_fast(mixed, add_special_tokens=False), strict=True):
