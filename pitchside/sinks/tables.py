@@ -1,12 +1,12 @@
 """Writers for the warehouse tables.
 
-Without a table format that supports row-level operations, an upsert is written as a new
-version of the table: the rows of the current version whose key is absent from the source,
-plus the source rows.  Each version lives in its own folder and becomes current only once a
-row for it is appended to the table's commit log, so readers never see a half-written
-version and no job overwrites a path that is being read.  Writing a version whose number is
-already committed is skipped, which makes replays (for example a restarted streaming batch)
-idempotent.
+Without a table format that supports row-level operations, a changed table is a new version.  A table
+with keys is spread over buckets by the hash of its keys, and a version holds only the buckets that
+changed: an upsert reads and writes those of its own rows, however large the table is.  Each version lives in
+its own folder and becomes current only once a row for it is appended to the table's commit log, so
+readers never see a half-written version and no job overwrites a path that is being read.  Writing
+a version whose number is already committed is skipped, which makes replays (for example a
+restarted streaming batch) idempotent.  A table takes one writer at a time.
 
 Scope replacement (standings by competition season) uses Spark's dynamic partition
 overwrite: only the partitions present in the new rows are replaced.
@@ -14,26 +14,36 @@ overwrite: only the partitions present in the new rows are replaced.
 
 from __future__ import annotations
 
+import json
+from collections.abc import Iterable
 from datetime import datetime, timezone
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from pitchside.sources.files import CSV_FORMAT
 
-COMMIT_SCHEMA = T.StructType(
-    [T.StructField("version", T.LongType()), T.StructField("committed_at", T.TimestampType()), T.StructField("note", T.StringType())]
+#: ``filled`` and ``emptied`` are the buckets that a version replaces; ``layout`` is the schema of its rows.
+COMMIT_SCHEMA = (
+    "version long, committed_at timestamp, note string, bucket_count int, filled array<int>, emptied array<int>, layout string"
 )
+BUCKET = "_bucket"
 
 
 class VersionedTable:
-    """A Parquet table whose versions are committed through an append-only commit log."""
+    """A Parquet table whose versions are committed through an append-only commit log.
 
-    def __init__(self, spark: SparkSession, root: str):
+    With ``keys`` the rows are spread over ``buckets`` folders by the keys' hash; the number of a stored table
+    stays as it was created.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, keys: Iterable[str] = (), buckets: int = 32):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.keys = list(keys)
+        self._buckets = buckets
 
     @property
     def commits_path(self) -> str:
@@ -59,18 +69,63 @@ class VersionedTable:
         commits = self.committed_versions()
         return commits is not None and commits.where(F.col("version") == version).limit(1).count() > 0
 
-    def read(self, version: int | None = None) -> DataFrame | None:
-        v = self.current_version() if version is None else version
-        return None if v is None else self.spark.read.parquet(self.version_path(v))
+    def bucket_count(self) -> int:
+        commits = self.committed_versions()
+        stored = None if commits is None else commits.agg(F.max("bucket_count")).first()[0]
+        return stored or self._buckets
 
-    def commit(self, df: DataFrame, version: int | None = None, note: str = "") -> int:
-        """Write ``df`` as a new version and commit it; a committed version is never rewritten."""
+    def bucket(self) -> Column:
+        """The bucket of a row; a key counts by its text, so that an int and a long agree."""
+        return F.pmod(F.xxhash64(*[F.col(k).cast("string") for k in self.keys]), F.lit(self.bucket_count())).cast("int")
+
+    def buckets_of(self, rows: DataFrame) -> list[int]:
+        """The buckets that hold the keys of ``rows``."""
+        return sorted(r[0] for r in rows.select(self.bucket()).distinct().collect())
+
+    def read(self, version: int | None = None, buckets: Iterable[int] | None = None) -> DataFrame | None:
+        """The table as of ``version`` (default: the current one), or only some of its buckets."""
+        v = self.current_version() if version is None else version
+        if v is None or not self.keys:
+            return None if v is None else self.spark.read.parquet(self.version_path(v))
+        commits = self.committed_versions()
+        if commits is None:
+            return None
+        commits = commits.where(F.col("version") <= v)
+        last = commits.agg(F.max_by("layout", "version")).first()[0]
+        if last is None:
+            return None
+        parts = commits.select("version", F.explode("filled").alias("b"), F.lit(True).alias("filled")).unionByName(
+            commits.select("version", F.explode("emptied").alias("b"), F.lit(False).alias("filled"))
+        ).groupBy("b").agg(F.max(F.struct("version", "filled")).alias("at"))
+        wanted = None if buckets is None else set(buckets)
+        paths = [
+            f"{self.version_path(r['at']['version'])}/{BUCKET}={r['b']}"
+            for r in parts.collect() if r["at"]["filled"] and (wanted is None or r["b"] in wanted)
+        ]
+        layout = T.StructType.fromJson(json.loads(last))
+        return self.spark.read.schema(layout).parquet(*paths) if paths else self.spark.createDataFrame([], layout)
+
+    def commit(self, df: DataFrame, version: int | None = None, note: str = "", buckets: Iterable[int] | None = None) -> int:
+        """Write ``df`` as a new version and commit it; a committed version is never rewritten.
+
+        ``df`` takes the place of the whole table, or of the given ``buckets`` alone.
+        """
         current = self.current_version()
         v = (current or 0) + 1 if version is None else version
         if self.is_committed(v):
             return v
-        df.write.mode("overwrite").parquet(self.version_path(v))
-        row = [(int(v), datetime.now(timezone.utc).replace(tzinfo=None), note)]
+        count, filled, emptied = None, None, None
+        if self.keys:
+            count = self.bucket_count()
+            replaced = set(range(count) if buckets is None else buckets)
+            spread = df.withColumn(BUCKET, self.bucket())
+            spread.hint("rebalance", BUCKET).write.mode("overwrite").partitionBy(BUCKET).parquet(self.version_path(v))
+            found = self.spark.read.schema(spread.schema).parquet(self.version_path(v)).select(BUCKET).distinct()
+            filled = sorted(r[0] for r in found.collect())
+            emptied = sorted(replaced.difference(filled))
+        else:
+            df.write.mode("overwrite").parquet(self.version_path(v))
+        row = [(int(v), datetime.now(timezone.utc).replace(tzinfo=None), note, count, filled, emptied, df.schema.json())]
         self.spark.createDataFrame(row, COMMIT_SCHEMA).coalesce(1).write.mode("append").parquet(self.commits_path)
         return v
 
@@ -90,14 +145,28 @@ def insert_new_rows(target: DataFrame | None, source: DataFrame, keys: list[str]
     return target.unionByName(source.join(target.select(*keys).distinct(), keys, "left_anti").select(*target.columns))
 
 
+def _merge(table: VersionedTable, source: DataFrame, keys: list[str], version: int | None, note: str, merge) -> int:
+    """Commit ``merge(stored rows, source, keys)``, of the touched buckets alone if the table is spread by ``keys``."""
+    if table.keys != keys:
+        return table.commit(merge(table.read(), source, keys), version, note)
+    if version is not None and table.is_committed(version):
+        return version
+    source = source.persist()
+    try:
+        touched = table.buckets_of(source)
+        return table.commit(merge(table.read(buckets=touched), source, keys), version, note, touched)
+    finally:
+        source.unpersist()
+
+
 def upsert(table: VersionedTable, source: DataFrame, keys: list[str], version: int | None = None) -> int:
     """Idempotent upsert committed as a new version."""
-    return table.commit(upsert_rows(table.read(), source, keys), version, note="upsert")
+    return _merge(table, source, keys, version, "upsert", upsert_rows)
 
 
 def insert_new(table: VersionedTable, source: DataFrame, keys: list[str], version: int | None = None) -> int:
     """Insert-only maintenance committed as a new version."""
-    return table.commit(insert_new_rows(table.read(), source, keys), version, note="insert")
+    return _merge(table, source, keys, version, "insert", insert_new_rows)
 
 
 def replace_scopes(df: DataFrame, path: str, scope_cols: list[str], touched: DataFrame | None = None) -> None:

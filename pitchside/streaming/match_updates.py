@@ -1,20 +1,20 @@
 """Structured Streaming upkeep of the match fact and the standings.
 
 Feed files land in a folder over time (schedules, results, late corrections weeks after the
-match, repeats).  A file-source stream reads them; each micro-batch is applied with
-``foreachBatch``:
+match, repeats).  A file-source stream reads them:
 
-1. the batch's rows are merged with the stored current versions and the newest version per
-   match (greatest extracted_at, then feed file) is kept - the merge is order-independent,
-   so late or repeated rows can never roll a match back;
-2. the merged state is committed as table version = batch id + 1; a batch replayed after a
-   restart finds its version committed and only writes its standings again, as the stop may have
-   come before them;
+1. the stream keeps the newest version of every match (greatest extracted_at, then feed file) in its state,
+   keyed by match, and gives each batch only the matches that the new files mention;
+2. ``foreachBatch`` merges these with the stored versions of the same matches and commits table version =
+   batch id + 1.  The table is spread by match id, so a batch reads and writes the buckets of its own matches
+   alone.  The merge does not depend on order, so late or repeated rows can never roll a match back, and
+   a batch replayed after a restart finds its version committed and only writes its standings
+   again, as the stop may have come before them;
 3. standings of the (competition, season) scopes touched by the batch are recomputed from
    the stored matches and written with dynamic partition overwrite, so other scopes are
    untouched and a scope is always replaced whole.
 
-Progress is tracked in the stream's checkpoint folder, so a restart resumes after the last
+Progress and state are kept in the stream's checkpoint folder, so a restart resumes after the last
 committed batch without loss or double counting.
 """
 
@@ -34,27 +34,30 @@ SCOPE = ["competition_id", "season_start"]
 class MatchUpdateStore:
     """Stored state of the streaming upkeep: current match versions and standings."""
 
-    def __init__(self, spark: SparkSession, root: str, competitions: DataFrame):
+    def __init__(self, spark: SparkSession, root: str, competitions: DataFrame, buckets: int = 32):
         self.spark = spark
         self.root = root.rstrip("/")
-        self.versions = VersionedTable(spark, f"{self.root}/match_versions")
+        self.versions = VersionedTable(spark, f"{self.root}/match_versions", ["match_id"], buckets)
         self.standings_path = f"{self.root}/fact_standings_snapshot"
         self.competitions = competitions
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
         version = int(batch_id) + 1
-        stored = self.versions.read(version - 1) if self.versions.is_committed(version - 1) else None
-        incoming = batch.select(*[f.name for f in MATCH_FEED_SCHEMA.fields])
-        merged_input = incoming if stored is None else stored.select(*incoming.columns).unionByName(incoming)
-        merged = current_match_versions(merged_input)
-        self.versions.commit(merged, version, note=f"batch {batch_id}")
-        current = project_matches(self.versions.read(version))
-        # a correction can move a match to another season: the scope it leaves changes too
-        held = current if stored is None else current.unionByName(project_matches(stored))
-        touched = held.join(incoming.select("match_id").distinct(), "match_id", "left_semi")
-        touched = touched.where(F.col("season_start").isNotNull()).select(*SCOPE).distinct()
-        fresh = standings_snapshots(current, self.competitions).join(touched, SCOPE, "left_semi")
-        replace_scopes(fresh, self.standings_path, SCOPE, touched)
+        incoming = batch.select(*[f.name for f in MATCH_FEED_SCHEMA.fields]).persist()
+        try:
+            touched = self.versions.buckets_of(incoming)
+            stored = self.versions.read(version - 1, touched)
+            merged_input = incoming if stored is None else stored.select(*incoming.columns).unionByName(incoming)
+            self.versions.commit(current_match_versions(merged_input), version, f"batch {batch_id}", touched)
+            # a correction can move a match to another season: the scope it leaves changes too
+            held = project_matches(self.versions.read(version, touched))
+            held = held if stored is None else held.unionByName(project_matches(stored))
+            scopes = held.join(incoming.select("match_id").distinct(), "match_id", "left_semi")
+            scopes = scopes.where(F.col("season_start").isNotNull()).select(*SCOPE).distinct()
+            current = project_matches(self.versions.read(version)).join(scopes, SCOPE, "left_semi")
+            replace_scopes(standings_snapshots(current, self.competitions), self.standings_path, SCOPE, scopes)
+        finally:
+            incoming.unpersist()
 
     def match_fact(self) -> DataFrame:
         return project_matches(self.versions.read())
@@ -74,9 +77,10 @@ def run_match_updates(
     reader = spark.readStream.schema(MATCH_FEED_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    stream = reader.parquet(landing_dir)
+    newest = current_match_versions(reader.parquet(landing_dir))
     query = (
-        stream.writeStream.foreachBatch(store.apply_batch)
+        newest.writeStream.outputMode("update")
+        .foreachBatch(store.apply_batch)
         .option("checkpointLocation", checkpoint_dir)
         .trigger(availableNow=True)
         .start()

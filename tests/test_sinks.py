@@ -36,6 +36,27 @@ def test_upsert_is_idempotent_and_insert_never_touches_stored_rows(spark):
     assert rows(table.read(), "k") == [(1, "a"), (2, "B"), (3, "C"), (4, "D")]
 
 
+def test_an_upsert_writes_only_the_buckets_of_its_keys(spark):
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    table = VersionedTable(spark, root, ["k"], buckets=8)
+    table.commit(spark.range(200).selectExpr("id AS k", "'old' AS v"))
+    source = spark.createDataFrame([(7, "new"), (500, "new")], "k int, v string")
+    version = upsert(table, source, ["k"])
+    written = [name for name in os.listdir(table.version_path(version)) if name.startswith("_bucket=")]
+    assert sorted(written) == sorted(f"_bucket={b}" for b in table.buckets_of(source)) and len(written) <= 2
+    want = [(i, "new" if i in (7, 500) else "old") for i in [*range(200), 500]]
+    assert sorted(map(tuple, table.read().collect())) == want
+    assert table.read(1).where("v = 'new'").count() == 0  # earlier versions stay readable
+    insert_new(table, spark.createDataFrame([(7, "later"), (501, "later")], "k long, v string"), ["k"])
+    assert sorted(map(tuple, table.read().collect())) == [*want, (501, "later")]
+    # the number of buckets is the stored table's own; replacing all rows leaves none of the old ones
+    again = VersionedTable(spark, root, ["k"], buckets=3)
+    again.commit(again.read().where("k = 7"))
+    assert [tuple(r) for r in again.read().collect()] == [(7, "new")]
+    again.commit(again.read().where("k = 8"))
+    assert again.read().count() == 0 and again.read().columns == ["k", "v"]
+
+
 def test_replace_scopes_keeps_other_scopes(spark):
     path = os.path.join(tempfile.mkdtemp(prefix="run-", dir="/tmp"), "s")
     schema = "competition_id int, season_start int, v int"
@@ -53,7 +74,7 @@ def test_stream_equals_batch_with_replays(spark, sf_small):
     years = [r[0] for r in feed.select(F.year("extracted_at")).distinct().orderBy(1).collect()]
     for i, y in enumerate(years):
         feed.where(F.year("extracted_at") == y).coalesce(1).write.parquet(os.path.join(landing, f"batch={i:03d}"))
-    store = MatchUpdateStore(spark, os.path.join(ckpt, "store"), comps)
+    store = MatchUpdateStore(spark, os.path.join(ckpt, "store"), comps, buckets=64)
     run_match_updates(spark, landing + "/*", store, os.path.join(ckpt, "checkpoint"), max_files_per_trigger=2)
     expected = land_match_feed(feed)
     assert rows(store.match_fact(), "match_id") == rows(expected, "match_id")
@@ -61,6 +82,11 @@ def test_stream_equals_batch_with_replays(spark, sf_small):
     # replaying an already committed batch leaves the stored state unchanged
     store.apply_batch(feed.where(F.year("extracted_at") == years[0]), 0)
     assert rows(store.match_fact(), "match_id") == rows(expected, "match_id")
+    # one corrected match touches its own bucket alone
+    last = store.versions.current_version()
+    late = feed.where("home_team.id IS NOT NULL AND away_team.id IS NOT NULL").limit(1).withColumn("feed_file", F.lit("late"))
+    store.apply_batch(late, last)
+    assert len([n for n in os.listdir(store.versions.version_path(last + 1)) if n.startswith("_bucket=")]) == 1
     # a restart with the same checkpoint finds nothing new to do
     run_match_updates(spark, landing + "/*", store, os.path.join(ckpt, "checkpoint"))
     assert rows(store.match_fact(), "match_id") == rows(expected, "match_id")
