@@ -7,9 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pitchside.operators import expected_shots, players
 from pitchside.operators import matchlogs as ML
 from pitchside.operators.feed import build_dim_player, current_match_versions, project_matches
+from pitchside.operators.player_matches import typed_player_matches
 from pitchside.operators.provider import land_provider_stats
 from pitchside.operators.standard import ranked_rows
 from pitchside.plans.common import current_matches, table
+from pitchside.sources import headers as HD
 from pitchside.sources.files import files_without_header, matchlog_rows
 
 
@@ -91,3 +93,13 @@ def matchlog_files_reader(spark: SparkSession, root: str) -> DataFrame:
 def matchlog_files_without_header(spark: SparkSession, root: str) -> DataFrame:
     """Raw match-log files that have no header, and so give no rows."""
     return files_without_header(table(spark, root, "matchlog_files"))
+
+
+def any_header_import(spark: SparkSession, root: str) -> DataFrame:
+    """Typed player-match rows of raw files, whatever their columns are called."""
+    return typed_player_matches(HD.any_header_rows(table(spark, root, "matchlog_files")))
+
+
+def files_without_any_header(spark: SparkSession, root: str) -> DataFrame:
+    """Raw files whose first lines name no date, club and minutes, so that the import takes nothing from them."""
+    return HD.files_without_any_header(table(spark, root, "matchlog_files"))

@@ -5,11 +5,22 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from pitchside.operators import aliases as AL
+from pitchside.operators import deliveries as DL
 from pitchside.operators import feed as FD
 from pitchside.operators import provider as PV
 from pitchside.operators import rounds as RD
+from pitchside.operators import standings as ST
+from pitchside.operators.crosswalk import player_crosswalk as crosswalk
+from pitchside.operators.history import MatchHistory
+from pitchside.operators.matches import match_list
+from pitchside.operators.matchlogs import player_lines
+from pitchside.operators.pages import club_pages as clubs
+from pitchside.operators.pages import match_pages as pages
 from pitchside.operators.payloads import newest_standings
+from pitchside.operators.sides import team_match_sides
 from pitchside.plans.common import current_matches, table
+from pitchside.session import new_work_dir
+from pitchside.sinks.tables import VersionedTable, upsert
 from pitchside.sources.payloads import landed_payloads
 
 
@@ -104,3 +115,51 @@ def provider_unresolved(spark: SparkSession, root: str) -> DataFrame:
 def unresolved_round_names(spark: SparkSession, root: str) -> DataFrame:
     """Club names of round-result files that match no team."""
     return RD.unresolved_round_names(table(spark, root, "round_results"), table(spark, root, "teams"))
+
+
+def import_deliveries(spark: SparkSession, deliveries: DataFrame, feed: DataFrame, warehouse: str | None = None) -> DataFrame:
+    """Read whole provider deliveries (source_file, received_at, content) and store their player lines.
+
+    The lines are upserted into ``fact_player_match_stats``; returns per delivery how many records
+    were mapped and skipped.
+    """
+    versions, records = FD.current_match_versions(feed), DL.delivery_records(deliveries)
+    keys = ["match_id", "player_id"]
+    store = VersionedTable(spark, f"{warehouse or new_work_dir(spark, 'warehouse')}/fact_player_match_stats", keys)
+    upsert(store, PV.land_provider_stats(records, versions).where("player_id IS NOT NULL"), keys)
+    return DL.delivery_report(deliveries, records, versions)
+
+
+def match_history(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    """Every version of every match with its period of validity, stored under ``store``.
+
+    Called again with other feed rows, it puts them where they belong in the stored history.
+    """
+    history = MatchHistory(spark, store or new_work_dir(spark, "match-history"))
+    history.add(table(spark, root, "match_feed"))
+    return history.read()
+
+
+def match_pages(spark: SparkSession, root: str) -> DataFrame:
+    """One row per match with all that its page shows."""
+    matches = current_matches(spark, root)
+    names = match_list(matches, table(spark, root, "competitions"))
+    return pages(matches, names, dim_team(spark, root), team_match_sides(matches), land_provider_stats(spark, root))
+
+
+def club_pages(spark: SparkSession, root: str) -> DataFrame:
+    """One row per club with all that its page shows."""
+    matches = current_matches(spark, root)
+    history = ST.season_history(ST.standings_snapshots(matches, table(spark, root, "competitions")))
+    return clubs(team_alias_groups(spark, root), history, team_match_sides(matches), build_dim_player(spark, root))
+
+
+def player_crosswalk(spark: SparkSession, root: str) -> DataFrame:
+    """The ids that squad lists, match logs and provider records give to each player."""
+    return crosswalk(
+        table(spark, root, "squad_players"),
+        table(spark, root, "season_standard"),
+        table(spark, root, "continental_standard"),
+        player_lines(table(spark, root, "match_logs")),
+        land_provider_stats(spark, root),
+    )
