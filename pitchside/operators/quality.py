@@ -7,7 +7,7 @@ from it.  The check order is the order of :data:`CHECK_NAMES`.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 CHECK_NAMES = (
@@ -27,6 +27,32 @@ FRESHNESS_DAYS = 7
 MAX_MINUTES = 120
 
 
+_BAD_SCORE = (
+    "score.full_time.home IS NULL OR score.full_time.away IS NULL OR score.full_time.home < 0 OR score.full_time.away < 0"
+)
+#: What the checks need to know of each table.  ``_copy`` numbers the rows of a match id, ``_known`` is null for a
+#: line whose match isn't stored.
+MEASURES = {
+    "match_feed": {"bad": f"count_if(status = 'FINISHED' AND ({_BAD_SCORE}))", "fin": "count_if(status = 'FINISHED')"},
+    "fact_match": {"dup": "count_if(_copy = 2)", "matches": "count(*)"},
+    "fact_player_match_stats": {
+        "orphans": "count_if(_known IS NULL)",
+        "acc": "count_if(pass_accuracy < 0 OR pass_accuracy > 1)",
+        "mins": f"count_if(minutes < 0 OR minutes > {MAX_MINUTES})",
+        "stat_rows": "count(*)",
+    },
+    "dim_team": {"teams": "count(*)"},
+    "fact_standings_snapshot": {"snaps": "count(*)"},
+    "dim_date": {"d": "max(date_id)"},
+}
+
+
+def measured(df: DataFrame, table: str) -> tuple[DataFrame, Observation]:
+    """``df`` that takes the measures of ``table`` as it is written, and where they can be read afterwards."""
+    seen = Observation()
+    return df.observe(seen, *[F.expr(measure).alias(name) for name, measure in MEASURES[table].items()]), seen
+
+
 class QualityCheckFailed(RuntimeError):
     """Raised after logging when at least one check has status FAIL."""
 
@@ -49,9 +75,6 @@ def run_quality_checks(
     (a left join to the distinct fact ids), and the ten result rows are unpivoted from the
     one-row aggregates.
     """
-    spark = fact_match.sparkSession
-    mock = mode == "mock"
-    nonempty_fail = "WARN" if mock else "FAIL"
     fact_ids = fact_match.groupBy("match_id").agg(F.count("*").alias("_n"))
     fact_part = fact_ids.agg(F.count_if(F.col("_n") > 1).alias("dup"), F.coalesce(F.sum("_n"), F.lit(0)).alias("matches"))
     known = fact_ids.select("match_id", F.lit(True).alias("_known"))
@@ -61,13 +84,8 @@ def run_quality_checks(
         F.count_if((F.col("minutes") < 0) | (F.col("minutes") > MAX_MINUTES)).alias("mins"),
         F.count("*").alias("stat_rows"),
     )
-    bad_score = (
-        "score.full_time.home IS NULL OR score.full_time.away IS NULL "
-        "OR score.full_time.home < 0 OR score.full_time.away < 0"
-    )
     feed_part = feed.agg(
-        F.expr(f"count_if(status = 'FINISHED' AND ({bad_score}))").alias("bad"),
-        F.count_if(F.col("status") == "FINISHED").alias("fin"),
+        *[F.expr(measure).alias(name) for name, measure in MEASURES["match_feed"].items()]
     )
     parts = [
         fact_part.selectExpr("stack(2, 'dup', CAST(dup AS DOUBLE), 'matches', CAST(matches AS DOUBLE)) AS (k, v)"),
@@ -85,7 +103,13 @@ def run_quality_checks(
         metrics = metrics.unionByName(p)
     names = ["dup", "matches", "orphans", "acc", "mins", "stat_rows", "teams", "snaps", "d", "bad", "fin"]
     figures = metrics.groupBy().agg(*[F.max(F.when(F.col("k") == n, F.col("v"))).alias(n) for n in names])
-    figures = figures.withColumn("d", F.expr("date_from_unix_date(CAST(d AS INT))"))
+    return check_results(figures.withColumn("d", F.expr("date_from_unix_date(CAST(d AS INT))")), today, mode)
+
+
+def check_results(figures: DataFrame, today: str, mode: str = "api") -> DataFrame:
+    """The ten results from one row with all measures."""
+    mock = mode == "mock"
+    nonempty_fail = "WARN" if mock else "FAIL"
     query = f"""
     SELECT inline(array(
         named_struct('_order', 0, 'check_name', 'no_duplicate_match_id',
@@ -117,7 +141,7 @@ def run_quality_checks(
     ))
     FROM {{figures}}
     """
-    rows = spark.sql(query, figures=figures)
+    rows = figures.sparkSession.sql(query, figures=figures)
     severity = "CASE status WHEN 'PASS' THEN 'INFO' WHEN 'WARN' THEN 'WARN' ELSE 'ERROR' END"
     return rows.selectExpr("check_name", "status", f"{severity} AS severity", "metric_value", "_order")
 

@@ -11,7 +11,7 @@ import json
 import uuid
 from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pitchside.operators import feed as FD
@@ -34,6 +34,7 @@ from pitchside.sinks.tables import (
 
 DEFAULT_CUT = "2024-01-01 00:00:00"
 SCOPE = ["competition_id", "season_start"]
+STAT_COLUMNS = ["match_id", "player_id", "minutes", "goals", "assists", "shots", "pass_accuracy"]
 SCOPE_TYPES = {"competition_id": "int", "season_start": "int"}
 
 
@@ -46,7 +47,7 @@ def _split_feed(spark: SparkSession, root: str, cut: str) -> tuple[DataFrame, Da
 def upsert_fact_match(spark: SparkSession, root: str, cut: str = DEFAULT_CUT, warehouse: str | None = None) -> DataFrame:
     """Match fact stored from versions landed before ``cut``, then upserted with later ones."""
     _, before, after = _split_feed(spark, root, cut)
-    store = VersionedTable(spark, f"{warehouse or new_work_dir(spark, 'warehouse')}/fact_match")
+    store = VersionedTable(spark, f"{warehouse or new_work_dir(spark, 'warehouse')}/fact_match", ["match_id"])
     store.commit(FD.land_match_feed(before), note="initial load")
     upsert(store, FD.land_match_feed(after), ["match_id"])
     return store.read()
@@ -55,7 +56,7 @@ def upsert_fact_match(spark: SparkSession, root: str, cut: str = DEFAULT_CUT, wa
 def insert_new_dates(spark: SparkSession, root: str, cut: str = DEFAULT_CUT, warehouse: str | None = None) -> DataFrame:
     """Date dimension stored before ``cut``, then extended with unseen dates only."""
     _, before, after = _split_feed(spark, root, cut)
-    store = VersionedTable(spark, f"{warehouse or new_work_dir(spark, 'warehouse')}/dim_date")
+    store = VersionedTable(spark, f"{warehouse or new_work_dir(spark, 'warehouse')}/dim_date", ["date_id"])
     store.commit(FD.build_dim_date(FD.land_match_feed(before)), note="initial load")
     insert_new(store, FD.build_dim_date(FD.land_match_feed(after)), ["date_id"])
     return store.read()
@@ -99,21 +100,29 @@ def delete_legacy_matches(spark: SparkSession, root: str, warehouse: str | None
     return counts
 
 
-def warehouse_inputs(spark: SparkSession, root: str) -> dict[str, DataFrame]:
-    """Built warehouse tables as DataFrames (API matches, match-log matches, stats, dims)."""
+def warehouse_inputs(spark: SparkSession, root: str, staging: str) -> dict[str, DataFrame]:
+    """Built warehouse tables as DataFrames (API matches, match-log matches, stats, dims).
+
+    What several of them need is read from the feeds once and kept under ``staging``.
+    """
+
+    def staged(df: DataFrame, name: str) -> DataFrame:
+        df.write.parquet(f"{staging}/{name}")
+        return spark.read.schema(df.schema).parquet(f"{staging}/{name}")
+
     feed = table(spark, root, "match_feed")
-    versions = FD.current_match_versions(feed)
+    versions = staged(FD.current_match_versions(feed), "match_versions")
     current = FD.project_matches(versions)
     logs = table(spark, root, "match_logs")
     comps = table(spark, root, "competitions")
-    voted = ML.vote_matches(ML.side_candidates(logs))
+    voted = staged(ML.vote_matches(ML.side_candidates(logs)), "voted_matches")
     return {
         "feed": feed,
         "current": current,
         "log_matches": ML.log_matches_as_fact(voted, comps),
         "voted": voted,
-        "log_lines": ML.player_line_columns(ML.player_lines(logs)),
-        "provider_lines": PV.land_provider_stats(table(spark, root, "provider_stats"), versions),
+        "log_lines": staged(ML.player_line_columns(ML.player_lines(logs)), "log_lines"),
+        "provider_lines": staged(PV.land_provider_stats(table(spark, root, "provider_stats"), versions), "provider_lines"),
         "dim_team": FD.build_dim_team(table(spark, root, "teams"), feed),
         "dim_player": FD.build_dim_player(table(spark, root, "squad_players")),
         "dim_competition": FD.build_dim_competition(comps),
@@ -122,25 +131,76 @@ def warehouse_inputs(spark: SparkSession, root: str) -> dict[str, DataFrame]:
     }
 
 
-def _stats_for_checks(w: dict[str, DataFrame]) -> DataFrame:
-    cols = ["match_id", "minutes", "pass_accuracy"]
-    return w["log_lines"].select(*cols).unionByName(w["provider_lines"].select(*cols))
+def build_warehouse(spark: SparkSession, root: str, base: str) -> dict[str, object]:
+    """Build the warehouse under ``base`` from all landed feeds; returns the measures taken while it was written."""
+    seen = []
 
+    def watched(df: DataFrame, name: str) -> DataFrame:
+        df, observation = QC.measured(df, name)
+        seen.append(observation)
+        return df
 
-def run_quality_checks(spark: SparkSession, root: str, today: str = "2025-06-30", mode: str = "api") -> DataFrame:
-    """The ten data-quality checks over the warehouse built from the landed feeds."""
-    w = warehouse_inputs(spark, root)
-    fact = w["current"].select("match_id").unionByName(w["voted"].select("match_id"))
-    results = QC.run_quality_checks(
-        fact,
-        _stats_for_checks(w),
-        w["dim_team"],
-        ST.standings_snapshots(w["current"], w["competitions"]),
-        w["dim_date"],
-        w["feed"],
-        today,
-        mode,
+    def store(df: DataFrame, name: str, keys: list[str]) -> DataFrame:
+        table_ = VersionedTable(spark, f"{base}/{name}", keys)
+        table_.commit(df, note="load")
+        return table_.read()
+
+    feed, logs, comps = (table(spark, root, name) for name in ("match_feed", "match_logs", "competitions"))
+    current = store(FD.land_match_feed(watched(feed, "match_feed")), "feed_match", ["match_id"])
+    matches = current.unionByName(ML.log_matches_as_fact(ML.vote_matches(ML.side_candidates(logs)), comps))
+    copy = F.row_number().over(Window.partitionBy("match_id").orderBy("competition_id"))
+    fact = store(watched(matches.withColumn("_copy", copy), "fact_match").drop("_copy"), "fact_match", ["match_id"])
+
+    lines = ML.player_line_columns(ML.player_lines(logs)).select(*STAT_COLUMNS).unionByName(
+        PV.land_provider_stats(table(spark, root, "provider_stats"), FD.current_match_versions(feed)).select(*STAT_COLUMNS)
     )
+    known = fact.select("match_id").distinct().withColumn("_known", F.lit(True))
+    lines = watched(lines.join(known, "match_id", "left"), "fact_player_match_stats").drop("_known")
+    store(lines, "fact_player_match_stats", ["match_id", "player_id"])
+    store(watched(FD.build_dim_team(table(spark, root, "teams"), feed), "dim_team"), "dim_team", ["team_id"])
+    store(watched(FD.build_dim_date(current), "dim_date"), "dim_date", ["date_id"])
+    snapshots = watched(ST.standings_snapshots(current, comps), "fact_standings_snapshot")
+    replace_scopes(snapshots, f"{base}/fact_standings_snapshot", SCOPE)
+    return {name: value for observation in seen for name, value in observation.get.items()}
+
+
+def log_checks(results: DataFrame, run_id: str, path: str) -> DataFrame:
+    """Append the check results of a run to the table under ``path``; returns the run's rows as stored."""
+    rows = results.select(
+        F.expr("uuid()").alias("check_id"),
+        F.lit(run_id).alias("run_id"),
+        "check_name",
+        "status",
+        "severity",
+        "metric_value",
+        F.lit(None).cast("double").alias("threshold"),
+        F.lit("{}").alias("details"),
+        F.current_timestamp().cast("timestamp_ntz").alias("created_at"),
+    )
+    rows.write.mode("append").parquet(path)
+    return results.sparkSession.read.parquet(path).where(F.col("run_id") == run_id)
+
+
+def run_quality_checks(
+    spark: SparkSession,
+    root: str,
+    today: str = "2025-06-30",
+    mode: str = "api",
+    warehouse: str | None = None,
+    raise_on_fail: bool = False,
+) -> DataFrame:
+    """Build the warehouse and check it by what was measured while it was written.
+
+    All results are appended to its ``data_quality_check`` table.  With ``raise_on_fail`` a check that fails
+    then stops the run.
+    """
+    base = warehouse or new_work_dir(spark, "warehouse")
+    measures = build_warehouse(spark, root, base)
+    schema = ", ".join(f"{name} {'date' if name == 'd' else 'long'}" for name in measures)
+    results = QC.check_results(spark.createDataFrame([tuple(measures.values())], schema), today, mode)
+    logged = log_checks(results, str(uuid.uuid4()), f"{base}/data_quality_check")
+    if raise_on_fail:
+        QC.raise_on_failure(logged)
     return QC.check_rows(results)
 
 
@@ -170,24 +230,23 @@ def batch_refresh(
     # a run that stops on the way leaves this row
     start_row = [(run_id, started, None, "RUNNING", mode, None, None, None, None, None)]
     spark.createDataFrame(start_row, schema).write.mode("append").parquet(run_log)
-    w = warehouse_inputs(spark, root)
     timings: dict[str, int] = {}
 
     def tick(stage: str, t0: datetime) -> None:
         timings[stage] = int((datetime.now(timezone.utc).replace(tzinfo=None) - t0).total_seconds() * 1000)
 
+    t0 = datetime.now(timezone.utc).replace(tzinfo=None)
+    w = warehouse_inputs(spark, root, new_work_dir(spark, "staging"))
+    tick("extract", t0)
+
     t0 = datetime.now(timezone.utc).replace(tzinfo=None)
     api = w["current"]
     log_scope_ids = ML.scopes_to_compute(w["voted"], api, w["competitions"]) if mode == "hybrid" else None
     fact = api
     if log_scope_ids is not None:
         fact = api.unionByName(w["log_matches"].join(log_scope_ids, SCOPE, "left_semi"))
-    line_columns = ["match_id", "player_id", "minutes", "goals", "assists", "shots", "pass_accuracy"]
     stored_logs = w["log_lines"].join(fact.select("match_id"), "match_id", "left_semi")
-    lines = w["provider_lines"].select(*line_columns).unionByName(stored_logs.select(*line_columns))
-    tick("extract", t0)
-
-    t0 = datetime.now(timezone.utc).replace(tzinfo=None)
+    lines = w["provider_lines"].select(*STAT_COLUMNS).unionByName(stored_logs.select(*STAT_COLUMNS))
     tables = {
         "dim_team": (w["dim_team"], ["team_id"]),
         "dim_player": (w["dim_player"], ["player_id"]),
@@ -229,18 +288,7 @@ def batch_refresh(
         today,
         "mock" if mode == "mock" else "api",
     )
-    checks = results.select(
-        F.expr("uuid()").alias("check_id"),
-        F.lit(run_id).alias("run_id"),
-        "check_name",
-        "status",
-        "severity",
-        "metric_value",
-        F.lit(None).cast("double").alias("threshold"),
-        F.lit("{}").alias("details"),
-        F.current_timestamp().cast("timestamp_ntz").alias("created_at"),
-    )
-    checks.write.mode("append").parquet(f"{base}/data_quality_check")
+    log_checks(results, run_id, f"{base}/data_quality_check")
     tick("dq", t0)
 
     logged_checks = spark.read.parquet(f"{base}/data_quality_check")

@@ -10,10 +10,17 @@ from pitchside.operators import standard as SD
 from pitchside.operators import study as SY
 from pitchside.plans.common import table
 from pitchside.session import new_work_dir
-from pitchside.sinks.tables import export_csv, patch_meta, read_scoped, replace_scopes
+from pitchside.sinks.tables import VersionedTable, export_csv, patch_record, read_scoped, replace_scopes
 from pitchside.sources.files import matchlog_rows, read_player_matches
 
 
+def built_once(df: DataFrame) -> DataFrame:
+    """``df`` written to the shared work folder and read back, for jobs that use it several times."""
+    path = new_work_dir(df.sparkSession, "study-rows")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def player_match(spark: SparkSession, root: str, competition: str = SY.DEFAULT_COMPETITION) -> DataFrame:
     return SY.study_player_match(table(spark, root, "match_logs"), competition)
 
@@ -44,13 +51,13 @@ def player_season_dedupe(spark: SparkSession, root: str) -> DataFrame:
 
 def study_progression(spark: SparkSession, root: str, min_minutes: int = 600) -> DataFrame:
     """Season-on-season progression score per player."""
-    return SY.study_progression(deduped(spark, root), min_minutes)
+    return SY.study_progression(built_once(deduped(spark, root)), min_minutes)
 
 
 def player_profiles(spark: SparkSession, root: str, min_minutes: int = 600) -> DataFrame:
     """Most regular, most improved and most undervalued player per season."""
-    pm = player_match(spark, root)
-    d = SY.player_season_dedupe(SY.study_player_season(pm))
+    pm = built_once(player_match(spark, root))
+    d = built_once(SY.player_season_dedupe(SY.study_player_season(pm)))
     return SY.player_profiles(SY.study_regularity(pm, min_minutes), SY.study_progression(d, min_minutes), d, min_minutes)
 
 
@@ -110,22 +117,22 @@ def study_refresh(
 ) -> DataFrame:
     """Whole player-study run; returns the manifest of the written tables.
 
-    Rebuilt seasons replace the same seasons in the stored study tables (partitioned by
-    season), other stored seasons are kept; progression is recomputed over stored plus new
-    seasons; a manifest (rows and seasons per table) is written and the meta record patched.
+    Rebuilt seasons replace the same seasons in the stored study tables (partitioned by season), also where a table has
+    no row left for one; other stored seasons are kept.  Progression is recomputed over stored plus new
+    seasons; a manifest (rows and seasons per table) is written and the stored meta record patched.
     """
     base = store or new_work_dir(spark, "study")
-    pm = SY.study_player_match(table(spark, root, "match_logs"), competition)
+    pm = built_once(SY.study_player_match(table(spark, root, "match_logs"), competition))
+    rebuilt = pm.select("season_start").distinct()
     seasons = SY.player_season_dedupe(SY.study_player_season(pm))
     regularity = SY.study_regularity(pm, min_minutes)
-    scope = ["season_start"]
     written = {
         "player_match": (pm, SY.PLAYER_MATCH_COLUMNS),
         "player_season": (seasons, SY.PLAYER_SEASON_COLUMNS),
         "regularity": (regularity, regularity.columns),
     }
     for name, (df, _) in written.items():
-        replace_scopes(df, f"{base}/{name}", scope)
+        replace_scopes(df, f"{base}/{name}", ["season_start"], rebuilt)
     stored_seasons = read_scoped(
         spark, f"{base}/player_season", SY.PLAYER_SEASON_COLUMNS, {"season_start": "int"}, seasons.schema
     )
@@ -144,8 +151,7 @@ def study_refresh(
     for p in parts[1:]:
         manifest = manifest.unionByName(p)
     manifest.coalesce(1).write.mode("overwrite").parquet(f"{base}/_manifest")
-    meta = spark.createDataFrame([("study created", {"competition": competition})], "notes string, meta map<string,string>")
-    patch_meta(meta, f"refreshed {competition}", {"min_minutes": str(min_minutes)}).write.mode("overwrite").parquet(f"{base}/_meta")
+    patch_record(VersionedTable(spark, f"{base}/_meta"), f"refreshed {competition}", {"competition": competition, "min_minutes": str(min_minutes)})
     return spark.read.parquet(f"{base}/_manifest")
 
 

@@ -19,7 +19,7 @@ from collections.abc import Iterable
 from datetime import datetime, timezone
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -39,7 +39,7 @@ class VersionedTable:
     stays as it was created.
     """
 
-    def __init__(self, spark: SparkSession, root: str, keys: Iterable[str] = (), buckets: int = 32):
+    def __init__(self, spark: SparkSession, root: str, keys: Iterable[str] = (), buckets: int = 16):
         self.spark = spark
         self.root = root.rstrip("/")
         self.keys = list(keys)
@@ -74,13 +74,13 @@ class VersionedTable:
         stored = None if commits is None else commits.agg(F.max("bucket_count")).first()[0]
         return stored or self._buckets
 
-    def bucket(self) -> Column:
+    def bucket(self, count: int) -> Column:
         """The bucket of a row; a key counts by its text, so that an int and a long agree."""
-        return F.pmod(F.xxhash64(*[F.col(k).cast("string") for k in self.keys]), F.lit(self.bucket_count())).cast("int")
+        return F.pmod(F.xxhash64(*[F.col(k).cast("string") for k in self.keys]), F.lit(count)).cast("int")
 
     def buckets_of(self, rows: DataFrame) -> list[int]:
         """The buckets that hold the keys of ``rows``."""
-        return sorted(r[0] for r in rows.select(self.bucket()).distinct().collect())
+        return sorted(r[0] for r in rows.select(self.bucket(self.bucket_count())).distinct().collect())
 
     def read(self, version: int | None = None, buckets: Iterable[int] | None = None) -> DataFrame | None:
         """The table as of ``version`` (default: the current one), or only some of its buckets."""
@@ -110,19 +110,19 @@ class VersionedTable:
 
         ``df`` takes the place of the whole table, or of the given ``buckets`` alone.
         """
-        current = self.current_version()
-        v = (current or 0) + 1 if version is None else version
-        if self.is_committed(v):
+        commits = self.committed_versions()
+        done = [] if commits is None else commits.select("version", "bucket_count").distinct().collect()
+        v = max((r["version"] for r in done), default=0) + 1 if version is None else version
+        if any(r["version"] == v for r in done):
             return v
         count, filled, emptied = None, None, None
         if self.keys:
-            count = self.bucket_count()
-            replaced = set(range(count) if buckets is None else buckets)
-            spread = df.withColumn(BUCKET, self.bucket())
+            count = max((r["bucket_count"] or 0 for r in done), default=0) or self._buckets
+            seen = Observation()
+            spread = df.withColumn(BUCKET, self.bucket(count)).observe(seen, F.collect_set(BUCKET).alias("filled"))
             spread.hint("rebalance", BUCKET).write.mode("overwrite").partitionBy(BUCKET).parquet(self.version_path(v))
-            found = self.spark.read.schema(spread.schema).parquet(self.version_path(v)).select(BUCKET).distinct()
-            filled = sorted(r[0] for r in found.collect())
-            emptied = sorted(replaced.difference(filled))
+            filled = sorted(seen.get["filled"] or [])
+            emptied = sorted(set(range(count) if buckets is None else buckets).difference(filled))
         else:
             df.write.mode("overwrite").parquet(self.version_path(v))
         row = [(int(v), datetime.now(timezone.utc).replace(tzinfo=None), note, count, filled, emptied, df.schema.json())]
@@ -231,6 +231,15 @@ def patch_meta(meta: DataFrame, note: str, patch: dict[str, str]) -> DataFrame:
     )
 
 
+def patch_record(table: VersionedTable, note: str, patch: dict[str, str]) -> DataFrame:
+    """Patch the one record that ``table`` holds, or begin it; the new record replaces the old one as a whole."""
+    stored = table.read()
+    if stored is None:
+        stored = table.spark.createDataFrame([(None, {})], "notes string, meta map<string,string>")
+    table.commit(patch_meta(stored, note, patch), note=note)
+    return table.read()
+
+
 def export_csv(df: DataFrame, path: str) -> None:
     """Write any result as CSV files with a header row, into a new folder."""
     df.write.options(**CSV_FORMAT).csv(path)
