@@ -32,26 +32,30 @@ def written(df: DataFrame, purpose: str, compression: str = "zstd") -> DataFrame
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def with_places(docs: DataFrame) -> DataFrame:
-    """``docs`` with ``_place``: the file and line that a row was read from, which no other row has.
+def with_places(docs: DataFrame) -> tuple[DataFrame, str]:
+    """``docs`` with a column for the file and line that a row was read from, which no other row has, and its name.
 
     Rows that don't come from Parquet files are written to some first.
     """
-    try:
-        source = docs.metadataColumn("_metadata")
-        return docs.withColumn("_place", F.struct(source["file_path"].alias("file"), source["row_index"].alias("row")))
-    except AnalysisException:
-        docs = written(docs, "rows")
-        source = docs.metadataColumn("_metadata")
-        return docs.withColumn("_place", F.struct(source["file_path"].alias("file"), source["row_index"].alias("row")))
-
-
-def without_places(placed: DataFrame, places: DataFrame) -> DataFrame:
-    """The rows of ``placed`` whose ``_place`` is not in ``places``.
+    name = "_place"
+    while name in docs.columns:
+        name += "_"
+    for rows in (lambda: docs, lambda: written(docs, "rows")):
+        try:
+            placed = rows()
+            source = placed.metadataColumn("_metadata")
+            return placed.withColumn(name, F.struct(source["file_path"].alias("file"), source["row_index"].alias("row"))), name
+        except AnalysisException as error:
+            reason = error
+    raise reason
+
+
+def without_places(placed: DataFrame, name: str, places: DataFrame) -> DataFrame:
+    """The rows of ``placed`` whose place is not in ``places``, a frame with one column.
 
     The places are written first: Spark then knows their size, and sends them to the texts if they are few.
     """
-    return placed.join(written(places.select("_place").distinct(), "places"), "_place", "left_anti").drop("_place")
+    return placed.join(written(places.toDF(name).distinct(), "places"), name, "left_anti")
 
 
 def small_batches(batches: Iterator[pa.RecordBatch], rows: int = 256) -> Iterator[pa.RecordBatch]:

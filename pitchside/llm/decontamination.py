@@ -238,6 +238,6 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, root: str) -> DataFr
 
     Rows are told apart by their place, so ids that are null or repeat change nothing.
     """
-    placed = with_places(docs)
-    leaks = contaminated(placed.select(F.col("_place").alias("doc_id"), "text"), table(spark, root, "benchmark"))
-    return without_places(placed, leaks.select(F.col("doc_id").alias("_place"))).select(docs.columns)
+    placed, place = with_places(docs)
+    leaks = contaminated(placed.select(F.col(place).alias("doc_id"), "text"), table(spark, root, "benchmark"))
+    return without_places(placed, place, leaks.select("doc_id")).select(docs.columns)

@@ -169,7 +169,7 @@ def keep_one_of_each(spark: SparkSession, docs: DataFrame, root: str) -> DataFra
     Rows are told apart by their place, so ids that are null or repeat change nothing.  Null and empty texts are
     near-duplicates of each other.
     """
-    placed = with_places(docs)
-    row = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_place").alias("doc_id")
+    placed, place = with_places(docs)
+    row = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.col(place).alias("place")).alias("doc_id")
     found = near_duplicates(placed.select(row, "text"))
-    return without_places(placed, found.where("doc_id != component_id").select("doc_id._place")).select(docs.columns)
+    return without_places(placed, place, found.where("doc_id != component_id").select("doc_id.place")).select(docs.columns)

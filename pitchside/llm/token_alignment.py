@@ -30,6 +30,8 @@ _UNIT = re.compile(rf"(?:[ \n]\s*+|[.,]){_BODY}(?:[^\S \n]\s*+{_BODY})*+")
 _CROSSING = re.compile("[^▁]▁|[A-Za-z][.,]|.\n|\n.", re.DOTALL)
 _BYTE_PIECE = re.compile(r"<0x([0-9A-F]{2})>")
 
+BROADCAST_PAIRS = 2_000_000
+
 ALIGNED = "n_a long, n_b long, n_groups long, n_links long, groups string, pairs array<long>, times array<long>"
 
 
@@ -54,14 +56,21 @@ def byte_decoder() -> dict[str, int]:
     return {chr(b): b for b in plain} | {chr(0x100 + i): b for i, b in enumerate(others)}
 
 
-def token_ends(stops: np.ndarray, tokens: list[bytes]) -> np.ndarray:
-    """The byte at which each token ends, from the tokenizer's spans and the tokens' own bytes.
+def byte_places(text: str, places: np.ndarray) -> np.ndarray:
+    """Places between characters as places between bytes."""
+    points = np.frombuffer(text.encode("utf-32-le"), "<u4")
+    return np.concatenate([[0], np.cumsum(1 + (points > 0x7F) + (points > 0x7FF) + (points > 0xFFFF))])[places]
+
+
+def token_ends(stops: np.ndarray | None, tokens: list[bytes]) -> np.ndarray:
+    """The byte at which each token ends, from the ends of the tokenizer's spans and the tokens' own bytes.
 
-    Spans are right where tokens hold whole characters.  Tokens that share a character, or are one byte of
-    it, have spans that overlap or are empty: there the decoded bytes are counted.
+    A span as long as its token is a coarse cut.  Tokens that share a character, or are one byte of it, have spans
+    that are longer or empty: there the decoded bytes are counted.
     """
     sizes = np.fromiter(map(len, tokens), np.int64, len(tokens))
-    return np.where(np.diff(stops, prepend=0) == sizes, stops, np.cumsum(sizes))
+    counted = np.cumsum(sizes)
+    return counted if stops is None else np.where(np.diff(stops, prepend=0) == sizes, stops, counted)
 
 
 def slices(data: np.ndarray, edges: np.ndarray) -> list[bytes]:
@@ -100,20 +109,33 @@ class Aligner:
             missing = set().union(*found).difference(self._known)
         # these would merge with a unit that is put before or after them
         alone = [unit for unit in missing if unit[0] in ".," or unit[-1].isspace()]
-        for units in [[unit] for unit in alone] + [list(missing.difference(alone))]:
+        others = missing.difference(alone)
+        ascii_only = [unit for unit in others if unit.isascii()]
+        for units in [[unit] for unit in alone] + [ascii_only, list(others.difference(ascii_only))]:
             if units:
                 self._learn(units)
         return [[self._known[unit] for unit in units] for units in found]
 
     def _learn(self, units: list[str]) -> None:
-        """Encode the units as one text and take the alignment apart at their ends."""
-        text = "".join(units)
-        data = text.encode()
-        a = self._a.encode(text, add_special_tokens=False)
+        """Encode the units as a few texts and take the alignment apart at their ends."""
+        texts = ["".join(units[at : at + 64]) for at in range(0, len(units), 64)]
+        a = [self._a.encode(text, add_special_tokens=False) for text in texts]
+        ids_a = np.array([i for one in a for i in one.ids])
         # a line break never merges with what follows: behind it a unit is cut as it is within a text
-        b = self._b.encode("\n" + text, return_type="proto").pieces[2:]
-        ids_a, ids_b = a.ids, [piece.id for piece in b]
-        bytes_a, bytes_b = [self._bytes_a[i] for i in ids_a], [self._bytes_b[i] for i in ids_b]
+        if data := "".join(texts).encode() if all(map(str.isascii, texts)) else b"":
+            ids_b = np.concatenate([self._b.encode("\n" + text, return_type="numpy")[2:] for text in texts])
+            stops_a = stops_b = None  # every character is a byte: the tokens' own sizes are their spans
+        else:
+            whole = [text.encode() for text in texts]
+            data = b"".join(whole)
+            b = [self._b.encode(b"\n" + text, return_type="offset_mapping") for text in whole]
+            ids_b = np.array([i for one in b for i in one["ids"][2:]])
+            before = np.cumsum([0, *map(len, whole)]).tolist()
+            stops_a = np.concatenate([
+                at + byte_places(text, np.array([stop for _, stop in one.offsets])) for at, text, one in zip(before, texts, a, strict=False)
+            ])
+            stops_b = np.concatenate([at - 1 + np.array([stop for _, stop in one["offsets"][2:]]) for at, one in zip(before, b, strict=False)])
+        bytes_a, bytes_b = [self._bytes_a[i] for i in ids_a.tolist()], [self._bytes_b[i] for i in ids_b.tolist()]
         if b"".join(bytes_a) != data or b"".join(bytes_b) != data:
             if len(units) == 1:
                 self._known[units[0]] = None
@@ -121,14 +143,9 @@ class Aligner:
                 self._learn(units[: len(units) // 2])
                 self._learn(units[len(units) // 2 :])
             return
-        stops_a = np.array([stop for _, stop in a.offsets])
-        if len(data) > len(text):  # character offsets as byte offsets
-            points = np.frombuffer(text.encode("utf-32-le"), "<u4")
-            stops_a = np.cumsum(1 + (points > 0x7F) + (points > 0x7FF) + (points > 0xFFFF))[stops_a - 1]
-        ends_a = token_ends(stops_a, bytes_a)
-        ends_b = token_ends(np.array([piece.end for piece in b]) - 1, bytes_b)
+        ends = token_ends(stops_a, bytes_a), token_ends(stops_b, bytes_b)
         unit_ends = np.cumsum([len(unit.encode()) for unit in units])
-        self._known.update(zip(units, aligned_units(np.array(ids_a), np.array(ids_b), ends_a, ends_b, unit_ends), strict=True))
+        self._known.update(zip(units, aligned_units(ids_a, ids_b, *ends, unit_ends), strict=True))
 
 
 def aligned_units(ids_a: np.ndarray, ids_b: np.ndarray, ends_a: np.ndarray, ends_b: np.ndarray, unit_ends: np.ndarray) -> Iterator[Unit]:
@@ -180,7 +197,7 @@ def align_tokens(docs: DataFrame, tokenizer_json: str, model: bytes) -> DataFram
         if key not in _aligners:
             _aligners[key] = Aligner(tokenizer_json, model)
         aligner = _aligners[key]
-        for batch in small_batches(batches, 64):
+        for batch in small_batches(batches):
             texts = [text or "" for text in batch.column(1).to_pylist()]
             rows = [aligned_text(units if text else [None]) for text, units in zip(texts, aligner.units(texts), strict=True)]
             pairs, times = ([r[k] for r in rows] for k in (5, 6))
@@ -201,9 +218,13 @@ def aligned_text(units: list[Unit | None]) -> tuple:
         return 0, 0, 0, 0, "", none, none
     groups, n_a, n_b, n_groups, pairs, times = zip(*units, strict=True)
     times = np.frombuffer(b"".join(times), np.int64)
-    pairs, place = np.unique(np.frombuffer(b"".join(pairs), np.int64), return_inverse=True)
-    total = np.zeros(len(pairs), np.int64)
-    np.add.at(total, place, times)
+    pairs = np.frombuffer(b"".join(pairs), np.int64)
+    if times.max() < 100:
+        pairs, total = np.unique(np.repeat(pairs, times), return_counts=True)
+    else:
+        pairs, place = np.unique(pairs, return_inverse=True)
+        total = np.zeros(len(pairs), np.int64)
+        np.add.at(total, place, times)
     return sum(n_a), sum(n_b), sum(n_groups), int(times.sum()), ";".join(groups), pairs, total
 
 
@@ -219,11 +240,13 @@ def link_counts(aligned: DataFrame, *columns: Column | str) -> DataFrame:
     """``columns`` of every aligned text with ``n_best``, its links whose pair is a best one, and ``count_sum``,
     the counts of its links' pairs added up.
 
-    Spark broadcasts the pairs' counts if they are small, and joins by shuffle if not.
+    Counts of at most ``BROADCAST_PAIRS`` pairs are sent to the links; more are joined by shuffle.
     """
     rows = written(aligned.withColumn("row", F.monotonically_increasing_id()), "aligned")
+    counts = written(pair_counts(rows), "pair-bests")
+    counts = F.broadcast(counts) if counts.count() <= BROADCAST_PAIRS else counts
     links = rows.select("row", F.inline(F.arrays_zip(F.col("pairs").alias("pair"), F.col("times").alias("times"))))
-    sums = links.join(pair_counts(rows), "pair").groupBy("row").agg(
+    sums = links.join(counts, "pair").groupBy("row").agg(
         F.sum(F.when(F.col("best"), F.col("times")).otherwise(0)).alias("n_best"),
         F.sum(F.col("times") * F.col("n")).alias("count_sum"),
     )
