@@ -222,8 +222,9 @@ def write_with_manifest(tables: dict[str, DataFrame], out_dir: str, season_col:
 
 def patch_meta(meta: DataFrame, note: str, patch: dict[str, str]) -> DataFrame:
     """Append a note, merge a key/value patch (patch wins) and touch the timestamp."""
-    patch_map = F.create_map(*[x for k, v in patch.items() for x in (F.lit(k), F.lit(v))]) if patch else F.create_map()
-    merged = F.map_concat(F.coalesce(F.col("meta"), F.create_map().cast("map<string,string>")), patch_map.cast("map<string,string>"))
+    new = F.create_map(*[x for k, v in patch.items() for x in (F.lit(k), F.lit(v))]).cast("map<string,string>")
+    stored = F.coalesce(F.col("meta"), F.create_map().cast("map<string,string>"))
+    merged = F.map_concat(F.map_filter(stored, lambda k, _: ~k.isin(*patch)), new)
     return meta.select(
         F.concat_ws("\n", F.col("notes"), F.lit(note)).alias("notes"),
         merged.alias("meta"),
