@@ -9,8 +9,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pitchside.operators.provider import provider_rows, resolve_matches
-
 #: Keys under which an envelope may hold its records, in order of preference.
 ENVELOPE_KEYS = ("data", "results", "items", "player_stats")
 
@@ -22,18 +20,19 @@ def delivery_records(deliveries: DataFrame) -> DataFrame:
     that isn't empty counts.  Elements that aren't objects come out as they are, for the provider operators to set
     aside.  Content that is not JSON, or holds no list, gives no rows.
     """
-    lists = [f"try_variant_get(content, '$.{key}', 'array<variant>')" for key in ENVELOPE_KEYS]
-    filled = ", ".join(f"CASE WHEN size({x}) > 0 THEN {x} END" for x in lists)
+    lists = ", ".join(f"try_variant_get(content, '{path}', 'array<variant>')" for path in ("$", *(f"$.{key}" for key in ENVELOPE_KEYS)))
     parsed = deliveries.selectExpr("source_file", "received_at", "try_parse_json(content) AS content")
     elements = parsed.selectExpr(
-        "source_file", "received_at", f"explode(coalesce(try_variant_get(content, '$', 'array<variant>'), {filled})) AS element"
+        "source_file", "received_at", f"explode(try_element_at(filter(array({lists}), x -> size(x) > 0), 1)) AS element"
     )
     return elements.selectExpr("source_file", "received_at", "coalesce(to_json(element), 'null') AS record")
 
 
-def delivery_report(deliveries: DataFrame, records: DataFrame, match_versions: DataFrame) -> DataFrame:
-    """Per delivery: elements, those mapped to a player and a match, the others, and the lines they make."""
-    resolved, _ = resolve_matches(provider_rows(records), match_versions)
+def delivery_report(deliveries: DataFrame, records: DataFrame, resolved: DataFrame) -> DataFrame:
+    """Per delivery: elements, those mapped to a player and a match, the others, and the lines they make.
+
+    ``resolved`` are the records' rows that have a match.
+    """
     mapped = resolved.where("player_name IS NOT NULL").groupBy("source_file").agg(
         F.count("*").alias("mapped"), F.count_distinct("match_id", "player_id").alias("lines")
     )
