@@ -22,7 +22,7 @@ from pitchside.operators import runs as RN
 from pitchside.operators import standings as ST
 from pitchside.operators import zones as ZN
 from pitchside.operators.sides import team_match_sides
-from pitchside.plans.common import table
+from pitchside.plans.common import staged, table
 from pitchside.session import new_work_dir
 from pitchside.sinks.tables import (
     VersionedTable,
@@ -146,12 +146,14 @@ def build_warehouse(spark: SparkSession, root: str, base: str) -> dict[str, obje
         return table_.read()
 
     feed, logs, comps = (table(spark, root, name) for name in ("match_feed", "match_logs", "competitions"))
+    # the log rows are parsed once for matches and lines
+    candidates = staged(ML.parsed_logs(logs), f"{new_work_dir(spark, 'staging')}/log_candidates")
     current = store(FD.land_match_feed(watched(feed, "match_feed")), "feed_match", ["match_id"])
-    matches = current.unionByName(ML.log_matches_as_fact(ML.vote_matches(ML.side_candidates(logs)), comps))
+    matches = current.unionByName(ML.log_matches_as_fact(ML.vote_matches(candidates), comps))
     copy = F.row_number().over(Window.partitionBy("match_id").orderBy("competition_id"))
     fact = store(watched(matches.withColumn("_copy", copy), "fact_match").drop("_copy"), "fact_match", ["match_id"])
 
-    lines = ML.player_line_columns(ML.player_lines(logs)).select(*STAT_COLUMNS).unionByName(
+    lines = ML.player_line_columns(ML.candidate_lines(candidates)).select(*STAT_COLUMNS).unionByName(
         PV.land_provider_stats(table(spark, root, "provider_stats"), FD.current_match_versions(feed)).select(*STAT_COLUMNS)
     )
     known = fact.select("match_id").distinct().withColumn("_known", F.lit(True))
