@@ -15,7 +15,7 @@ from pitchside.operators import payloads as PL
 from pitchside.operators.aliases import remap_team_ids
 from pitchside.operators.provider import land_provider_stats
 from pitchside.operators.standings import standings_snapshots
-from pitchside.plans.common import table
+from pitchside.plans.common import staged, table
 from pitchside.session import new_work_dir
 from pitchside.sinks.tables import VersionedTable, upsert
 from pitchside.sources.payloads import landed_payloads, unreadable_payloads
@@ -55,8 +55,10 @@ def hybrid_star_merge(spark: SparkSession, root: str, warehouse: str | None = No
         for name in ("dim_team", "team_id_map", "dim_player", "fact_match", "fact_player_match_stats", "fact_standings_snapshot")
     }
     feed, logs, competitions = (table(spark, root, name) for name in ("match_feed", "match_logs", "competitions"))
-    versions = FD.current_match_versions(feed)
-    log_matches = CL.matches_by_id(ML.vote_matches(ML.side_candidates(logs)), competitions)
+    staging = new_work_dir(spark, "staging")
+    versions = staged(FD.current_match_versions(feed), f"{staging}/match_versions")
+    candidates = staged(ML.parsed_logs(logs), f"{staging}/log_candidates")  # the log rows are parsed once for matches and lines
+    log_matches = staged(CL.matches_by_id(ML.vote_matches(candidates), competitions), f"{staging}/log_matches")
 
     teams = CL.team_rows(FD.build_dim_team(table(spark, root, "teams"), feed), log_matches)
     stores["team_id_map"].commit(CL.canonical_ids(teams, stores["dim_team"].read()), note="merge")
@@ -74,7 +76,7 @@ def hybrid_star_merge(spark: SparkSession, root: str, warehouse: str | None = No
     stored = stores["fact_match"].read()
     upsert(stores["fact_standings_snapshot"], standings_snapshots(stored, competitions), STANDINGS_KEYS)
 
-    log_lines = remap_team_ids(ML.player_line_columns(ML.player_lines(logs)), from_logs, ["team_id"])
+    log_lines = remap_team_ids(ML.player_line_columns(ML.candidate_lines(candidates)), from_logs, ["team_id"])
     provider_lines = land_provider_stats(table(spark, root, "provider_stats"), versions)
     lines = log_lines.unionByName(provider_lines.drop("team_name"), allowMissingColumns=True)
     upsert(stores["fact_player_match_stats"], lines, ["match_id", "player_id"])
