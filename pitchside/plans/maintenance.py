@@ -106,23 +106,19 @@ def warehouse_inputs(spark: SparkSession, root: str, staging: str) -> dict[str,
     What several of them need is read from the feeds once and kept under ``staging``.
     """
 
-    def staged(df: DataFrame, name: str) -> DataFrame:
-        df.write.parquet(f"{staging}/{name}")
-        return spark.read.schema(df.schema).parquet(f"{staging}/{name}")
-
     feed = table(spark, root, "match_feed")
-    versions = staged(FD.current_match_versions(feed), "match_versions")
+    versions = staged(FD.current_match_versions(feed), f"{staging}/match_versions")
     current = FD.project_matches(versions)
-    logs = table(spark, root, "match_logs")
+    candidates = staged(ML.parsed_logs(table(spark, root, "match_logs")), f"{staging}/log_candidates")
     comps = table(spark, root, "competitions")
-    voted = staged(ML.vote_matches(ML.side_candidates(logs)), "voted_matches")
+    voted = staged(ML.vote_matches(candidates), f"{staging}/voted_matches")
     return {
         "feed": feed,
         "current": current,
         "log_matches": ML.log_matches_as_fact(voted, comps),
         "voted": voted,
-        "log_lines": staged(ML.player_line_columns(ML.player_lines(logs)), "log_lines"),
-        "provider_lines": staged(PV.land_provider_stats(table(spark, root, "provider_stats"), versions), "provider_lines"),
+        "log_lines": staged(ML.player_line_columns(ML.candidate_lines(candidates)), f"{staging}/log_lines"),
+        "provider_lines": staged(PV.land_provider_stats(table(spark, root, "provider_stats"), versions), f"{staging}/provider_lines"),
         "dim_team": FD.build_dim_team(table(spark, root, "teams"), feed),
         "dim_player": FD.build_dim_player(table(spark, root, "squad_players")),
         "dim_competition": FD.build_dim_competition(comps),
