@@ -4,13 +4,14 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from itertools import pairwise
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pitchside.llm.common import small_batches
-from pitchside.llm.word_ids import WordIds, word_ids
+from pitchside.llm.word_ids import word_ids
 
 EDITS = "array<struct<turn:int,at:int,removed:int,inserted:string>>"
 _BREAK = re.compile("[\t-\r ]")
@@ -64,11 +65,11 @@ class CountTree:
             self.chars[i] = self.chars[2 * i] + self.chars[2 * i + 1]
             self.tokens[i] = self.tokens[2 * i] + self.tokens[2 * i + 1]
 
-    def edit(self, text: str, at: int, removed: int, inserted: str, encoder: WordIds) -> tuple[str, int]:
-        """Replace ``removed`` characters at ``at``; returns the new text and how many characters were encoded.
+    def edit(self, text: str, at: int, removed: int, inserted: str) -> tuple[str, int, str]:
+        """Replace ``removed`` characters at ``at``; returns the new text, a segment and its text, which must be encoded again.
 
-        What is encoded again starts at the segment the edit touches, or at an earlier one where the edit
-        took the white space away that set them apart.
+        That starts at the segment the edit touches, or at an earlier one where the edit took the white space
+        away that set them apart.  The segment has no tokens until ``put`` sets them.
         """
         at = min(max(at, 0), len(text))
         removed = min(max(removed, 0), len(text) - at)
@@ -82,9 +83,14 @@ class CountTree:
             start -= self.chars[first]
         for i in range(first + 1, last + 1):
             self.put(i, 0, 0)
-        (ids,) = encoder.encode([text[start:end].encode()])
-        self.put(first, end - start, len(ids) // 4)
-        return text, end - start
+        self.put(first, end - start, 0)
+        return text, first, text[start:end]
+
+
+def int_lists(column: pa.Array) -> list[list[int]]:
+    """The lists of numbers of a column without nulls."""
+    values, edges = column.values.to_numpy().tolist(), column.offsets.to_numpy().tolist()
+    return [values[a:b] for a, b in pairwise(edges)]
 
 
 def token_trees(docs: DataFrame, tokenizer_json: str, segment_chars: int = 512) -> DataFrame:
@@ -99,7 +105,7 @@ def token_trees(docs: DataFrame, tokenizer_json: str, segment_chars: int = 512)
         encoder = word_ids(tokenizer_json)
         for batch in small_batches(batches):
             parts = [cut(text or "", segment_chars) for text in batch.column(1).to_pylist()]
-            counts = iter([len(ids) // 4 for ids in encoder.encode([p.encode() for each in parts for p in each])])
+            counts = iter(encoder.count([p.encode() for each in parts for p in each]))
             trees = [CountTree.of([len(p) for p in each], [next(counts) for _ in each]) for each in parts]
             yield pa.RecordBatch.from_arrays(
                 [*batch.columns, pa.array([t.chars for t in trees], numbers), pa.array([t.tokens for t in trees], numbers)],
@@ -126,18 +132,22 @@ def edited_trees(trees: DataFrame, edits: DataFrame, tokenizer_json: str) -> Dat
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = word_ids(tokenizer_json)
         for batch in small_batches(batches):
-            done = []
-            for row in batch.to_pylist():
-                text, tree, encoded = row["text"], CountTree(row["chars"], row["tokens"]), 0
-                before = tree.tokens[1]
-                for one in row["edits"] or []:
-                    text, chars = tree.edit(text or "", one["at"], one["removed"], one["inserted"], encoder)
-                    encoded += chars
-                done.append((text, tree.chars, tree.tokens, before, tree.tokens[1], encoded))
+            texts = batch.column(1).to_pylist()
+            trees = [CountTree(*each) for each in zip(int_lists(batch.column(2)), int_lists(batch.column(3)), strict=True)]
+            before, encoded, changed = [tree.tokens[1] for tree in trees], [0] * len(trees), []
+            for i, edits in enumerate(batch.column(4).to_pylist()):
+                for one in edits or []:
+                    texts[i], segment, new = trees[i].edit(texts[i] or "", one["at"], one["removed"], one["inserted"])
+                    encoded[i] += len(new)
+                    changed.append((trees[i], segment, new))
+            # the batch's changed segments are encoded together; of a segment's texts the last counts, none if it is empty now
+            counts = encoder.count([new.encode() for _, _, new in changed])
+            for (tree, segment, _), tokens in zip(changed, counts, strict=True):
+                tree.put(segment, tree.chars[segment], tokens if tree.chars[segment] else 0)
+            columns = [texts, [t.chars for t in trees], [t.tokens for t in trees], before, [t.tokens[1] for t in trees], encoded]
             types = [pa.string(), numbers, numbers, pa.int64(), pa.int64(), pa.int64()]
-            arrays = [pa.array(c, t) for c, t in zip(zip(*done, strict=True), types, strict=True)]
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), *arrays],
+                [batch.column(0), *(pa.array(c, t) for c, t in zip(columns, types, strict=True))],
                 names=["doc_id", "text", "chars", "tokens", "tokens_before", "tokens_after", "encoded_chars"],
             )
 

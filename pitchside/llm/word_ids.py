@@ -5,7 +5,7 @@ from __future__ import annotations
 import os
 import re
 from collections.abc import Iterator
-from itertools import chain, compress, islice, pairwise
+from itertools import chain, islice, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -13,7 +13,11 @@ import pyarrow.compute as pc
 from tokenizers import Tokenizer, normalizers, pre_tokenizers
 
 #: The tokenizer's units in a word without apostrophes: letters, single digits, runs of other characters.
-_UNITS = re.compile(rb"[a-z\x80-\xff]+|[0-9]|[^a-z0-9\x80-\xff]+")
+_UNITS = re.compile("[a-z\x80-\U0010ffff]+|[0-9]|[^a-z0-9\x80-\U0010ffff]+")
+#: A letter and a sign or digit after it.  Apostrophes are left out, and ``<``, ``|`` and ``>``, which special tokens have.
+_SIGNS = r"([a-zÀ-ÖØ-öø-ÿ])([!-&(-;=?@\[-`{}~])"
+#: What looks like a special token once it is in lower case, but is none.
+_CAPITALS = r"(<\|)([A-Za-z]*[A-Z])"
 
 
 def letters(word: str) -> bool:
@@ -21,15 +25,15 @@ def letters(word: str) -> bool:
     return word.isalpha() and (word.isascii() or word.lower().isalpha())
 
 
-def units(word: bytes) -> list[bytes]:
+def units(word: str) -> list[str]:
     """A lower-case word cut where the tokenizer cuts it; uncut where only the tokenizer can tell.
 
     That is so for apostrophes (``'s`` is a unit), special tokens and characters beyond ASCII that are no letters.
     """
-    if word.isalpha() or b"'" in word or b"<|" in word:
+    if "'" in word or "<|" in word:
         return [word]
     cut = _UNITS.findall(word)
-    return cut if all(unit[0] < 128 or letters(unit.decode()) for unit in cut) else [word]
+    return cut if word.isascii() or all(unit.isascii() or letters(unit) for unit in cut) else [word]
 
 
 class WordIds:
@@ -52,39 +56,47 @@ class WordIds:
         self._ends_unit = np.zeros(max(vocabulary.values()) + 1, bool)
         self._ends_unit[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
         self._max_words = max_words
-        self._known: dict[bytes, bytes] = {b"": b""}
+        self._known: dict[str, bytes] = {"": b""}
 
     def encode(self, texts: list[bytes]) -> list[bytes]:
-        """Each text's ids as little-endian unsigned 32-bit integers.
+        """Each text's ids as little-endian unsigned 32-bit integers."""
+        starts, word, ids = self._look_up(texts)
+        data, sizes, word = np.frombuffer(b"".join(ids), "<u4"), np.fromiter(map(len, ids), np.int64, len(ids)) // 4, word.to_numpy()
+        ends = np.cumsum(sizes[word])
+        shift = (np.cumsum(sizes) - sizes)[word] - (ends - sizes[word])
+        whole = data[np.repeat(shift, sizes[word]) + np.arange(ends[-1] if len(ends) else 0)].tobytes()
+        edges = (4 * np.concatenate([[0], ends])[starts.to_numpy()]).tolist()
+        return [whole[a:b] for a, b in pairwise(edges)]
+
+    def count(self, texts: list[bytes]) -> list[int]:
+        """How many ids each text has."""
+        starts, word, ids = self._look_up(texts)
+        sizes = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
+        return np.diff(np.concatenate([[0], np.cumsum(sizes[word])])[starts]).tolist()
+
+    def _look_up(self, texts: list[bytes]) -> tuple[pa.Array, pa.Array, list[bytes]]:
+        """Where each text's words start, which distinct word each is, and the distinct words' ids.
 
-        Each word of the batch is looked up once; its ids are then copied to all its places.
+        Signs and digits that follow a letter count as words of their own: fewer words are distinct then.
         """
-        words = pc.ascii_split_whitespace(pc.ascii_lower(pa.array(texts, pa.binary()).cast(pa.string())))
+        lower = pc.ascii_lower(pc.replace_substring_regex(pa.array(texts, pa.binary()).cast(pa.string()), _CAPITALS, r"\1 \2"))
+        words = pc.ascii_split_whitespace(pc.replace_substring_regex(lower, _SIGNS, r"\1 \2"))
         coded = words.values.dictionary_encode()
-        distinct = coded.dictionary.cast(pa.binary()).to_pylist()
-        missing = set(distinct).difference(self._known)
+        distinct = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
+        missing = [word for word in distinct if word not in self._known]
         if len(self._known) + len(missing) > self._max_words:
             self._known = dict(islice(self._known.items(), self._max_words // 2))
-            missing = set(distinct).difference(self._known)
+            missing = [word for word in distinct if word not in self._known]
         self._learn(missing)
-        ids = list(map(self._known.__getitem__, distinct))
-        data, sizes = np.frombuffer(b"".join(ids), "<u4"), np.fromiter(map(len, ids), np.int64, len(ids)) // 4
-        word = coded.indices.to_numpy()
-        ends = np.cumsum(sizes[word])
-        shift = (np.cumsum(sizes) - sizes)[word] - (ends - sizes[word])
-        whole = data[np.repeat(shift, sizes[word]) + np.arange(ends[-1] if len(ends) else 0)].tobytes()
-        edges = (4 * np.concatenate([[0], ends])[words.offsets.to_numpy()]).tolist()
-        return [whole[a:b] for a, b in pairwise(edges)]
-
-    def _learn(self, words: set[bytes]) -> None:
-        known, words = self._known, list(words)
-        texts = b" ".join(words).decode().split(" ") if words else []
-        whole = [text.isalpha() and (text.isascii() or text.lower().isalpha()) for text in texts]
-        cut = {word: units(word) for word, one in zip(words, whole, strict=True) if not one}
-        parts = [unit.decode() for unit in set(chain.from_iterable(cut.values())).difference(known)]
-        plain = list(compress(texts, whole)) + [part for part in parts if letters(part)]
-        for unit, ids in self._encoded(plain, [part for part in parts if not letters(part)]):
-            known[unit.encode()] = ids
+        return words.offsets, coded.indices, list(map(self._known.__getitem__, distinct))
+
+    def _learn(self, words: list[str]) -> None:
+        known = self._known
+        plain = [word for word in words if letters(word)]
+        cut = {word: units(word) for word in set(words).difference(plain)}
+        parts = set(chain.from_iterable(cut.values())).difference(known, plain)
+        plain += [part for part in parts if letters(part)]
+        known.update(self._encoded(plain, [part for part in parts if not letters(part)]))
         known.update((word, b"".join([known[unit] for unit in units])) for word, units in cut.items() if len(units) > 1)
 
     def _encoded(self, letters: list[str], mixed: list[str]) -> Iterator[tuple[str, bytes]]:

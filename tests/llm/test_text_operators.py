@@ -20,7 +20,7 @@ from pitchside.llm.packing import fullest, pack_documents, tokenizer_file
 from pitchside.llm.passages import BlindTrie, without_repeats
 from pitchside.llm.quality import fit_quality, score_quality
 from pitchside.llm.simhash import linked, near_duplicates
-from pitchside.llm.token_counts import edited_trees, token_trees
+from pitchside.llm.token_counts import CountTree, edited_trees, token_trees
 from pitchside.llm.warc import archive_records, register
 from pitchside.llm.word_ids import WordIds
 from pitchside.session import new_work_dir
@@ -227,6 +227,28 @@ def test_words_encoded_alone_equal_the_whole_text():
     assert [np.frombuffer(x, "<u4").tolist() for x in WordIds(tokenizer).encode([t.encode() for t in texts])] == whole
 
 
+def test_words_keep_their_ids_beside_signs():
+    from tokenizers import Tokenizer
+
+    tokenizer = tokenizer_file("word_bpe_49k.json")
+    # made up: curly apostrophes, marks after letters, and what only looks like a special token
+    texts = ["it’s, c’est’. he’s!", "sign, sign. sign!! (sign) sign3 “sign”", "a÷. s×, c😀! 中。b", "<|ENDOFTEXT|> <|endoftext|>, it's: don't."]
+    whole = [e.ids for e in Tokenizer.from_str(tokenizer).encode_batch(texts, add_special_tokens=False)]
+    encoder = WordIds(tokenizer)
+    assert encoder.count([t.encode() for t in texts]) == [len(ids) for ids in whole]
+    assert [np.frombuffer(x, "<u4").tolist() for x in encoder.encode([t.encode() for t in texts])] == whole
+    # one word is remembered, whatever signs follow it
+    assert [word for word in encoder._known if word.startswith("sign")] == ["sign"]
+
+
+def test_edited_segments_wait_for_their_tokens():
+    tree = CountTree.of([4, 5, 6], [1, 1, 1])  # "four", " five", " sixes"
+    text, segment, changed = tree.edit("four five sixes", 4, 1, "")
+    assert (text, changed, tree.tokens[1]) == ("fourfive sixes", "fourfive", 1)
+    tree.put(segment, len(changed), 2)
+    assert (tree.chars[1], tree.tokens[1]) == (len(text), 3)
+
+
 def test_token_counts_follow_edits(spark, docs):
     tokenizer = tokenizer_file("word_bpe_49k.json")
     edits = [(i, turn, random.randrange(400), random.randrange(30), random.choice(["", "new words", "\n", "x"])) for i in range(101) for turn in range(4)]
