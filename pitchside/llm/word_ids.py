@@ -61,12 +61,8 @@ class WordIds:
     def encode(self, texts: list[bytes]) -> list[bytes]:
         """Each text's ids as little-endian unsigned 32-bit integers."""
         starts, word, ids = self._look_up(texts)
-        data, sizes, word = np.frombuffer(b"".join(ids), "<u4"), np.fromiter(map(len, ids), np.int64, len(ids)) // 4, word.to_numpy()
-        ends = np.cumsum(sizes[word])
-        shift = (np.cumsum(sizes) - sizes)[word] - (ends - sizes[word])
-        whole = data[np.repeat(shift, sizes[word]) + np.arange(ends[-1] if len(ends) else 0)].tobytes()
-        edges = (4 * np.concatenate([[0], ends])[starts.to_numpy()]).tolist()
-        return [whole[a:b] for a, b in pairwise(edges)]
+        placed = pa.array(ids, pa.large_binary()).take(word)
+        return pc.binary_join(pa.ListArray.from_arrays(starts, placed), pa.scalar(b"", pa.large_binary())).to_pylist()
 
     def count(self, texts: list[bytes]) -> list[int]:
         """How many ids each text has."""

@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import random
 import re
+import zlib
 
 import numpy as np
 import pytest
@@ -218,6 +219,23 @@ def test_packing_loses_no_token(spark, docs):
     assert fullest({5: 2, 4: 1, 3: 3}, 11) in ({5: 1, 3: 2}, {4: 1, 5: 0, 3: 2}, {5: 1, 3: 2})
 
 
+def test_pieces_hold_the_ids_of_the_tokenizer(spark):
+    from tokenizers import Tokenizer
+
+    tokenizer = tokenizer_file("word_bpe_49k.json")
+    # made up: signs, digits and curly apostrophes, which cut words
+    texts = ["it’s, (so) 3,5km! " * 9, None, "", "C’est’. " * 40, "plain words, " * 30]
+    pieces = pack_documents(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), tokenizer, capacity=64).collect()
+    one = Tokenizer.from_str(tokenizer)
+    for doc_id, text in enumerate(texts):
+        ids, at = [*one.encode(text or "", add_special_tokens=False).ids, 1], 0
+        for piece in sorted((p for p in pieces if p.doc_id == doc_id), key=lambda p: p.start):
+            assert (piece.start, piece.doc_tokens) == (at, len(ids))
+            at += piece.length
+            assert piece.ids_crc32 == zlib.crc32(np.array(ids[piece.start : at], "<u4").tobytes())
+        assert at == len(ids)
+
+
 def test_words_encoded_alone_equal_the_whole_text():
     from tokenizers import Tokenizer
 
