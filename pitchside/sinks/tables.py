@@ -119,8 +119,10 @@ class VersionedTable:
         if self.keys:
             count = max((r["bucket_count"] or 0 for r in done), default=0) or self._buckets
             seen = Observation()
-            spread = df.withColumn(BUCKET, self.bucket(count)).observe(seen, F.collect_set(BUCKET).alias("filled"))
-            spread.hint("rebalance", BUCKET).write.mode("overwrite").partitionBy(BUCKET).parquet(self.version_path(v))
+            spread = df.withColumn(BUCKET, self.bucket(count)).hint("rebalance", BUCKET)
+            # observed after the rebalance: Spark drops what comes before it when no rows are left
+            spread = spread.observe(seen, F.collect_set(BUCKET).alias("filled"))
+            spread.write.mode("overwrite").partitionBy(BUCKET).parquet(self.version_path(v))
             filled = sorted(seen.get["filled"] or [])
             emptied = sorted(set(range(count) if buckets is None else buckets).difference(filled))
         else:
