stream_match_updates: compute the standings of a batch once

Symptom: every streaming batch read its stored matches many times over, and the driver ran out of memory on the smallest tables.
Evidence: the standings name their matches four times and the writer names the standings twice, so one write held all of that anew: 46 to 62 Spark jobs a batch. The run over 788 feed rows was stopped at 1509 MB of driver memory, in its third batch, after 204 jobs, 1997 tasks and 14154 rows read.
Fix: the touched competition seasons are found from the batch and the stored rows it replaces, without reading the new version back; the matches of these seasons and their standings are computed once and kept on disk until they are written.
Effect: at 1 GB of input CPU 2206 -> 1672 s, shuffle 1.12 -> 1.05 GB, spill 0.00 -> 0.00 GB, read 9.68 -> 2.13 GB, longest task 5 -> 7 s, peak JVM execution memory of a task 106 -> 107 MB; at 6 GB of input CPU 4832 -> 2436 s, shuffle 9.35 -> 8.26 GB, spill 0.00 -> 0.00 GB, read 33.22 -> 11.78 GB, longest task 10 -> 12 s, peak JVM execution memory of a task 252 -> 252 MB; with hot keys, at 1 GB of input CPU 2356 -> 1256 s, shuffle 1.15 -> 1.06 GB, spill 0.00 -> 0.00 GB, read 9.47 -> 2.11 GB, longest task 7 -> 5 s, peak JVM execution memory of a task 107 -> 107 MB.

@@ -20,6 +20,7 @@ committed batch without loss or double counting.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -50,15 +51,28 @@ class MatchUpdateStore:
             merged_input = incoming if stored is None else stored.select(*incoming.columns).unionByName(incoming)
             self.versions.commit(current_match_versions(merged_input), version, f"batch {batch_id}", touched)
             # a correction can move a match to another season: the scope it leaves changes too
-            held = project_matches(self.versions.read(version, touched))
-            held = held if stored is None else held.unionByName(project_matches(stored))
-            scopes = held.join(incoming.select("match_id").distinct(), "match_id", "left_semi")
-            scopes = scopes.where(F.col("season_start").isNotNull()).select(*SCOPE).distinct()
-            current = project_matches(self.versions.read(version)).join(scopes, SCOPE, "left_semi")
-            replace_scopes(standings_snapshots(current, self.competitions), self.standings_path, SCOPE, scopes)
+            held = incoming if stored is None else merged_input.join(incoming.select("match_id").distinct(), "match_id", "left_semi")
+            scopes = project_matches(held).where(F.col("season_start").isNotNull()).select(*SCOPE).distinct()
+            self.replace_standings(version, scopes)
         finally:
             incoming.unpersist()
 
+    def replace_standings(self, version: int, scopes: DataFrame) -> None:
+        """Write the standings of ``scopes`` anew from the matches of a table version.
+
+        The standings read their matches several times, and the writer reads the standings twice.  So each is
+        computed once and kept on disk meanwhile, which leaves the memory to joins and sorts.  The list of scopes
+        goes through the driver, which lists their folders for the write as well.
+        """
+        scopes = self.spark.createDataFrame(scopes.toArrow())
+        matches = project_matches(self.versions.read(version)).join(scopes, SCOPE, "left_semi").persist(StorageLevel.DISK_ONLY)
+        standings = standings_snapshots(matches, self.competitions).persist(StorageLevel.DISK_ONLY)
+        try:
+            replace_scopes(standings, self.standings_path, SCOPE, scopes)
+        finally:
+            standings.unpersist()
+            matches.unpersist()
+
     def match_fact(self) -> DataFrame:
         return project_matches(self.versions.read())
 

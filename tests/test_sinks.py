@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import tempfile
 
@@ -10,7 +11,8 @@ from pyspark.sql import functions as F
 from pitchside.operators.feed import land_match_feed
 from pitchside.operators.standings import standings_snapshots
 from pitchside.sinks.tables import VersionedTable, insert_new, read_scoped, replace_scopes, upsert
-from pitchside.sources.tables import read_table
+from pitchside.sources.tables import MATCH_FEED_SCHEMA, read_table
+from pitchside.streaming import match_updates
 from pitchside.streaming.match_updates import MatchUpdateStore, run_match_updates
 
 
@@ -90,3 +92,22 @@ def test_stream_equals_batch_with_replays(spark, sf_small):
     # a restart with the same checkpoint finds nothing new to do
     run_match_updates(spark, landing + "/*", store, os.path.join(ckpt, "checkpoint"))
     assert rows(store.match_fact(), "match_id") == rows(expected, "match_id")
+
+
+def test_a_batch_computes_the_standings_of_its_scopes_once(spark, monkeypatch, tmp_path):
+    def landed(match_id, day, season, home=1):  # matches made up for the test
+        teams = [(i, f"club {i}", None, None, None) for i in (home, 2)]
+        return ("f", dt.datetime(2024, 1, day), 7, "X", season, match_id, "2023-09-01T18:00:00Z", "FINISHED", 1, None, None, *teams, (None, (2, 1)))
+
+    kept, write = [], match_updates.replace_scopes
+    monkeypatch.setattr(match_updates, "replace_scopes", lambda df, *rest: kept.append(df.storageLevel.useDisk) or write(df, *rest))
+    competitions = spark.createDataFrame([(7, "LEAGUE")], "competition_id int, kind string")
+    store = MatchUpdateStore(spark, str(tmp_path), competitions, buckets=4)
+    # match 1 moves to another season; of match 2 an older row arrives late; match 3 has no home team; match 4 comes twice
+    batches = [[landed(1, 2, 2023), landed(2, 2, 2023)], [landed(1, 3, 2024), landed(2, 1, 2022), landed(3, 3, 2021, None), *[landed(4, 3, None)] * 2], []]
+    for i, batch in enumerate(batches):
+        store.apply_batch(spark.createDataFrame(batch, MATCH_FEED_SCHEMA), i)
+        expected = land_match_feed(spark.createDataFrame(sum(batches[: i + 1], []), MATCH_FEED_SCHEMA))
+        assert rows(store.match_fact(), "match_id") == rows(expected, "match_id")
+        assert rows(store.standings(), "team_id") == rows(standings_snapshots(expected, competitions), "team_id")
+    assert kept == [True] * len(batches)
