@@ -74,6 +74,23 @@ def test_player_lines_and_events(logs):
     assert events == {("Ana De Sol", "GOAL", 1), ("Dora", "ASSIST", 2), ("Bea", "BENCH", 1), ("Eva", "BENCH", 1), ("Cleo", "BENCH", 1)}
 
 
+def test_repeated_lines_and_lines_without_a_file_keep_the_greatest(spark):
+    unnamed = {"file": None, "player": "Ana"}
+    rows = [
+        log(5, "x/a.csv", player="Ana", gls="3"), log(5, "x/a.csv", player="Ana", gls="3"), log(9, player="Ana", **{"file": None}),
+        log(7, **unnamed, opponent="Este", pos="FW", gls="2"), log(7, **unnamed, opponent="Este", pos="GK", gls="0", ast="1"),
+        log(None, **unnamed, opponent="Este", pos="LB"), log(1, None, opponent="Oeste"), log(1, None, opponent="Oeste", min="80"),
+    ]
+    lines = ML.player_lines(spark.createDataFrame(rows, SCHEMA))
+    found = [(r.player_name, r.position, r.minutes, r.goals, r.assists, r.source_file, r.line_no) for r in lines.collect()]
+    assert sorted(found, key=repr) == [
+        ("Ana", "GK", 90, 0, 1, None, 7), ("Ana", None, 90, 3, 0, "x/a.csv", 5), (None, None, 90, 1, 0, None, 1),
+    ]
+    events = [(r.player_name, r.kind, r["count"], r.minutes) for r in ML.event_timeline(lines).collect()]
+    assert sorted(events, key=repr) == [("Ana", "ASSIST", 1, 90), ("Ana", "GOAL", 3, 90), (None, "GOAL", 1, 90)]
+    assert ML.event_timeline(lines.limit(0)).count() == 0
+
+
 def test_impact_and_board(logs):
     impact = ML.player_impact(ML.player_lines(logs))
     found = {(r.player_name, r.season_start): (r.matches, r.minutes, r.contributions, r.contributions_per_90) for r in impact.collect()}

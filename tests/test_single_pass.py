@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
 from pitchside.operators import matchlogs as ML
@@ -9,7 +11,7 @@ from pitchside.operators.crosswalk import player_crosswalk
 from pitchside.operators.provider import provider_rows, resolve_matches
 from pitchside.plans import backfill, maintenance
 from pitchside.plans.common import table
-from pitchside.sources.tables import MATCH_FEED_SCHEMA
+from pitchside.sources.tables import MATCH_FEED_SCHEMA, MATCH_LOGS_SCHEMA
 
 
 def inputs_read(df) -> int:
@@ -34,6 +36,18 @@ def test_the_crosswalk_reads_each_source_once(spark):
     assert inputs_read(player_crosswalk(squads, files, files, lines, lines)) == 5
 
 
+def test_player_lines_shuffle_each_column_once(spark):
+    fields = "spark.sql.debug.maxToStringFields"
+    before = spark.conf.get(fields)
+    spark.conf.set(fields, 1000)
+    try:
+        lines = ML.player_lines(spark.createDataFrame(spark.sparkContext.emptyRDD(), MATCH_LOGS_SCHEMA))
+        aggregate = re.search(r"Aggregate .*", lines._jdf.queryExecution().optimizedPlan().toString())[0]
+    finally:
+        spark.conf.set(fields, before)
+    assert len(re.findall(r"source_file#", aggregate)) == len(re.findall(r"line_no#", aggregate)) == 1
+
+
 @pytest.mark.parametrize("build", [maintenance.warehouse_inputs, maintenance.build_warehouse, backfill.hybrid_star_merge])
 def test_match_logs_are_parsed_once_for_matches_and_lines(spark, sf_small, tmp_path, monkeypatch, build):
     calls, parse = [], ML.with_candidate
