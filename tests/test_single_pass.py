@@ -48,6 +48,11 @@ def test_player_lines_shuffle_each_column_once(spark):
     assert len(re.findall(r"source_file#", aggregate)) == len(re.findall(r"line_no#", aggregate)) == 1
 
 
+def test_events_take_two_passes_over_the_player_lines(spark):
+    schema = "match_id long, team_id long, player_id long, player_name string, goals int, assists int, minutes int"
+    assert inputs_read(ML.event_timeline(rows(spark, schema))) == 2
+
+
 @pytest.mark.parametrize("build", [maintenance.warehouse_inputs, maintenance.build_warehouse, backfill.hybrid_star_merge])
 def test_match_logs_are_parsed_once_for_matches_and_lines(spark, sf_small, tmp_path, monkeypatch, build):
     calls, parse = [], ML.with_candidate
